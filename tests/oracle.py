@@ -41,9 +41,7 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict(recursive=True))
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
     return v
