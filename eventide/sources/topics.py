@@ -7,12 +7,15 @@ into the same envelope schema, so every job downstream is the same.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventide.session import is_local_path, local_path
+
 ENVELOPE_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 ENVELOPE_SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint, "
                    "timestamp timestamp, timestampType int")
@@ -61,15 +64,21 @@ def stream_topic(spark: SparkSession, topic: Topic, max_per_trigger: int | None
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", "1")
-    return reader.parquet(topic.path)
+    path = topic.path or ""
+    if is_local_path(path) and os.path.isfile(local_path(path)):
+        # a file stream watches a folder; a single-file topic is picked out of its folder by name
+        folder, name = os.path.split(local_path(path))
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
 
 
 def as_messages(df: DataFrame, topic: Topic, value: Column, extra: tuple[str, ...] = ()) -> DataFrame:
     """Keyless messages with ``value`` as the body, in the shape the sink expects.
 
     A Kafka broker assigns partitions and offsets itself; a Parquet topic
-    records the writing task as the partition and a per-task increasing id
-    as the offset.
+    records the writing task as the partition and, for batch writes, a
+    per-task increasing id as the offset (streamed writes leave it to the
+    reader, as ids are not stable across micro-batches).
     """
     body = value.cast("binary")
     if topic.is_kafka:
@@ -77,7 +86,7 @@ def as_messages(df: DataFrame, topic: Topic, value: Column, extra: tuple[str, ..
                          F.lit(topic.name).alias("topic"))
     return df.select(F.lit(None).cast("binary").alias("key"), body.alias("value"),
                      F.lit(topic.name).alias("topic"), F.spark_partition_id().alias("partition"),
-                     F.monotonically_increasing_id().alias("offset"),
+                     (F.lit(None).cast("long") if df.isStreaming else F.monotonically_increasing_id()).alias("offset"),
                      F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"), *extra)
 
 
