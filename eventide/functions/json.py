@@ -63,23 +63,36 @@ def infer_object_schema(df: DataFrame, text_col: str) -> StructType:
     return parsed
 
 
+def _parse_with_corrupt(text: Column, schema: StructType) -> Column:
+    with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT, StringType())])
+    return F.from_json(text, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+
+
+def parse_once(df: DataFrame, text_col: str, schema: StructType, alias: str = "doc") -> DataFrame:
+    """Add ``alias``: the parsed struct with a corrupt record field, evaluated once per row.
+
+    The parse sits inside a generator (``explode`` of a one-element array),
+    so later filters on its fields cannot be rewritten into repeated parses.
+    """
+    return df.select("*", F.explode(F.array(_parse_with_corrupt(F.col(text_col), schema))).alias(alias))
+
+
 def parse_objects(df: DataFrame, text_col: str, schema: StructType, alias: str = "doc") -> DataFrame:
     """Parse ``text_col`` with a declared schema, keeping only well-formed JSON objects.
 
     The parse records malformed, truncated or non-object text in a corrupt
     record field, which is used to drop those rows and then removed.
     """
-    with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT, StringType())])
-    parsed = df.withColumn(alias, F.from_json(F.col(text_col), with_corrupt,
-                                              {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}))
+    parsed = parse_once(df, text_col, schema, alias)
     keep = F.col(text_col).isNotNull() & F.col(alias).isNotNull() & F.col(f"{alias}.{CORRUPT}").isNull()
     return parsed.filter(keep).withColumn(alias, F.col(alias).dropFields(CORRUPT))
 
 
-def is_parseable_object(text_col: str, schema: StructType) -> Column:
-    with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT, StringType())])
-    doc = F.from_json(F.col(text_col), with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    return F.col(text_col).isNotNull() & doc.isNotNull() & doc[CORRUPT].isNull()
+def malformed_objects(df: DataFrame, text_col: str, schema: StructType) -> DataFrame:
+    """Rows whose text is null, not JSON, cut off or not an object (the complement of ``parse_objects``)."""
+    parsed = parse_once(df, text_col, schema, "_doc")
+    bad = F.col(text_col).isNull() | F.col("_doc").isNull() | F.col(f"_doc.{CORRUPT}").isNotNull()
+    return parsed.filter(bad).drop("_doc")
 
 
 def type_name(dt: DataType) -> str:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventide.functions.json import as_text, infer_object_schema, is_parseable_object, parse_objects, schema_paths
+from eventide.functions.json import as_text, infer_object_schema, malformed_objects, parse_objects, schema_paths
 from eventide.operators.relational import top_k
 from eventide.sources.landing import land
 
@@ -48,8 +48,11 @@ def parse_attempts(messages: DataFrame, schema: StructType | None = None, keep_p
 
 def rejected_messages(messages: DataFrame, schema: StructType) -> DataFrame:
     """Messages whose body is null, not JSON, cut off or not an object."""
-    decoded = decode_messages(messages)
-    return (decoded.filter(~is_parseable_object("payload", schema))
+    return _rejections(decode_messages(messages), schema)
+
+
+def _rejections(decoded: DataFrame, schema: StructType) -> DataFrame:
+    return (malformed_objects(decoded, "payload", schema)
             .select(*MESSAGE_KEYS, F.when(F.col("payload").isNull(), "null value")
                     .otherwise("not a JSON object").alias("reason")))
 
@@ -84,9 +87,7 @@ def land_attempts(messages: DataFrame, root: str, overwrite: bool = False) -> Da
     schema = infer_object_schema(raw, "payload")
     parsed = land(parse_objects(raw, "payload", schema, "attempt")
                   .select(*MESSAGE_KEYS, "timestamp", "attempt.*"), paths.parsed, overwrite)
-    land(raw.filter(~is_parseable_object("payload", schema))
-         .select(*MESSAGE_KEYS, F.when(F.col("payload").isNull(), "null value")
-                 .otherwise("not a JSON object").alias("reason")), paths.rejected, overwrite)
+    land(_rejections(raw, schema), paths.rejected, overwrite)
     fields = [f.name for f in schema.fields]
     return land(unique_attempts(parsed.select(*fields)), paths.attempts, overwrite)
 

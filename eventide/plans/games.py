@@ -1,8 +1,8 @@
 """Game events: parse topic messages, route them to event tables, report on them.
 
-A message body is parsed once with a declared four-field schema (exact key
-names, case included). Malformed, cut-off or non-object bodies give four
-nulls instead of failing, so they simply match no route. The destination
+A message body is parsed once for four fields read by exact key name, case
+included. Malformed, cut-off or non-object bodies give four nulls instead of
+failing, so they simply match no route. The destination
 table is looked up in a literal map, which keeps routing inside generated
 code with no join and no Python.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from eventide.functions.json import CORRUPT, as_text
+from eventide.functions.json import CORRUPT, as_text, parse_once
 from eventide.functions.time import timestamp_text
 from eventide.operators.profiling import describe_categorical
 
@@ -35,17 +35,18 @@ EVENT_COLUMNS = ("raw_event", "timestamp", "accept", "host", "user_agent", "even
 DROPPED_OUTCOMES = ("default", "unknown_type", "missing_type", "malformed")
 
 
-def parsed_fields(text: Column) -> Column:
-    """The four fields as a struct; all null when the body is null, malformed or not an object."""
-    with_corrupt = StructType(list(EVENT_SCHEMA.fields) + [StructField(CORRUPT, StringType())])
-    doc = F.from_json(text, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    ok = doc.isNotNull() & doc[CORRUPT].isNull()
-    return F.when(ok, doc.dropFields(CORRUPT))
-
-
 def parse_events(messages: DataFrame) -> DataFrame:
-    """Envelope columns plus the parsed ``doc`` struct."""
-    return messages.withColumn("doc", parsed_fields(as_text("value")))
+    """Envelope columns plus ``doc``, the struct of the four fields read by exact key.
+
+    ``json_tuple`` is a generator, so each body is parsed once however many
+    filters and projections use its fields. A null, malformed, cut-off or
+    non-object body gives four nulls.
+    """
+    names = [f.name for f in EVENT_SCHEMA.fields]
+    generated = [f"_f{i}" for i in range(len(names))]
+    fields = messages.select("*", F.json_tuple(as_text("value"), *names).alias(*generated))
+    doc = F.struct(*[F.col(g).alias(n) for g, n in zip(generated, names)])
+    return fields.withColumn("doc", doc).drop(*generated)
 
 
 def destination(event_type: Column) -> Column:
@@ -101,10 +102,10 @@ def approx_distinct_hosts(messages: DataFrame, rsd: float = 0.005) -> DataFrame:
             .agg(F.approx_count_distinct("doc.Host", rsd).alias("hosts_estimate")))
 
 
-def outcome(doc: Column) -> Column:
+def outcome(doc: Column, is_object: Column) -> Column:
     """Where a message goes: one of the six tables, or why it was dropped."""
     et = doc["event_type"]
-    return (F.when(doc.isNull(), F.lit("malformed"))
+    return (F.when(~is_object, F.lit("malformed"))
             .when(et.isNull(), F.lit("missing_type"))
             .when(destination(et).isNotNull(), destination(et))
             .when(et == "default", F.lit("default"))
@@ -117,7 +118,9 @@ def _all_of(spark: SparkSession, names: tuple[str, ...], column: str) -> DataFra
 
 def event_routing_audit(messages: DataFrame) -> DataFrame:
     """Messages per outcome; all ten outcomes are listed, summing to the input count."""
-    counted = (parse_events(messages).groupBy(outcome(F.col("doc")).alias("outcome"))
+    parsed = parse_once(messages.withColumn("_text", as_text("value")), "_text", EVENT_SCHEMA, "doc")
+    is_object = F.col("_text").isNotNull() & F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()
+    counted = (parsed.groupBy(outcome(F.col("doc"), is_object).alias("outcome"))
                .agg(F.count(F.lit(1)).alias("messages")))
     names = _all_of(messages.sparkSession, EVENT_TABLES + DROPPED_OUTCOMES, "outcome")
     return (names.join(F.broadcast(counted), "outcome", "left")

@@ -208,19 +208,34 @@ def tourist_trips(trips: DataFrame, min_minutes: int = 60) -> DataFrame:
 
 
 # ---------------------------------------------------------------- route pairs
-
-def _one_way_route_counts(trips: DataFrame, extra_filter: Column | None = None,
-                          **conditional: Column) -> DataFrame:
-    kept = trips.filter(is_one_way() if extra_filter is None else is_one_way() & extra_filter)
+#
+# A route A->B and its reverse B->A share one unordered station pair
+# {low, high}. Counting per pair, split by direction, puts both directions in
+# the same group, so pairing a route with its reverse needs no self-join:
+# one aggregation, then two output rows per pair.
+
+def _pair_counts(trips: DataFrame, keep: Column, **conditions: Column) -> DataFrame:
+    """Per unordered station pair: each condition counted in each direction (``<name>_fwd`` low->high)."""
+    kept = trips.filter(is_one_way() & keep)
     t = unique_trips(kept, "start_station_id", "end_station_id", "start_date")
-    aggs = [F.count(F.when(cond, 1)).alias(name) for name, cond in conditional.items()]
-    return t.groupBy("start_station_id", "end_station_id").agg(*aggs)
-
-
-def _swap(df: DataFrame, *keep: str) -> DataFrame:
-    """The same routes seen from the other end: (A, B) becomes (B, A)."""
-    return df.select(F.col("end_station_id").alias("start_station_id"),
-                     F.col("start_station_id").alias("end_station_id"), *keep)
+    low = F.least("start_station_id", "end_station_id")
+    high = F.greatest("start_station_id", "end_station_id")
+    forward = F.col("start_station_id") == low
+    aggs = []
+    for name, cond in conditions.items():
+        aggs.append(F.count(F.when(cond & forward, 1)).alias(f"{name}_fwd"))
+        aggs.append(F.count(F.when(cond & ~forward, 1)).alias(f"{name}_rev"))
+    return t.groupBy(low.alias("low"), high.alias("high")).agg(*aggs)
+
+
+def _both_directions(pairs: DataFrame, out_cols: dict[str, tuple[str, str]]) -> DataFrame:
+    """Two rows per pair: low->high takes the first source column of each output, high->low the second."""
+    rows = F.array(
+        F.struct(F.col("low").alias("start_station_id"), F.col("high").alias("end_station_id"),
+                 *[F.col(a).alias(out) for out, (a, _) in out_cols.items()]),
+        F.struct(F.col("high").alias("start_station_id"), F.col("low").alias("end_station_id"),
+                 *[F.col(b).alias(out) for out, (_, b) in out_cols.items()]))
+    return pairs.select(F.explode(rows).alias("r")).select("r.*")
 
 
 def commuter_routes(trips: DataFrame, morning: tuple[int, ...] = MORNING_HOURS,
@@ -228,29 +243,29 @@ def commuter_routes(trips: DataFrame, morning: tuple[int, ...] = MORNING_HOURS,
                     k: int = 5) -> DataFrame:
     """Routes ridden A to B in the morning and B to A in the evening, on weekdays.
 
-    Short one-way weekday trips are counted per route once, split into morning
-    and evening counts; the evening counts are then turned around and joined
-    back, so A to B's morning meets B to A's evening. Both sides of the join
-    are per-route aggregates, whose size is bounded by the station count
-    squared, not by the number of trips.
+    Short one-way weekday trips are counted once per unordered station pair,
+    by direction and rush period; A->B's morning rides and B->A's evening
+    rides then sit in the same row. The work is one scan, one de-duplication
+    and one aggregation whose output is bounded by the number of station
+    pairs.
     """
     hr = hour_of("start_date")
-    counts = _one_way_route_counts(
-        trips, is_weekday("start_date") & (F.col("duration_sec") < max_minutes * 60),
-        morning_rides=hr.isin(*morning), evening_rides=hr.isin(*evening))
-    mornings = counts.filter(F.col("morning_rides") > 0).select(
-        "start_station_id", "end_station_id", "morning_rides")
-    evenings = _swap(counts.filter(F.col("evening_rides") > 0), "evening_rides")
-    paired = (mornings.join(evenings, ["start_station_id", "end_station_id"], "inner")
+    pairs = _pair_counts(trips, is_weekday("start_date") & (F.col("duration_sec") < max_minutes * 60),
+                         am=hr.isin(*morning), pm=hr.isin(*evening))
+    routes = _both_directions(pairs, {"morning_rides": ("am_fwd", "am_rev"),
+                                      "evening_rides": ("pm_rev", "pm_fwd")})
+    paired = (routes.filter((F.col("morning_rides") > 0) & (F.col("evening_rides") > 0))
               .withColumn("total_rides", F.col("morning_rides") + F.col("evening_rides")))
-    return top_k(paired, k, F.desc_nulls_last("total_rides"), F.asc_nulls_last("start_station_id"), F.asc_nulls_last("end_station_id"))
+    return top_k(paired, k, F.desc_nulls_last("total_rides"), F.asc_nulls_last("start_station_id"),
+                 F.asc_nulls_last("end_station_id"))
 
 
 def reverse_route_pairs(trips: DataFrame) -> DataFrame:
     """Every one-way route ridden in both directions, with the count each way."""
-    counts = _one_way_route_counts(trips, forward_rides=F.lit(True))
-    back = _swap(counts, F.col("forward_rides").alias("reverse_rides"))
-    return counts.join(back, ["start_station_id", "end_station_id"], "inner")
+    pairs = _pair_counts(trips, F.lit(True), rides=F.lit(True))
+    routes = _both_directions(pairs, {"forward_rides": ("rides_fwd", "rides_rev"),
+                                      "reverse_rides": ("rides_rev", "rides_fwd")})
+    return routes.filter((F.col("forward_rides") > 0) & (F.col("reverse_rides") > 0))
 
 
 # ---------------------------------------------------------------- data quality
