@@ -147,7 +147,7 @@ def distinct_exam_takers(attempts: DataFrame) -> DataFrame:
     return attempts.agg(F.count_distinct("user_exam_id").alias("takers"))
 
 
-def approx_distinct_takers(attempts: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_takers(attempts: DataFrame, rsd: float = 0.008) -> DataFrame:
     """HyperLogLog++ estimate of distinct takers; repeats cannot change a sketch."""
     return attempts.agg(F.approx_count_distinct("user_exam_id", rsd).alias("takers_estimate"))
 

@@ -97,7 +97,7 @@ def host_event_counts(messages: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("events")))
 
 
-def approx_distinct_hosts(messages: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_hosts(messages: DataFrame, rsd: float = 0.008) -> DataFrame:
     return (parse_events(messages)
             .agg(F.approx_count_distinct("doc.Host", rsd).alias("hosts_estimate")))
 
