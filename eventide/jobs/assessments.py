@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventide.plans import assessments as plans
 from eventide.session import prepare, run_folder
@@ -46,11 +47,11 @@ def assessment_duplicate_audit(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def exam_attempt_count(spark: SparkSession, tables_dir: str, exam_name: str | None = None) -> DataFrame:
-    """Attempts at ``exam_name``; without a name, at the most taken exam."""
+    """Attempts at ``exam_name``; without a name, at the most taken exam (found in the same query)."""
     attempts = _attempts(spark, tables_dir)
     if exam_name is None:
-        best = plans.exam_popularity(attempts, 1).first()
-        exam_name = best["exam_name"] if best else ""
+        return plans.exam_popularity(attempts, 1).select(
+            "exam_name", F.col("exam_count").alias("attempts"))
     return plans.exam_attempt_count(attempts, exam_name)
 
 

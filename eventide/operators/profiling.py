@@ -28,19 +28,25 @@ def density_curve(df: DataFrame, group: str, value: Column, upper: Column, point
     """Gaussian kernel density per group on ``points`` evenly spaced x from 0 to ``upper``.
 
     The bandwidth is Scott's rule, ``s * n ** (-1/5)`` with the sample standard
-    deviation ``s``. Identical values are weighted instead of repeated, and
-    each distinct value contributes to all grid points through an array
-    expression, so work grows with distinct values times grid points and the
-    grid sums are combined map-side before a small shuffle. Groups with fewer
-    than two values, or no spread, give no rows.
+    deviation ``s``. The input is first reduced to (value, weight) pairs, one
+    per distinct value, in a single aggregation; the group statistics and the
+    curve are computed from that reduced table, whose size is bounded by the
+    distinct values, not the input rows. Each distinct value contributes to
+    all grid points through an array expression, and the grid sums combine
+    map-side before a small shuffle. Groups with fewer than two values, or no
+    spread, give no rows.
     """
-    values = df.select(group, value.alias("v"), upper.alias("upper"))
-    stats = values.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"))
-    stats = stats.filter((F.col("n") >= 2) & (F.col("s") > 0)).withColumn(
-        "h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
-    weighted = values.groupBy(group, "v", "upper").agg(F.count(F.lit(1)).alias("w"))
+    weighted = (df.groupBy(group, value.alias("v"), upper.alias("upper"))
+                .agg(F.count(F.lit(1)).alias("w")))
+    totals = weighted.groupBy(group).agg(F.sum("w").alias("n"), (F.sum(F.col("w") * F.col("v")) / F.sum("w"))
+                                         .alias("mean"))
     # one row per group: bounded by construction
-    joined = weighted.join(F.broadcast(stats), group, "inner")
+    centred = weighted.join(F.broadcast(totals), group, "inner")
+    spread = centred.groupBy(group, "n").agg(
+        F.sqrt(F.sum(F.col("w") * F.pow(F.col("v") - F.col("mean"), 2)) / (F.col("n") - 1)).alias("s"))
+    stats = (spread.filter((F.col("n") >= 2) & (F.col("s") > 0))
+             .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))))
+    joined = weighted.join(F.broadcast(stats.select(group, "n", "h")), group, "inner")
     last = points - 1
     kernel = F.transform(
         F.sequence(F.lit(0), F.lit(last)),

@@ -73,12 +73,16 @@ def station_trips_per_region(trips: DataFrame, station_info: DataFrame) -> DataF
 
 def top_bikes_in_top_regions(trips: DataFrame, station_info: DataFrame, regions: int = 3,
                              k: int = 10) -> DataFrame:
-    """The k most-used bikes in each of the ``regions`` busiest regions."""
-    placed = trips_in_regions(trips, station_info, "bike_number")
-    leaders = (top_k(placed.groupBy("region_id").agg(F.count(F.lit(1)).alias("n")), regions,
+    """The k most-used bikes in each of the ``regions`` busiest regions.
+
+    Trips are counted once per (region, bike); region totals are the sums of
+    those counts, so the trip table is scanned and de-duplicated only once.
+    """
+    counted = (trips_in_regions(trips, station_info, "bike_number")
+               .groupBy("region_id", "bike_number").agg(F.count(F.lit(1)).alias("num_rides")))
+    leaders = (top_k(counted.groupBy("region_id").agg(F.sum("num_rides").alias("n")), regions,
                      F.desc("n"), F.asc("region_id"))
                .select("region_id"))
     # at most `regions` rows by construction
-    counted = (placed.join(F.broadcast(leaders), "region_id", "left_semi")
-               .groupBy("region_id", "bike_number").agg(F.count(F.lit(1)).alias("num_rides")))
-    return rank_within(counted, ["region_id"], [F.desc("num_rides"), F.asc("bike_number")], k)
+    kept = counted.join(F.broadcast(leaders), "region_id", "left_semi")
+    return rank_within(kept, ["region_id"], [F.desc("num_rides"), F.asc("bike_number")], k)
