@@ -175,3 +175,15 @@ FROM q WHERE e.question_id IS NOT NULL GROUP BY 1, 2"""
 EXAM_CATALOG_SQL = f"""{_ATTEMPTS},
 p AS (SELECT base_exam_id, exam_name, count(*) AS attempts FROM u GROUP BY 1, 2)
 SELECT p.*, count(DISTINCT exam_name) OVER (PARTITION BY base_exam_id) AS names_for_id FROM p"""
+
+
+def exam_pass_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plans.exam_pass_rates(_attempts(spark, tables_dir))
+
+
+EXAM_PASS_RATES_SQL = f"""{_ATTEMPTS}
+SELECT exam_name, count(*) AS attempts, count(*) FILTER (WHERE sequences.counts.perfect) AS perfect_attempts,
+       avg(CASE WHEN sequences.counts.total > 0 THEN sequences.counts.passed::DOUBLE / sequences.counts.total END)
+         AS mean_passed_share,
+       (count(*) FILTER (WHERE sequences.counts.perfect))::DOUBLE / count(*) AS perfect_share
+FROM u WHERE exam_name IS NOT NULL GROUP BY 1"""

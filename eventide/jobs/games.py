@@ -197,3 +197,29 @@ s AS (SELECT column_name, sum(n) AS cnt, count(*) AS uniq, arg_min(v, (-n, v)) A
 names AS (SELECT unnest(['raw_event', 'timestamp', 'accept', 'host', 'user_agent', 'event_type']) AS column_name)
 SELECT names.column_name, CAST(coalesce(cnt, 0) AS BIGINT) AS count, coalesce(uniq, 0) AS "unique", top, freq
 FROM names LEFT JOIN s USING (column_name)"""
+
+
+def host_item_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plans.host_item_balance(_messages(spark, tables_dir))
+
+
+def host_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    return plans.host_sessions(_messages(spark, tables_dir), gap_minutes)
+
+
+HOST_ITEM_BALANCE_SQL = f"""{_PARSED}
+SELECT h AS host,
+       CAST(sum(CASE et WHEN 'purchase_sword' THEN 1 WHEN 'sell_sword' THEN -1 ELSE 0 END) AS BIGINT) AS swords_balance,
+       CAST(sum(CASE et WHEN 'purchase_knife' THEN 1 WHEN 'sell_knife' THEN -1 ELSE 0 END) AS BIGINT) AS knives_balance,
+       CAST(sum(CASE et WHEN 'join_guild' THEN 1 WHEN 'leave_guild' THEN -1 ELSE 0 END) AS BIGINT) AS guilds_balance,
+       count(*) AS events
+FROM r WHERE tbl IS NOT NULL GROUP BY 1"""
+
+HOST_SESSIONS_SQL = f"""{_PARSED},
+ev AS (SELECT h AS host, "timestamp" AS ts FROM r WHERE tbl IS NOT NULL AND h IS NOT NULL),
+g AS (SELECT *, epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY host ORDER BY ts)) AS gap FROM ev),
+s AS (SELECT *, sum(CASE WHEN gap IS NULL OR gap > 1800000000 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY host ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM g)
+SELECT host, CAST(session AS BIGINT) AS session, min(ts) AS session_start, max(ts) AS session_end, count(*) AS events,
+       (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS seconds
+FROM s GROUP BY host, session"""

@@ -214,3 +214,13 @@ UNPIVOT (failing FOR check_name IN (repeated_rows, null_end_station, unknown_sta
                                     duration_mismatch, over_800_minutes, null_subscriber_type))"""
 
 REPEATED_TRIP_IDS_SQL = """SELECT trip_id, count(*) AS copies FROM trips GROUP BY trip_id HAVING count(*) > 1"""
+
+
+def rider_type_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plans.rider_type_hourly(_trips(spark, tables_dir))
+
+
+RIDER_TYPE_HOURLY_SQL = f"""{_T}
+SELECT subscriber_type, CASE WHEN {_WEEKDAY} THEN 'weekday' ELSE 'weekend' END AS day_type, {_HR} AS hr,
+       count(*) AS trips, sum(duration_sec)::DOUBLE / (count(duration_sec) * 60) AS mean_minutes
+FROM t GROUP BY 1, 2, 3"""

@@ -190,3 +190,15 @@ def exam_catalog(attempts: DataFrame) -> DataFrame:
     pairs = attempts.groupBy("base_exam_id", "exam_name").agg(F.count(F.lit(1)).alias("attempts"))
     names = F.size(F.collect_set("exam_name").over(Window.partitionBy("base_exam_id"))).cast("long")
     return pairs.withColumn("names_for_id", names)
+
+
+def exam_pass_rates(attempts: DataFrame) -> DataFrame:
+    """Per exam name: attempts, attempts with a perfect score, their share, and the mean share of
+    questions passed (over attempts whose counts report a positive total)."""
+    counts = F.col("sequences.counts")
+    passed_share = F.when(counts["total"] > 0, counts["passed"].cast("double") / counts["total"])
+    return (attempts.filter(F.col("exam_name").isNotNull()).groupBy("exam_name")
+            .agg(F.count(F.lit(1)).alias("attempts"),
+                 F.count(F.when(counts["perfect"], 1)).alias("perfect_attempts"),
+                 F.avg(passed_share).alias("mean_passed_share"))
+            .withColumn("perfect_share", F.col("perfect_attempts").cast("double") / F.col("attempts")))

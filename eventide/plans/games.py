@@ -144,3 +144,53 @@ def landed_counts(landed: DataFrame) -> DataFrame:
 def describe_event_columns(messages: DataFrame, event_type: str = "purchase_sword") -> DataFrame:
     """Profile of each column of one landed event table."""
     return describe_categorical(extract_event_type(messages, event_type), EVENT_COLUMNS)
+
+
+# Event types that add (+1) or remove (-1) an item or a membership.
+HOLDINGS = {
+    "swords": ("purchase_sword", "sell_sword"),
+    "knives": ("purchase_knife", "sell_knife"),
+    "guilds": ("join_guild", "leave_guild"),
+}
+
+
+def host_item_balance(messages: DataFrame) -> DataFrame:
+    """Per host: swords and knives bought minus sold, guilds joined minus left, and routed events.
+
+    One pass of conditional sums per host; a host sending a large share of
+    all events is combined map-side before the shuffle.
+    """
+    routed = routed_events(messages)
+    aggs = []
+    for name, (plus, minus) in HOLDINGS.items():
+        step = F.when(F.col("event_type") == plus, 1).when(F.col("event_type") == minus, -1).otherwise(0)
+        aggs.append(F.sum(step).cast("long").alias(f"{name}_balance"))
+    return routed.groupBy("host").agg(*aggs, F.count(F.lit(1)).alias("events"))
+
+
+def host_sessions(messages: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Activity sessions per host: runs of routed events with no silence longer than the gap.
+
+    Events are first reduced to one row per (host, minute) holding the first
+    and last event time and the count; any silence longer than the gap
+    (at least a minute) falls between such rows, so session boundaries are
+    exact. The per-host ordering then works on at most one row per minute of
+    activity, however many events a busy host sends.
+    """
+    from pyspark.sql import Window
+
+    routed = (parse_events(messages)
+              .filter(destination(F.col("doc.event_type")).isNotNull() & F.col("doc.Host").isNotNull())
+              .select(F.col("doc.Host").alias("host"), F.col("timestamp").alias("ts")))
+    minutes = (routed.groupBy("host", F.date_trunc("minute", "ts").alias("minute"))
+               .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("n")))
+    by_host = Window.partitionBy("host").orderBy("minute")
+    gap = F.unix_micros("first_ts") - F.unix_micros(F.lag("last_ts").over(by_host))
+    starts = minutes.withColumn("new_session",
+                                F.when(gap.isNull() | (gap > gap_minutes * 60 * 1_000_000), 1).otherwise(0))
+    numbered = starts.withColumn("session", F.sum("new_session").over(
+        by_host.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("long"))
+    return (numbered.groupBy("host", "session")
+            .agg(F.min("first_ts").alias("session_start"), F.max("last_ts").alias("session_end"),
+                 F.sum("n").cast("long").alias("events"))
+            .withColumn("seconds", (F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(1e6)))

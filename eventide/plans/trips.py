@@ -125,6 +125,18 @@ def duration_by_rider_type(trips: DataFrame) -> DataFrame:
             .agg(rounded_mean_minutes("duration_sec").alias("minutes")))
 
 
+def rider_type_hourly(trips: DataFrame) -> DataFrame:
+    """Trips per rider type, day type (weekday or weekend) and start hour, with mean minutes.
+
+    Shows when casual riders and subscribers ride, the basis for timing
+    offers to each group.
+    """
+    day_type = F.when(is_weekday("start_date"), F.lit("weekday")).otherwise(F.lit("weekend"))
+    return (unique_trips(trips, "subscriber_type", "start_date", "duration_sec")
+            .groupBy("subscriber_type", day_type.alias("day_type"), hour_of("start_date").alias("hr"))
+            .agg(F.count(F.lit(1)).alias("trips"), mean_minutes("duration_sec").alias("mean_minutes")))
+
+
 # ---------------------------------------------------------------- stations and routes
 
 def _station_top(trips: DataFrame, stations: DataFrame, station_col: str, k: int | None) -> DataFrame:
