@@ -37,6 +37,11 @@ def day_filter(ts: str | Column, days: str) -> Column:
     raise ValueError(f"unknown day type {days!r}")
 
 
+def day_half(ts: str | Column) -> Column:
+    """``Morning`` for start hours 0-12 (up to 12:59), ``Afternoon`` for 13-23."""
+    return F.when(hour_of(ts) <= LAST_MORNING_HOUR, F.lit("Morning")).otherwise(F.lit("Afternoon"))
+
+
 def timestamp_text(ts: str | Column) -> Column:
     """UTC text 'YYYY-MM-DD HH:MM:SS', with a fraction only when it is nonzero."""
     return F.col(ts).cast("string") if isinstance(ts, str) else ts.cast("string")

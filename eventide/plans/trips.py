@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.numbers import mean_minutes, rounded_mean_minutes
-from eventide.functions.time import LAST_MORNING_HOUR, day_filter, hour_of, is_weekday
+from eventide.functions.time import day_filter, day_half, hour_of, is_weekday
 from eventide.operators.relational import bounded_broadcast, top_k
 
 ONE_WAY = "one_way"
@@ -81,10 +81,10 @@ def longest_trips(trips: DataFrame, k: int = 1) -> DataFrame:
 
 def day_half_counts(trips: DataFrame) -> DataFrame:
     """Trips starting in the morning (hours 0-12) and the afternoon (13-23)."""
-    hr = hour_of("start_date")
+    half = day_half("start_date")
     return (unique_trips(trips, "start_date")
-            .agg(F.count(F.when(hr <= LAST_MORNING_HOUR, 1)).alias("Morning"),
-                 F.count(F.when(hr > LAST_MORNING_HOUR, 1)).alias("Afternoon")))
+            .agg(F.count(F.when(half == "Morning", 1)).alias("Morning"),
+                 F.count(F.when(half == "Afternoon", 1)).alias("Afternoon")))
 
 
 def popular_hours(trips: DataFrame, days: str = "all", k: int | None = None) -> DataFrame:

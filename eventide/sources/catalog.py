@@ -40,3 +40,10 @@ def describe_tables(spark: SparkSession, database: str, tables: tuple[str, ...])
 
 def refresh(spark: SparkSession, database: str) -> None:
     spark.sql(f"REFRESH TABLE {database}.{BASE_TABLE}")
+
+
+def query_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
+    """Name DataFrames as temporary views and run SQL over them (CTEs included)."""
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)
+    return spark.sql(sql)

@@ -220,3 +220,9 @@ def test_request_headers_are_normalised_and_last_repeat_wins(spark):
                        "Accept": "y", "Event-Type": "spoof", "X-Forwarded-For": "10.0.0.1"}
     assert got[1].host == "a.example.com"
     assert json.loads(got[4].payload) == {"event_type": "default"} and got[4].description is None
+
+
+def test_query_views_names_frames_for_sql(spark, trip_rows):
+    from eventide.sources.catalog import query_views
+    got = query_views(spark, "WITH x AS (SELECT DISTINCT trip_id FROM t) SELECT count(*) AS n FROM x", t=trip_rows)
+    assert got.first().n == 11
