@@ -29,30 +29,29 @@ def density_curve(df: DataFrame, group: str, value: Column, upper: Column, point
 
     The bandwidth is Scott's rule, ``s * n ** (-1/5)`` with the sample standard
     deviation ``s``. The input is first reduced to (value, weight) pairs, one
-    per distinct value, in a single aggregation; the group statistics and the
-    curve are computed from that reduced table, whose size is bounded by the
-    distinct values, not the input rows. Each distinct value contributes to
-    all grid points through an array expression, and the grid sums combine
-    map-side before a small shuffle. Groups with fewer than two values, or no
-    spread, give no rows.
+    per distinct value; group sizes and moments are window sums over that
+    reduced table, whose size is bounded by the distinct values, not the
+    input rows. Each distinct value contributes to all grid points through an
+    array expression, and the grid sums combine map-side before a small
+    shuffle. Groups with fewer than two values, or no spread, give no rows.
     """
     weighted = (df.groupBy(group, value.alias("v"), upper.alias("upper"))
                 .agg(F.count(F.lit(1)).alias("w")))
-    totals = weighted.groupBy(group).agg(F.sum("w").alias("n"), (F.sum(F.col("w") * F.col("v")) / F.sum("w"))
-                                         .alias("mean"))
-    # one row per group: bounded by construction
-    centred = weighted.join(F.broadcast(totals), group, "inner")
-    spread = centred.groupBy(group, "n").agg(
-        F.sqrt(F.sum(F.col("w") * F.pow(F.col("v") - F.col("mean"), 2)) / (F.col("n") - 1)).alias("s"))
-    stats = (spread.filter((F.col("n") >= 2) & (F.col("s") > 0))
+    per_group = Window.partitionBy(group)
+    n = F.sum("w").over(per_group)
+    s1 = F.sum(F.col("w") * F.col("v")).over(per_group)
+    s2 = F.sum(F.col("w") * F.col("v") * F.col("v")).over(per_group)
+    moments = weighted.select(group, "v", "upper", "w", n.alias("n"), s1.alias("s1"), s2.alias("s2"))
+    spread = F.sqrt((F.col("s2") - F.col("s1") * F.col("s1") / F.col("n")) / (F.col("n") - 1))
+    stats = (moments.withColumn("s", spread)
+             .filter((F.col("n") >= 2) & (F.col("s") > 0))
              .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))))
-    joined = weighted.join(F.broadcast(stats.select(group, "n", "h")), group, "inner")
     last = points - 1
     kernel = F.transform(
         F.sequence(F.lit(0), F.lit(last)),
         lambda i: F.col("w") * F.exp(-F.pow(F.col("upper") * i / F.lit(float(last)) - F.col("v"), 2)
                                      / (F.lit(2.0) * F.col("h") * F.col("h"))))
-    contributions = joined.select(group, "upper", "n", "h", F.posexplode(kernel).alias("i", "k"))
+    contributions = stats.select(group, "upper", "n", "h", F.posexplode(kernel).alias("i", "k"))
     sums = contributions.groupBy(group, "upper", "n", "h", "i").agg(F.sum("k").alias("k"))
     norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
     return sums.select(group, (F.col("upper") * F.col("i") / F.lit(float(last))).alias("x"),
