@@ -187,3 +187,17 @@ SELECT exam_name, count(*) AS attempts, count(*) FILTER (WHERE sequences.counts.
          AS mean_passed_share,
        (count(*) FILTER (WHERE sequences.counts.perfect))::DOUBLE / count(*) AS perfect_share
 FROM u WHERE exam_name IS NOT NULL GROUP BY 1"""
+
+
+def question_difficulty_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plans.question_difficulty_by_position(_attempts(spark, tables_dir))
+
+
+QUESTION_DIFFICULTY_BY_POSITION_SQL = f"""{_ATTEMPTS},
+q AS (SELECT base_exam_id, sequences.questions AS qs FROM u WHERE base_exam_id IS NOT NULL),
+e AS (SELECT base_exam_id, CAST(i - 1 AS INTEGER) AS position, qs[i] AS el FROM q, range(1, len(qs) + 1) AS r(i))
+SELECT base_exam_id, position, count(*) AS appearances, count(el.correct) AS answered,
+       count(*) FILTER (WHERE el.correct) AS correct_answers,
+       CASE WHEN count(el.correct) > 0 THEN (count(*) FILTER (WHERE el.correct))::DOUBLE / count(el.correct) END
+         AS correct_share
+FROM e GROUP BY 1, 2"""

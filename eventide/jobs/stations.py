@@ -163,3 +163,17 @@ SELECT q.measure, q.station_id, q.q1, q.median, q.q3,
        CAST(max(value) FILTER (WHERE value <= q3 + 1.5 * (q3 - q1)) AS DOUBLE) AS upper_whisker,
        count(*) FILTER (WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)) AS outliers
 FROM q JOIN l USING (measure, station_id) GROUP BY 1, 2, 3, 4, 5"""
+
+
+def station_capacity_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return status.station_capacity_pressure(_read(spark, tables_dir, TRIPS), _read(spark, tables_dir, STATION_STATUS))
+
+
+STATION_CAPACITY_PRESSURE_SQL = f"""{_T}, {_R},
+a AS (SELECT station_id, {_HR.format('time')} AS hr, count(*) AS readings,
+             count(*) FILTER (WHERE bikes_available = 0) / count(bikes_available) AS empty_share,
+             count(*) FILTER (WHERE docks_available = 0) / count(docks_available) AS full_share
+      FROM r GROUP BY 1, 2),
+d AS (SELECT start_station_id AS station_id, {_HR.format('start_date')} AS hr, count(*) AS popHr FROM t GROUP BY 1, 2)
+SELECT a.station_id, a.hr, a.readings, a.empty_share, a.full_share, coalesce(d.popHr, 0) AS departures
+FROM a LEFT JOIN d USING (station_id, hr)"""

@@ -202,3 +202,17 @@ def exam_pass_rates(attempts: DataFrame) -> DataFrame:
                  F.count(F.when(counts["perfect"], 1)).alias("perfect_attempts"),
                  F.avg(passed_share).alias("mean_passed_share"))
             .withColumn("perfect_share", F.col("perfect_attempts").cast("double") / F.col("attempts")))
+
+
+def question_difficulty_by_position(attempts: DataFrame) -> DataFrame:
+    """Per exam id and question position (0-based): appearances, answered, correct, correct share.
+
+    Shows whether questions late in an attempt are skipped or failed more often.
+    """
+    questions = (attempts.filter(F.col("base_exam_id").isNotNull())
+                 .select("base_exam_id", F.posexplode("sequences.questions").alias("position", "q")))
+    counted = questions.groupBy("base_exam_id", "position").agg(
+        F.count(F.lit(1)).alias("appearances"), F.count("q.correct").alias("answered"),
+        F.count(F.when(F.col("q.correct"), 1)).alias("correct_answers"))
+    return counted.withColumn("correct_share", F.when(
+        F.col("answered") > 0, F.col("correct_answers").cast("double") / F.col("answered")))

@@ -73,3 +73,24 @@ def status_hourly_profile(status: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("readings"),
                  exact_mean(F.sum("bikes_available"), F.count("bikes_available")).alias("mean_bikes"),
                  exact_mean(F.sum("docks_available"), F.count("docks_available")).alias("mean_docks")))
+
+
+def station_capacity_pressure(trips: DataFrame, status: DataFrame) -> DataFrame:
+    """Per station and hour of day: how often it was seen empty or full, beside departures.
+
+    empty_share is the share of readings (with a bike count) showing no bikes;
+    full_share the share showing no free docks. Departures in that station and
+    hour are joined after both sides are aggregated to (station, hour); hours
+    with readings but no departures show 0.
+    """
+    readings = (unique_readings(status, "bikes_available", "docks_available")
+                .groupBy("station_id", hour_of("time").alias("hr"))
+                .agg(F.count(F.lit(1)).alias("readings"),
+                     (F.count(F.when(F.col("bikes_available") == 0, 1)) / F.count("bikes_available"))
+                     .alias("empty_share"),
+                     (F.count(F.when(F.col("docks_available") == 0, 1)) / F.count("docks_available"))
+                     .alias("full_share")))
+    departures = hourly_departures(trips).withColumnRenamed("start_station_id", "station_id")
+    return (readings.join(departures, ["station_id", "hr"], "left")
+            .select("station_id", "hr", "readings", "empty_share", "full_share",
+                    F.coalesce("popHr", F.lit(0)).alias("departures")))

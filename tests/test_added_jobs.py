@@ -1,6 +1,6 @@
 import pytest
 
-from eventide.jobs import assessments, games, trips
+from eventide.jobs import assessments, games, stations, trips
 from tests.oracle import assert_same
 
 CASES = [
@@ -8,6 +8,9 @@ CASES = [
     ("exam_pass_rates", assessments.exam_pass_rates, assessments.EXAM_PASS_RATES_SQL),
     ("host_item_balance", games.host_item_balance, games.HOST_ITEM_BALANCE_SQL),
     ("host_sessions", games.host_sessions, games.HOST_SESSIONS_SQL),
+    ("station_capacity_pressure", stations.station_capacity_pressure, stations.STATION_CAPACITY_PRESSURE_SQL),
+    ("question_difficulty_by_position", assessments.question_difficulty_by_position,
+     assessments.QUESTION_DIFFICULTY_BY_POSITION_SQL),
 ]
 
 
