@@ -71,12 +71,17 @@ def busiest_start_dates(spark: SparkSession, tables_dir: str, k: int = 5) -> Dat
     return plans.busiest_start_dates(_attempts(spark, tables_dir), k)
 
 
+def _takers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """user_exam_id of every well-formed attempt object; no schema inference is needed for it."""
+    return plans.parse_attempts(_messages(spark, tables_dir), plans.TAKER_SCHEMA)
+
+
 def distinct_exam_takers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.distinct_exam_takers(plans.parse_attempts(_messages(spark, tables_dir)))
+    return plans.distinct_exam_takers(_takers(spark, tables_dir))
 
 
 def approx_distinct_takers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.approx_distinct_takers(plans.parse_attempts(_messages(spark, tables_dir)))
+    return plans.approx_distinct_takers(_takers(spark, tables_dir))
 
 
 def attempts_per_taker(spark: SparkSession, tables_dir: str) -> DataFrame:

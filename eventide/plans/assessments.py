@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from eventide.functions.json import as_text, infer_object_schema, malformed_objects, parse_objects, schema_paths
 from eventide.operators.relational import top_k
@@ -23,6 +23,9 @@ from eventide.sources.landing import land
 
 MESSAGE_KEYS = ("partition", "offset")
 
+# Enough schema to count takers: any JSON value under this key is kept as text.
+TAKER_SCHEMA = StructType([StructField("user_exam_id", StringType())])
+
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Message position, time and body as text."""
