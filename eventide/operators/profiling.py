@@ -42,7 +42,7 @@ def density_curve(df: DataFrame, group: str, value: Column, upper: Column, point
     s1 = F.sum(F.col("w") * F.col("v")).over(per_group)
     s2 = F.sum(F.col("w") * F.col("v") * F.col("v")).over(per_group)
     moments = weighted.select(group, "v", "upper", "w", n.alias("n"), s1.alias("s1"), s2.alias("s2"))
-    spread = F.sqrt((F.col("s2") - F.col("s1") * F.col("s1") / F.col("n")) / (F.col("n") - 1))
+    spread = F.sqrt(F.try_divide(F.col("s2") - F.col("s1") * F.col("s1") / F.col("n"), F.col("n") - 1))
     stats = (moments.withColumn("s", spread)
              .filter((F.col("n") >= 2) & (F.col("s") > 0))
              .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))))

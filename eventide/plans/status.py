@@ -86,10 +86,10 @@ def station_capacity_pressure(trips: DataFrame, status: DataFrame) -> DataFrame:
     readings = (unique_readings(status, "bikes_available", "docks_available")
                 .groupBy("station_id", hour_of("time").alias("hr"))
                 .agg(F.count(F.lit(1)).alias("readings"),
-                     (F.count(F.when(F.col("bikes_available") == 0, 1)) / F.count("bikes_available"))
-                     .alias("empty_share"),
-                     (F.count(F.when(F.col("docks_available") == 0, 1)) / F.count("docks_available"))
-                     .alias("full_share")))
+                     F.try_divide(F.count(F.when(F.col("bikes_available") == 0, 1)).cast("double"),
+                                  F.count("bikes_available")).alias("empty_share"),
+                     F.try_divide(F.count(F.when(F.col("docks_available") == 0, 1)).cast("double"),
+                                  F.count("docks_available")).alias("full_share")))
     departures = hourly_departures(trips).withColumnRenamed("start_station_id", "station_id")
     return (readings.join(departures, ["station_id", "hr"], "left")
             .select("station_id", "hr", "readings", "empty_share", "full_share",

@@ -226,3 +226,20 @@ def test_query_views_names_frames_for_sql(spark, trip_rows):
     from eventide.sources.catalog import query_views
     got = query_views(spark, "WITH x AS (SELECT DISTINCT trip_id FROM t) SELECT count(*) AS n FROM x", t=trip_rows)
     assert got.first().n == 11
+
+
+def test_capacity_pressure_with_only_null_bike_counts(spark, trip_rows):
+    readings = spark.createDataFrame(
+        [(1, None, 0, at(0, 8)), (1, None, 3, at(1, 8)), (9, 0, 2, at(0, 3))],
+        "station_id bigint, bikes_available bigint, docks_available bigint, time timestamp")
+    got = {(r.station_id, r.hr): (r.readings, r.empty_share, r.full_share, r.departures)
+           for r in status.station_capacity_pressure(trip_rows, readings).collect()}
+    assert got == {(1, 8): (2, None, 0.5, 3), (9, 3): (1, 1.0, 0.0, 0)}
+
+
+def test_density_skips_a_shape_with_one_trip(spark):
+    from eventide.plans import profiles
+    rows = [trip(1, at(0, 8), 600, 1, 1), trip(2, at(0, 9), 700, 1, 2), trip(3, at(0, 9), 900, 2, 1)]
+    got = profiles.duration_density(spark.createDataFrame(rows, TRIP_SCHEMA))
+    assert {r.shape for r in got.collect()} == {"one_way"}
+    assert got.count() == 201
