@@ -31,8 +31,8 @@ def density_curve(df: DataFrame, group: str, value: Column, upper: Column, point
     deviation ``s``. The input is first reduced to (value, weight) pairs, one
     per distinct value; group sizes and moments are window sums over that
     reduced table, whose size is bounded by the distinct values, not the
-    input rows. Each distinct value contributes to all grid points through an
-    array expression, and the grid sums combine map-side before a small
+    input rows. Each distinct value is paired with every grid index by
+    exploding a sequence, and the grid sums combine map-side before a small
     shuffle. Groups with fewer than two values, or no spread, give no rows.
     """
     weighted = (df.groupBy(group, value.alias("v"), upper.alias("upper"))
@@ -47,15 +47,15 @@ def density_curve(df: DataFrame, group: str, value: Column, upper: Column, point
              .filter((F.col("n") >= 2) & (F.col("s") > 0))
              .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))))
     last = points - 1
-    kernel = F.transform(
-        F.sequence(F.lit(0), F.lit(last)),
-        lambda i: F.col("w") * F.exp(-F.pow(F.col("upper") * i / F.lit(float(last)) - F.col("v"), 2)
-                                     / (F.lit(2.0) * F.col("h") * F.col("h"))))
-    contributions = stats.select(group, "upper", "n", "h", F.posexplode(kernel).alias("i", "k"))
-    sums = contributions.groupBy(group, "upper", "n", "h", "i").agg(F.sum("k").alias("k"))
+    # one row per (distinct value, grid point); the kernel is a plain column
+    # expression, so it is compiled with the rest of the stage
+    grid = stats.select(group, "upper", "n", "h", "w", "v",
+                        F.explode(F.sequence(F.lit(0), F.lit(last))).alias("i"))
+    x = F.col("upper") * F.col("i") / F.lit(float(last))
+    kernel = F.col("w") * F.exp(-F.pow(x - F.col("v"), 2) / (F.lit(2.0) * F.col("h") * F.col("h")))
+    sums = grid.groupBy(group, "upper", "n", "h", "i").agg(F.sum(kernel).alias("k"))
     norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
-    return sums.select(group, (F.col("upper") * F.col("i") / F.lit(float(last))).alias("x"),
-                       (F.col("k") / norm).alias("density"))
+    return sums.select(group, x.alias("x"), (F.col("k") / norm).alias("density"))
 
 
 def box_summary(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
