@@ -1,4 +1,4 @@
-"""Assessment jobs over the ``assessment_messages`` topic table."""
+"""Assessment jobs over the ``assessment_messages`` topic and the ``attempt_exports`` files."""
 
 from __future__ import annotations
 
@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.plans import assessments as plans
+from eventide.plans import exports as export_plans
 from eventide.session import prepare, run_folder
-from eventide.sources.tables import ASSESSMENT_MESSAGES, table_path
-from eventide.sources.topics import Topic, read_topic
+from eventide.sources.landing import land
+from eventide.sources.tables import ASSESSMENT_MESSAGES, ATTEMPT_EXPORTS, read_table, table_path
+from eventide.sources.topics import Topic, publish, read_topic
 
 ASSESSMENT_TOPIC = "assessment-attempts"
 
@@ -104,6 +106,35 @@ def exam_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.exam_catalog(_attempts(spark, tables_dir))
 
 
+def publish_attempt_exports(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Split export files into one message per attempt, publish them, and list rejected files."""
+    prepare(spark)
+    root = root or run_folder(spark, "attempt_exports")
+    exports = read_table(spark, tables_dir, ATTEMPT_EXPORTS)
+    elements = land(export_plans.export_elements(exports), f"{root}/elements")
+    land(export_plans.rejected_exports(exports), f"{root}/rejected")
+    publish(elements, Topic("assessment-attempts", path=f"{root}/topic"), elements["value"])
+    return elements
+
+
+def top_export_json_values(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    prepare(spark)
+    return export_plans.top_export_json_values(read_table(spark, tables_dir, ATTEMPT_EXPORTS), k)
+
+
+def explode_assessment_json(spark: SparkSession, tables_dir: str, depth: int = 1) -> DataFrame:
+    prepare(spark)
+    return export_plans.explode_json(read_topic(spark, assessment_topic(tables_dir)), depth)
+
+
+def exam_pass_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plans.exam_pass_rates(_attempts(spark, tables_dir))
+
+
+def question_difficulty_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plans.question_difficulty_by_position(_attempts(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 # Attempts are bodies that are valid JSON objects, read into the attempt
 # structure; de-duplicated attempts are the distinct structures.
@@ -182,10 +213,6 @@ p AS (SELECT base_exam_id, exam_name, count(*) AS attempts FROM u GROUP BY 1, 2)
 SELECT p.*, count(DISTINCT exam_name) OVER (PARTITION BY base_exam_id) AS names_for_id FROM p"""
 
 
-def exam_pass_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.exam_pass_rates(_attempts(spark, tables_dir))
-
-
 EXAM_PASS_RATES_SQL = f"""{_ATTEMPTS}
 SELECT exam_name, count(*) AS attempts, count(*) FILTER (WHERE sequences.counts.perfect) AS perfect_attempts,
        avg(CASE WHEN sequences.counts.total > 0 THEN sequences.counts.passed::DOUBLE / sequences.counts.total END)
@@ -194,10 +221,6 @@ SELECT exam_name, count(*) AS attempts, count(*) FILTER (WHERE sequences.counts.
 FROM u WHERE exam_name IS NOT NULL GROUP BY 1"""
 
 
-def question_difficulty_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.question_difficulty_by_position(_attempts(spark, tables_dir))
-
-
 QUESTION_DIFFICULTY_BY_POSITION_SQL = f"""{_ATTEMPTS},
 q AS (SELECT base_exam_id, sequences.questions AS qs FROM u WHERE base_exam_id IS NOT NULL),
 e AS (SELECT base_exam_id, CAST(i - 1 AS INTEGER) AS position, qs[i] AS el FROM q, range(1, len(qs) + 1) AS r(i))
@@ -206,3 +229,11 @@ SELECT base_exam_id, position, count(*) AS appearances, count(el.correct) AS ans
        CASE WHEN count(el.correct) > 0 THEN (count(*) FILTER (WHERE el.correct))::DOUBLE / count(el.correct) END
          AS correct_share
 FROM e GROUP BY 1, 2"""
+
+TOP_EXPORT_JSON_VALUES_SQL = """WITH a AS (SELECT body FROM attempt_exports
+                                      WHERE (CASE WHEN json_valid(body) THEN json_type(body) END) = 'ARRAY'),
+e AS (SELECT unnest(json_extract(body, '$[*]')) AS el FROM a),
+f AS (SELECT j.value AS v, j.type AS t FROM e, json_each(e.el) AS j WHERE json_type(e.el) = 'OBJECT'),
+s AS (SELECT CASE WHEN t = 'VARCHAR' THEN v ->> '$' ELSE CAST(v AS VARCHAR) END AS value FROM f
+      WHERE t NOT IN ('OBJECT', 'ARRAY'))
+SELECT value, count(*) AS occurrences FROM s GROUP BY 1 ORDER BY occurrences DESC, value LIMIT 10"""

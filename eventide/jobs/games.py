@@ -6,13 +6,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.plans import exports as export_plans
 from eventide.plans import games as plans
 from eventide.plans.requests import requests_to_events as request_events
 from eventide.session import prepare, run_folder
 from eventide.sources import catalog
 from eventide.sources.landing import land
-from eventide.sources.tables import ATTEMPT_EXPORTS, GAME_MESSAGES, WEB_REQUESTS, read_table, stream_table, table_path
+from eventide.sources.tables import GAME_MESSAGES, WEB_REQUESTS, read_table, stream_table, table_path
 from eventide.sources.topics import Topic, publish, read_topic
 from eventide.streaming import counts as stream_counts
 from eventide.streaming import requests as stream_requests
@@ -113,26 +112,12 @@ def stream_requests_to_events(spark: SparkSession, tables_dir: str, root: str |
     return stream_requests.run_available(spark, requests, root, Topic(EVENTS_TOPIC, path=f"{root}/topic"))
 
 
-def publish_attempt_exports(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Split export files into one message per attempt, publish them, and list rejected files."""
-    prepare(spark)
-    root = root or run_folder(spark, "attempt_exports")
-    exports = read_table(spark, tables_dir, ATTEMPT_EXPORTS)
-    elements = land(export_plans.export_elements(exports), f"{root}/elements")
-    land(export_plans.rejected_exports(exports), f"{root}/rejected")
-    publish(elements, Topic("assessment-attempts", path=f"{root}/topic"), elements["value"])
-    return elements
-
-
-def top_export_json_values(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    prepare(spark)
-    return export_plans.top_export_json_values(read_table(spark, tables_dir, ATTEMPT_EXPORTS), k)
+def host_item_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plans.host_item_balance(_messages(spark, tables_dir))
 
 
-def explode_assessment_json(spark: SparkSession, tables_dir: str, depth: int = 1) -> DataFrame:
-    from eventide.jobs.assessments import assessment_topic
-    prepare(spark)
-    return export_plans.explode_json(read_topic(spark, assessment_topic(tables_dir)), depth)
+def host_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    return plans.host_sessions(_messages(spark, tables_dir), gap_minutes)
 
 
 # ---------------------------------------------------------------- DuckDB statements of the same results
@@ -177,14 +162,6 @@ SELECT n.table_name, count(r.tbl) AS row_count FROM n LEFT JOIN r ON r.tbl = n.t
 
 STREAM_EVENT_TYPE_COUNTS_SQL = f"""{_PARSED} SELECT et AS event_type, count(*) AS events FROM r GROUP BY 1"""
 
-TOP_EXPORT_JSON_VALUES_SQL = """WITH a AS (SELECT body FROM attempt_exports
-                                      WHERE (CASE WHEN json_valid(body) THEN json_type(body) END) = 'ARRAY'),
-e AS (SELECT unnest(json_extract(body, '$[*]')) AS el FROM a),
-f AS (SELECT j.value AS v, j.type AS t FROM e, json_each(e.el) AS j WHERE json_type(e.el) = 'OBJECT'),
-s AS (SELECT CASE WHEN t = 'VARCHAR' THEN v ->> '$' ELSE CAST(v AS VARCHAR) END AS value FROM f
-      WHERE t NOT IN ('OBJECT', 'ARRAY'))
-SELECT value, count(*) AS occurrences FROM s GROUP BY 1 ORDER BY occurrences DESC, value LIMIT 10"""
-
 ROUTE_GAME_EVENTS_SQL = f"""{_PARSED} SELECT {_ROW.replace('AS ts_text', 'AS "timestamp"')}, tbl AS table_name
 FROM r WHERE tbl IS NOT NULL"""
 
@@ -199,14 +176,6 @@ SELECT names.column_name, CAST(coalesce(cnt, 0) AS BIGINT) AS count, coalesce(un
 FROM names LEFT JOIN s USING (column_name)"""
 
 
-def host_item_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.host_item_balance(_messages(spark, tables_dir))
-
-
-def host_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
-    return plans.host_sessions(_messages(spark, tables_dir), gap_minutes)
-
-
 HOST_ITEM_BALANCE_SQL = f"""{_PARSED}
 SELECT h AS host,
        CAST(sum(CASE et WHEN 'purchase_sword' THEN 1 WHEN 'sell_sword' THEN -1 ELSE 0 END) AS BIGINT) AS swords_balance,

@@ -2,14 +2,14 @@
 
 A message body is parsed once for four fields read by exact key name, case
 included. Malformed, cut-off or non-object bodies give four nulls instead of
-failing, so they simply match no route. The destination
-table is looked up in a literal map, which keeps routing inside generated
-code with no join and no Python.
+failing, so they simply match no route. The destination table is looked up
+in a literal map, which keeps routing inside generated code with no join and
+no Python.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -177,8 +177,6 @@ def host_sessions(messages: DataFrame, gap_minutes: int = 30) -> DataFrame:
     exact. The per-host ordering then works on at most one row per minute of
     activity, however many events a busy host sends.
     """
-    from pyspark.sql import Window
-
     routed = (parse_events(messages)
               .filter(destination(F.col("doc.event_type")).isNotNull() & F.col("doc.Host").isNotNull())
               .select(F.col("doc.Host").alias("host"), F.col("timestamp").alias("ts")))

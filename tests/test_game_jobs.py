@@ -3,6 +3,7 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
+from eventide.jobs import assessments as ajobs
 from eventide.jobs import games as jobs
 from tests.oracle import assert_same, duck_rows, spark_rows
 
@@ -14,7 +15,7 @@ CASES = [
     ("event_routing_audit", jobs.event_routing_audit, jobs.EVENT_ROUTING_AUDIT_SQL),
     ("landed_event_counts", jobs.landed_event_counts, jobs.LANDED_EVENT_COUNTS_SQL),
     ("stream_event_type_counts", jobs.stream_event_type_counts, jobs.STREAM_EVENT_TYPE_COUNTS_SQL),
-    ("top_export_json_values", jobs.top_export_json_values, jobs.TOP_EXPORT_JSON_VALUES_SQL),
+    ("top_export_json_values", ajobs.top_export_json_values, ajobs.TOP_EXPORT_JSON_VALUES_SQL),
 ]
 
 
@@ -110,7 +111,7 @@ def _brute_force_elements(tables_dir):
 def test_export_elements_match_brute_force(spark, request, folder):
     tables_dir = request.getfixturevalue(folder)
     got = sorted(((r.export_id, r.position, json.dumps(json.loads(r.value), sort_keys=True))
-                  for r in jobs.publish_attempt_exports(spark, tables_dir).collect()), key=repr)
+                  for r in ajobs.publish_attempt_exports(spark, tables_dir).collect()), key=repr)
     assert got == _brute_force_elements(tables_dir)
 
 
@@ -138,5 +139,5 @@ def _brute_force_explode(tables_dir, depth):
 @pytest.mark.parametrize("depth", [1, 2, 3])
 def test_explode_json_matches_brute_force(spark, sf0001, depth):
     got = sorted(((r.partition, r.offset, r.path, json.dumps(json.loads(r.value), sort_keys=True))
-                  for r in jobs.explode_assessment_json(spark, sf0001, depth).collect()), key=repr)
+                  for r in ajobs.explode_assessment_json(spark, sf0001, depth).collect()), key=repr)
     assert got == _brute_force_explode(sf0001, depth)
