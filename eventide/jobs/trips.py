@@ -110,6 +110,10 @@ def rider_type_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.rider_type_hourly(_trips(spark, tables_dir))
 
 
+def rebalancing_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plans.rebalancing_flows(_trips(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 # Over views named like the tables. Hours and weekdays are taken in UTC; means
 # are the integer sum divided once; whole minutes round half away from zero.
@@ -224,3 +228,11 @@ RIDER_TYPE_HOURLY_SQL = f"""{_T}
 SELECT subscriber_type, CASE WHEN {_WEEKDAY} THEN 'weekday' ELSE 'weekend' END AS day_type, {_HR} AS hr,
        count(*) AS trips, sum(duration_sec)::DOUBLE / (count(duration_sec) * 60) AS mean_minutes
 FROM t GROUP BY 1, 2, 3"""
+
+REBALANCING_FLOWS_SQL = f"""{_T},
+m AS (SELECT start_station_id AS station_id, CAST(start_date AT TIME ZONE 'UTC' AS DATE) AS day, 1 AS o, 0 AS i FROM t
+      UNION ALL
+      SELECT end_station_id, CAST(end_date AT TIME ZONE 'UTC' AS DATE), 0, 1 FROM t WHERE end_station_id IS NOT NULL)
+SELECT station_id, day, CAST(sum(o) AS BIGINT) AS departures, CAST(sum(i) AS BIGINT) AS arrivals,
+       CAST(sum(o) - sum(i) AS BIGINT) AS net_outflow
+FROM m GROUP BY 1, 2"""

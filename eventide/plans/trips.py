@@ -137,6 +137,25 @@ def rider_type_hourly(trips: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("trips"), mean_minutes("duration_sec").alias("mean_minutes")))
 
 
+def rebalancing_flows(trips: DataFrame) -> DataFrame:
+    """Per station and UTC day: departures, arrivals and the net outflow (departures - arrivals).
+
+    Each trip yields a departure event at its start station and day and, when
+    the end station is known, an arrival event at its end station and day;
+    both kinds are counted in one aggregation, so no join is needed.
+    """
+    t = unique_trips(trips, "start_station_id", "end_station_id", "start_date", "end_date")
+    moves = F.array(
+        F.struct(F.col("start_station_id").alias("station_id"), F.to_date("start_date").alias("day"),
+                 F.lit(1).alias("out"), F.lit(0).alias("inn")),
+        F.struct(F.col("end_station_id").alias("station_id"), F.to_date("end_date").alias("day"),
+                 F.lit(0).alias("out"), F.lit(1).alias("inn")))
+    events = t.select(F.explode(moves).alias("m")).select("m.*").filter(F.col("station_id").isNotNull())
+    return (events.groupBy("station_id", "day")
+            .agg(F.sum("out").cast("long").alias("departures"), F.sum("inn").cast("long").alias("arrivals"))
+            .withColumn("net_outflow", F.col("departures") - F.col("arrivals")))
+
+
 # ---------------------------------------------------------------- stations and routes
 
 def _station_top(trips: DataFrame, stations: DataFrame, station_col: str, k: int | None) -> DataFrame:

@@ -5,6 +5,7 @@ from tests.oracle import assert_same
 
 CASES = [
     ("rider_type_hourly", trips.rider_type_hourly, trips.RIDER_TYPE_HOURLY_SQL),
+    ("rebalancing_flows", trips.rebalancing_flows, trips.REBALANCING_FLOWS_SQL),
     ("exam_pass_rates", assessments.exam_pass_rates, assessments.EXAM_PASS_RATES_SQL),
     ("host_item_balance", games.host_item_balance, games.HOST_ITEM_BALANCE_SQL),
     ("host_sessions", games.host_sessions, games.HOST_SESSIONS_SQL),
