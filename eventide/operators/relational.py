@@ -16,14 +16,18 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 200_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                      bound_by: DataFrame | None = None) -> DataFrame:
     """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. Above the bound the frame
-    is returned unchanged, so the join falls back to a shuffle join (which
+    ``bound_by`` may name a frame with at least as many rows as ``df`` (the
+    table ``df`` projects or de-duplicates), which is cheaper to count. The
+    check reads at most ``max_rows + 1`` rows. Above the bound the frame is
+    returned unchanged, so the join falls back to a shuffle join (which
     adaptive execution may still convert once it sees the real sizes).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    counted = df if bound_by is None else bound_by
+    if counted.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 

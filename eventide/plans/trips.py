@@ -164,7 +164,7 @@ def _station_top(trips: DataFrame, stations: DataFrame, station_col: str, k: int
                .agg(F.count(F.lit(1)).alias("num_rides")))
     # the limit comes before the name lookup: an unknown station shortens the list
     best = top_k(counted, k, F.desc_nulls_last("num_rides"), F.asc_nulls_last("st"))
-    names = bounded_broadcast(station_names(stations))
+    names = bounded_broadcast(station_names(stations), bound_by=stations)
     return (best.join(names, best.st == names.station_id, "inner")
             .select("name", "st", "num_rides"))
 
@@ -189,7 +189,7 @@ def route_counts(trips: DataFrame) -> DataFrame:
 def popular_routes(trips: DataFrame, stations: DataFrame, k: int | None = 20) -> DataFrame:
     """The k busiest routes with both station names (left lookups: unknown ids keep their row)."""
     best = top_k(route_counts(trips), k, F.desc_nulls_last("num_rides"), F.asc_nulls_last("s_st"), F.asc_nulls_last("e_st"))
-    names = bounded_broadcast(station_names(stations))
+    names = bounded_broadcast(station_names(stations), bound_by=stations)
     start_names = names.select(F.col("station_id").alias("s_id"), F.col("name").alias("start_station_name"))
     end_names = names.select(F.col("station_id").alias("e_id"), F.col("name").alias("end_station_name"))
     return (best.join(start_names, best.s_st == start_names.s_id, "left")
@@ -313,7 +313,7 @@ def trip_quality_audit(trips: DataFrame, stations: DataFrame) -> DataFrame:
     over distinct rows.
     """
     copies = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("copies"))
-    known = bounded_broadcast(stations.select(F.col("station_id").alias("known_id")).distinct())
+    known = bounded_broadcast(stations.select(F.col("station_id").alias("known_id")).distinct(), bound_by=stations)
     flagged = copies.join(known, copies.start_station_id == known.known_id, "left")
     elapsed = F.col("end_date").cast("long") - F.col("start_date").cast("long")
     checks = flagged.agg(
