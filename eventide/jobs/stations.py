@@ -113,7 +113,8 @@ SELECT t.*, a.region_id AS start_region_id, a.short_name AS start_short_name,
 FROM t LEFT JOIN station_info a ON t.start_station_id = a.station_id
 LEFT JOIN station_info b ON t.end_station_id = b.station_id"""
 
-_PLACED = f"""{_T}, p AS (SELECT t.*, s.region_id, s.short_name FROM t JOIN station_info s ON t.start_station_id = s.station_id)"""
+_PLACED = f"""{_T},
+p AS (SELECT t.*, s.region_id, s.short_name FROM t JOIN station_info s ON t.start_station_id = s.station_id)"""
 
 TOP_ROUTES_PER_REGION_SQL = f"""{_PLACED},
 c AS (SELECT region_id, start_station_id, end_station_id, count(*) AS num_rides FROM p

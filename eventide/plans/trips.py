@@ -147,12 +147,13 @@ def rebalancing_flows(trips: DataFrame) -> DataFrame:
     t = unique_trips(trips, "start_station_id", "end_station_id", "start_date", "end_date")
     moves = F.array(
         F.struct(F.col("start_station_id").alias("station_id"), F.to_date("start_date").alias("day"),
-                 F.lit(1).alias("out"), F.lit(0).alias("inn")),
+                 F.lit(1).alias("departed"), F.lit(0).alias("arrived")),
         F.struct(F.col("end_station_id").alias("station_id"), F.to_date("end_date").alias("day"),
-                 F.lit(0).alias("out"), F.lit(1).alias("inn")))
+                 F.lit(0).alias("departed"), F.lit(1).alias("arrived")))
     events = t.select(F.explode(moves).alias("m")).select("m.*").filter(F.col("station_id").isNotNull())
     return (events.groupBy("station_id", "day")
-            .agg(F.sum("out").cast("long").alias("departures"), F.sum("inn").cast("long").alias("arrivals"))
+            .agg(F.sum("departed").cast("long").alias("departures"),
+                 F.sum("arrived").cast("long").alias("arrivals"))
             .withColumn("net_outflow", F.col("departures") - F.col("arrivals")))
 
 
@@ -188,7 +189,8 @@ def route_counts(trips: DataFrame) -> DataFrame:
 
 def popular_routes(trips: DataFrame, stations: DataFrame, k: int | None = 20) -> DataFrame:
     """The k busiest routes with both station names (left lookups: unknown ids keep their row)."""
-    best = top_k(route_counts(trips), k, F.desc_nulls_last("num_rides"), F.asc_nulls_last("s_st"), F.asc_nulls_last("e_st"))
+    best = top_k(route_counts(trips), k, F.desc_nulls_last("num_rides"), F.asc_nulls_last("s_st"),
+                 F.asc_nulls_last("e_st"))
     names = bounded_broadcast(station_names(stations), bound_by=stations)
     start_names = names.select(F.col("station_id").alias("s_id"), F.col("name").alias("start_station_name"))
     end_names = names.select(F.col("station_id").alias("e_id"), F.col("name").alias("end_station_name"))
@@ -313,7 +315,8 @@ def trip_quality_audit(trips: DataFrame, stations: DataFrame) -> DataFrame:
     over distinct rows.
     """
     copies = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("copies"))
-    known = bounded_broadcast(stations.select(F.col("station_id").alias("known_id")).distinct(), bound_by=stations)
+    known_ids = stations.select(F.col("station_id").alias("known_id")).distinct()
+    known = bounded_broadcast(known_ids, bound_by=stations)
     flagged = copies.join(known, copies.start_station_id == known.known_id, "left")
     elapsed = F.col("end_date").cast("long") - F.col("start_date").cast("long")
     checks = flagged.agg(

@@ -107,7 +107,8 @@ def publish_stream(df: DataFrame, topic: Topic, value: Column, checkpoint: str,
     add each row once. A Kafka sink gives at-least-once delivery.
     """
     messages = as_messages(df, topic, value)
-    writer = messages.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
+    writer = (messages.writeStream.option("checkpointLocation", checkpoint)
+              .trigger(**(trigger or {"availableNow": True})))
     if topic.is_kafka:
         return writer.format("kafka").options(**topic.options).start()
     return writer.format("parquet").outputMode("append").start(topic.path)
