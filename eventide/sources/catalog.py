@@ -22,9 +22,16 @@ def register_external_table(spark: SparkSession, name: str, path: str, schema_dd
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema_ddl}) USING parquet{parts} LOCATION '{path}'")
 
 
-def register_event_tables(spark: SparkSession, sink: str, database: str) -> None:
+def register_event_tables(spark: SparkSession, sink: str, database: str,
+                          database_location: str | None = None) -> None:
+    """Create the database, the partitioned base table over ``sink`` and the six views.
+
+    The database folder defaults to a sibling of the sink, so nothing is
+    written to the session's local warehouse folder.
+    """
     from eventide.plans.games import EVENT_COLUMNS, EVENT_TABLES
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    location = database_location or f"{sink.rstrip('/').rsplit('/', 1)[0]}/catalog/{database}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     register_external_table(spark, f"{database}.{BASE_TABLE}", sink, EVENT_TABLE_DDL, ("table_name",))
     columns = ", ".join(EVENT_COLUMNS)
     for table in EVENT_TABLES:
