@@ -11,4 +11,3 @@ The package is organised the way the data flows:
   tables, run one analysis and return its result
 """
 
-__all__ = ["session"]

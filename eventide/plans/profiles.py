@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.profiling import MAX_PIVOT_COLUMNS, box_summary, density_curve, histogram, pivot_counts
-from eventide.plans.status import unique_readings
-from eventide.plans.trips import ONE_WAY, ROUND_TRIP, is_route, trip_shape, unique_trips
 from eventide.functions.numbers import rounded_mean_of
 from eventide.functions.time import hour_of
+from eventide.operators.profiling import MAX_PIVOT_COLUMNS, box_summary, density_curve, histogram, pivot_counts
+from eventide.plans.status import unique_readings
+from eventide.plans.trips import ONE_WAY, is_route, trip_shape, unique_trips
 
 # Plot cuts, in minutes: longer trips are treated as outliers in the plots.
 ONE_WAY_CUT = 100
@@ -73,7 +73,3 @@ def route_matrix(trips: DataFrame) -> DataFrame:
     found = routes.select("e_st").distinct().orderBy("e_st").limit(MAX_PIVOT_COLUMNS + 1).collect()
     destinations = [r.e_st for r in found]
     return pivot_counts(routes, "s_st", "e_st", destinations)
-
-
-__all__ = ["ONE_WAY", "ROUND_TRIP", "duration_histogram", "duration_density", "approx_duration_percentiles",
-           "availability_box_summary", "route_matrix"]
