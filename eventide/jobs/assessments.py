@@ -30,21 +30,25 @@ def _attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def land_assessments(spark: SparkSession, tables_dir: str, root: str | None = None,
                      overwrite: bool = False) -> DataFrame:
+    """Land message text, parsed attempts, rejected messages and de-duplicated attempts."""
     return plans.land_attempts(_messages(spark, tables_dir), root or run_folder(spark, "assessments"), overwrite)
 
 
 def read_assessment_range(spark: SparkSession, tables_dir: str, start_offset: int | None = None,
                           end_offset: int | None = None) -> DataFrame:
+    """Topic envelopes with start_offset <= offset < end_offset in every partition."""
     prepare(spark)
     return read_topic(spark, assessment_topic(tables_dir), start_offset, end_offset)
 
 
 def infer_assessment_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field path of the attempt payloads with its merged type."""
     paths = plans.attempt_schema_paths(_messages(spark, tables_dir))
     return spark.createDataFrame(paths, "path string, data_type string")
 
 
 def assessment_duplicate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attempts counted three ways: all, distinct complete and distinct."""
     return plans.duplicate_audit(plans.parse_attempts(_messages(spark, tables_dir)))
 
 
@@ -58,18 +62,22 @@ def exam_attempt_count(spark: SparkSession, tables_dir: str, exam_name: str | No
 
 
 def exam_popularity(spark: SparkSession, tables_dir: str, k: int = 1) -> DataFrame:
+    """The k most taken exams."""
     return plans.exam_popularity(_attempts(spark, tables_dir), k)
 
 
 def least_taken_exams(spark: SparkSession, tables_dir: str, k: int = 1) -> DataFrame:
+    """The k least taken exams."""
     return plans.exam_popularity(_attempts(spark, tables_dir), k, ascending=True)
 
 
 def attempt_time_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earliest and latest attempt start, compared as text."""
     return plans.attempt_time_span(_attempts(spark, tables_dir))
 
 
 def busiest_start_dates(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The k calendar dates with the most attempt starts."""
     return plans.busiest_start_dates(_attempts(spark, tables_dir), k)
 
 
@@ -79,30 +87,37 @@ def _takers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_exam_takers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of distinct user_exam_id values."""
     return plans.distinct_exam_takers(_takers(spark, tables_dir))
 
 
 def approx_distinct_takers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct user_exam_id values, for very large topics."""
     return plans.approx_distinct_takers(_takers(spark, tables_dir))
 
 
 def attempts_per_taker(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """De-duplicated attempts per user_exam_id."""
     return plans.attempts_per_taker(_attempts(spark, tables_dir))
 
 
 def repeated_exam_takers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(exam, taker) pairs with more than one distinct attempt."""
     return plans.repeated_exam_takers(_attempts(spark, tables_dir))
 
 
 def unnest_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per question of each de-duplicated attempt."""
     return plans.unnest_questions(_attempts(spark, tables_dir))
 
 
 def question_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Appearances, answers and correct share per exam and question."""
     return plans.question_accuracy(_attempts(spark, tables_dir))
 
 
 def exam_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct exam id and name pairs with attempts and names per id."""
     return plans.exam_catalog(_attempts(spark, tables_dir))
 
 
@@ -118,20 +133,24 @@ def publish_attempt_exports(spark: SparkSession, tables_dir: str, root: str | No
 
 
 def top_export_json_values(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k most frequent scalar field values of attempts inside export files."""
     prepare(spark)
     return export_plans.top_export_json_values(read_table(spark, tables_dir, ATTEMPT_EXPORTS), k)
 
 
 def explode_assessment_json(spark: SparkSession, tables_dir: str, depth: int = 1) -> DataFrame:
+    """Nested JSON values of assessment payloads at a chosen depth, with their paths."""
     prepare(spark)
     return export_plans.explode_json(read_topic(spark, assessment_topic(tables_dir)), depth)
 
 
 def exam_pass_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exam: attempts, perfect attempts and their share, mean share of questions passed."""
     return plans.exam_pass_rates(_attempts(spark, tables_dir))
 
 
 def question_difficulty_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers and correct share per exam and question position."""
     return plans.question_difficulty_by_position(_attempts(spark, tables_dir))
 
 

@@ -35,32 +35,39 @@ def _database(prefix: str = "game") -> str:
 
 
 def extract_event_type(spark: SparkSession, tables_dir: str, event_type: str = "purchase_sword") -> DataFrame:
+    """Messages of one event type shaped as landed event rows."""
     return plans.extract_event_type(_messages(spark, tables_dir), event_type)
 
 
 def filter_event_messages(spark: SparkSession, tables_dir: str,
                           types: tuple[str, ...] = ("purchase_sword", "purchase_knife")) -> DataFrame:
+    """Envelopes whose parsed event type is in a set."""
     return plans.filter_event_messages(_messages(spark, tables_dir), types=types)
 
 
 def events_for_host(spark: SparkSession, tables_dir: str, host: str = "user1.example.com",
                     event_type: str = "purchase_sword") -> DataFrame:
+    """Landed rows of one event type sent by one host."""
     return plans.events_for_host(_messages(spark, tables_dir), host, event_type)
 
 
 def host_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routed events per host and event type."""
     return plans.host_event_counts(_messages(spark, tables_dir))
 
 
 def approx_distinct_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct sending hosts, for very large topics."""
     return plans.approx_distinct_hosts(_messages(spark, tables_dir))
 
 
 def event_routing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per routing outcome: six tables and four reasons to drop."""
     return plans.event_routing_audit(_messages(spark, tables_dir))
 
 
 def describe_event_columns(spark: SparkSession, tables_dir: str, event_type: str = "purchase_sword") -> DataFrame:
+    """Count, distinct values, top value and its frequency per column of one event table."""
     return plans.describe_event_columns(_messages(spark, tables_dir), event_type)
 
 
@@ -74,6 +81,7 @@ def route_game_events(spark: SparkSession, tables_dir: str, root: str | None = N
 
 
 def landed_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route the topic, then count the rows of each of the six event tables."""
     landed = route_game_events(spark, tables_dir)
     return plans.landed_counts(landed)
 
@@ -89,6 +97,7 @@ def register_event_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_event_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running count of messages per event type from a checkpointed stream."""
     prepare(spark)
     root = run_folder(spark, "event_type_counts")
     name = _database("event_type_counts")
@@ -106,6 +115,7 @@ def requests_to_events(spark: SparkSession, tables_dir: str, root: str | None =
 
 
 def stream_requests_to_events(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The request log read as a stream, turned into events, landed and published."""
     prepare(spark)
     root = root or run_folder(spark, "request_event_stream")
     requests = stream_table(spark, tables_dir, WEB_REQUESTS)
@@ -113,10 +123,12 @@ def stream_requests_to_events(spark: SparkSession, tables_dir: str, root: str |
 
 
 def host_item_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host: swords and knives held, guild memberships, routed events."""
     return plans.host_item_balance(_messages(spark, tables_dir))
 
 
 def host_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Per host: sessions of routed events split by more than 30 minutes of silence."""
     return plans.host_sessions(_messages(spark, tables_dir), gap_minutes)
 
 

@@ -16,18 +16,22 @@ def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def dock_availability(spark: SparkSession, tables_dir: str, k: int | None = None) -> DataFrame:
+    """Mean docks available per station and hour of day, beside that hour's departures."""
     return status.dock_availability(_read(spark, tables_dir, TRIPS), _read(spark, tables_dir, STATION_STATUS), k)
 
 
 def bike_availability(spark: SparkSession, tables_dir: str, k: int | None = 10) -> DataFrame:
+    """Mean bikes available per station and hour of day, beside that hour's departures (top k)."""
     return status.bike_availability(_read(spark, tables_dir, TRIPS), _read(spark, tables_dir, STATION_STATUS), k)
 
 
 def status_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings, stations reporting, first and last reading of the dock readings."""
     return status.status_overview(_read(spark, tables_dir, STATION_STATUS))
 
 
 def status_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings and unrounded mean bikes and docks per station and hour of day."""
     return status.status_hourly_profile(_read(spark, tables_dir, STATION_STATUS))
 
 
@@ -38,43 +42,53 @@ def trips_with_regions(spark: SparkSession, tables_dir: str, output: str | None
 
 
 def top_routes_per_region(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The k busiest station pairs within each region, ranked from 1."""
     return regions.top_routes_per_region(_read(spark, tables_dir, TRIPS), _read(spark, tables_dir, STATION_INFO), k)
 
 
 def top_regions(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The k regions with the most trips."""
     return regions.top_regions(_read(spark, tables_dir, TRIPS), _read(spark, tables_dir, STATION_INFO), k)
 
 
 def station_trips_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per region and short station name."""
     return regions.station_trips_per_region(_read(spark, tables_dir, TRIPS), _read(spark, tables_dir, STATION_INFO))
 
 
 def top_bikes_in_top_regions(spark: SparkSession, tables_dir: str, regions_: int = 3, k: int = 10) -> DataFrame:
+    """The most-used bikes in each of the busiest regions."""
     return regions.top_bikes_in_top_regions(_read(spark, tables_dir, TRIPS),
                                             _read(spark, tables_dir, STATION_INFO), regions_, k)
 
 
 def duration_histogram(spark: SparkSession, tables_dir: str, width: float = 1.0) -> DataFrame:
+    """Histogram of trip minutes per shape below the plot cuts, with densities."""
     return profiles.duration_histogram(_read(spark, tables_dir, TRIPS), width)
 
 
 def duration_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaussian kernel density of trip minutes per shape on a 201-point grid."""
     return profiles.duration_density(_read(spark, tables_dir, TRIPS))
 
 
 def approx_duration_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles and 95th percentile of trip minutes per shape."""
     return profiles.approx_duration_percentiles(_read(spark, tables_dir, TRIPS))
 
 
 def availability_box_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box-plot numbers per station over its 24 hourly mean bikes and docks."""
     return profiles.availability_box_summary(_read(spark, tables_dir, STATION_STATUS))
 
 
 def route_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Origin by destination matrix of ride counts for the route heat map."""
     return profiles.route_matrix(_read(spark, tables_dir, TRIPS))
 
 
 def station_capacity_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shares of empty and full readings per station and hour, beside departures."""
     return status.station_capacity_pressure(_read(spark, tables_dir, TRIPS), _read(spark, tables_dir, STATION_STATUS))
 
 

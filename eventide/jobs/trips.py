@@ -15,102 +15,126 @@ def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rides, distinct bikes, first start and last end of the trip table."""
     return plans.trip_overview(_trips(spark, tables_dir))
 
 
 def longest_trips(spark: SparkSession, tables_dir: str, k: int = 1) -> DataFrame:
+    """The k longest trips by recorded seconds (ties by trip id), with start, end and hours."""
     return plans.longest_trips(_trips(spark, tables_dir), k)
 
 
 def day_half_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips starting in the morning (hours 0-12) and in the afternoon (13-23)."""
     return plans.day_half_counts(_trips(spark, tables_dir))
 
 
 def popular_hours(spark: SparkSession, tables_dir: str, k: int | None = None) -> DataFrame:
+    """Start hours ranked by distinct start times, all days."""
     return plans.popular_hours(_trips(spark, tables_dir), "all", k)
 
 
 def popular_hours_weekday(spark: SparkSession, tables_dir: str, k: int | None = None) -> DataFrame:
+    """Start hours ranked by distinct start times, Monday to Friday."""
     return plans.popular_hours(_trips(spark, tables_dir), "weekday", k)
 
 
 def popular_hours_weekend(spark: SparkSession, tables_dir: str, k: int | None = None) -> DataFrame:
+    """Start hours ranked by distinct start times, Saturday and Sunday."""
     return plans.popular_hours(_trips(spark, tables_dir), "weekend", k)
 
 
 def one_way_trip_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes of every one-way trip."""
     return plans.trip_durations(_trips(spark, tables_dir), plans.ONE_WAY)
 
 
 def round_trip_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes of every round trip."""
     return plans.trip_durations(_trips(spark, tables_dir), plans.ROUND_TRIP)
 
 
 def mean_duration_by_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean minutes of one-way trips and of round trips."""
     return plans.mean_duration_by_shape(_trips(spark, tables_dir))
 
 
 def popular_start_stations(spark: SparkSession, tables_dir: str, k: int | None = 3) -> DataFrame:
+    """The k busiest start stations, named from the station list."""
     return plans.popular_start_stations(_trips(spark, tables_dir),
                                         read_table(spark, tables_dir, STATIONS), k)
 
 
 def popular_end_stations(spark: SparkSession, tables_dir: str, k: int | None = 3) -> DataFrame:
+    """The k busiest destinations, named from the station list."""
     return plans.popular_end_stations(_trips(spark, tables_dir),
                                       read_table(spark, tables_dir, STATIONS), k)
 
 
 def popular_routes(spark: SparkSession, tables_dir: str, k: int | None = 20) -> DataFrame:
+    """The k busiest routes, round trips included, with both station names."""
     return plans.popular_routes(_trips(spark, tables_dir), read_table(spark, tables_dir, STATIONS), k)
 
 
 def route_durations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k busiest routes over trips longer than two minutes, with mean whole minutes."""
     return plans.route_durations(_trips(spark, tables_dir), k)
 
 
 def popular_route_hours(spark: SparkSession, tables_dir: str, k: int = 30) -> DataFrame:
+    """The k busiest weekday (hour, route) groups by distinct start times."""
     return plans.popular_route_hours(_trips(spark, tables_dir), k)
 
 
 def duration_by_rider_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean whole minutes per rider type."""
     return plans.duration_by_rider_type(_trips(spark, tables_dir))
 
 
 def popular_round_trips(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Stations with the most round trips, by the name written on the trip, with mean minutes."""
     return plans.popular_round_trips(_trips(spark, tables_dir), k)
 
 
 def commuter_routes(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Top commuter pairs: short weekday rides A to B in the morning met by B to A in the evening."""
     return plans.commuter_routes(_trips(spark, tables_dir), k=k)
 
 
 def reverse_route_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every one-way route ridden in both directions, with the count each way."""
     return plans.reverse_route_pairs(_trips(spark, tables_dir))
 
 
 def tourist_trips(spark: SparkSession, tables_dir: str, min_minutes: int = 60) -> DataFrame:
+    """Stations where casual riders take round trips over an hour, with count and mean minutes."""
     return plans.tourist_trips(_trips(spark, tables_dir), min_minutes)
 
 
 def station_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station ids carrying more than one name in the station list."""
     prepare(spark)
     return plans.station_name_conflicts(read_table(spark, tables_dir, STATIONS))
 
 
 def trip_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows failing each of seven basic checks on the trip table."""
     return plans.trip_quality_audit(_trips(spark, tables_dir), read_table(spark, tables_dir, STATIONS))
 
 
 def repeated_trip_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip ids that occur in more than one row, with their row count."""
     from eventide.operators.relational import repeated_keys
     return repeated_keys(_trips(spark, tables_dir), ["trip_id"], "copies")
 
 
 def rider_type_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and mean minutes per rider type, weekday or weekend, and start hour."""
     return plans.rider_type_hourly(_trips(spark, tables_dir))
 
 
 def rebalancing_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departures, arrivals and net outflow per station and UTC day."""
     return plans.rebalancing_flows(_trips(spark, tables_dir))
 
 
