@@ -26,10 +26,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
     returned unchanged, so the join falls back to a shuffle join (which
     adaptive execution may still convert once it sees the real sizes).
     """
-    counted = df if bound_by is None else bound_by
-    if counted.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if fits_broadcast(df if bound_by is None else bound_by, max_rows) else df
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def top_k(df: DataFrame, k: int | None, *order: Column) -> DataFrame:

@@ -11,25 +11,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.relational import bounded_broadcast, rank_within, top_k
+from eventide.operators.relational import fits_broadcast, rank_within, top_k
 from eventide.plans.trips import unique_trips
 
 TRIP_COLUMNS = ("trip_id", "duration_sec", "start_date", "end_date", "start_station_id",
                 "end_station_id", "bike_number", "subscriber_type")
 
 
-def _register(station_info: DataFrame, prefix: str) -> DataFrame:
-    return bounded_broadcast(station_info.select(
+def _register(station_info: DataFrame, prefix: str, small: bool | None = None) -> DataFrame:
+    """Station register columns renamed with ``prefix``; broadcast when its size check passes."""
+    renamed = station_info.select(
         F.col("station_id").alias(f"{prefix}_id"),
         F.col("region_id").alias(f"{prefix}_region_id"),
-        F.col("short_name").alias(f"{prefix}_short_name")))
+        F.col("short_name").alias(f"{prefix}_short_name"))
+    small = fits_broadcast(station_info) if small is None else small
+    return F.broadcast(renamed) if small else renamed
 
 
 def with_regions(trips: DataFrame, station_info: DataFrame) -> DataFrame:
     """De-duplicated trips with region and short name of both end stations (nulls if unknown)."""
     t = trips.select(*TRIP_COLUMNS).distinct()
-    start = _register(station_info, "start")
-    end = _register(station_info, "end")
+    small = fits_broadcast(station_info)
+    start = _register(station_info, "start", small)
+    end = _register(station_info, "end", small)
     return (t.join(start, t.start_station_id == start.start_id, "left")
             .join(end, t.end_station_id == end.end_id, "left")
             .select(*TRIP_COLUMNS, "start_region_id", "start_short_name", "end_region_id", "end_short_name"))
