@@ -1,13 +1,22 @@
 """A continuously updated count of game messages per event type.
 
 The running counts live in the query's state store under its checkpoint,
-so a restart resumes them. The result table has one row per event type; in
-complete mode every trigger replaces it with the full, current counts.
+so a restart resumes them. The aggregation is Spark's own streaming
+aggregate: each micro-batch is pre-aggregated per task before its shuffle,
+so a type carrying most of the traffic never lands whole in one task.
+
+Two sinks are offered. ``start_type_counts`` keeps the full, current table in
+complete mode in a named in-memory table (one row per event type), for
+interactive use and tests. ``publish_type_counts`` sends only the counts
+that changed in each trigger (update mode) to a topic, keyed by event type,
+so a compacted topic holds the latest count per type without any table on
+the driver.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.plans.games import event_type_counts
@@ -24,3 +33,15 @@ def start_type_counts(spark: SparkSession, topic: Topic, query_name: str, checkp
 
 def current_type_counts(spark: SparkSession, query_name: str) -> DataFrame:
     return spark.table(query_name)
+
+
+def publish_type_counts(spark: SparkSession, topic: Topic, counts_topic: Topic, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Publish changed counts as messages keyed by event type (Kafka sink, update mode)."""
+    counts = event_type_counts(stream_topic(spark, topic))
+    messages = counts.select(F.col("event_type").cast("binary").alias("key"),
+                             F.to_json(F.struct("event_type", "events")).cast("binary").alias("value"),
+                             F.lit(counts_topic.name).alias("topic"))
+    return (messages.writeStream.format("kafka").options(**counts_topic.options).outputMode("update")
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
