@@ -26,6 +26,22 @@ MESSAGE_KEYS = ("partition", "offset")
 # Enough schema to count takers: any JSON value under this key is kept as text.
 TAKER_SCHEMA = StructType([StructField("user_exam_id", StringType())])
 
+# The usual attempt structure, used only when a topic holds no attempt to infer from.
+EMPTY_TOPIC_SCHEMA = (
+    "base_exam_id string, certification string, client_version string, exam_name string, "
+    "keen_created_at string, keen_id string, keen_timestamp string, max_attempts string, "
+    "sequences struct<attempt:bigint,counts:struct<failed:bigint,passed:bigint,perfect:boolean,skipped:bigint,"
+    "total:bigint>,id:string,questions:array<struct<correct:boolean,number:bigint,question_id:string>>>, "
+    "started_at string, user_exam_id string")
+
+
+def _schema_or_default(schema: StructType) -> StructType:
+    if schema.fields:
+        return schema
+    default = StructType.fromDDL(EMPTY_TOPIC_SCHEMA)
+    assert isinstance(default, StructType)
+    return default
+
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Message position, time and body as text."""
@@ -33,17 +49,19 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 
 def infer_attempt_schema(messages: DataFrame) -> StructType:
-    return infer_object_schema(decode_messages(messages), "payload")
+    """One schema covering every attempt object; the usual structure when there are none."""
+    return _schema_or_default(infer_object_schema(decode_messages(messages), "payload"))
 
 
 def attempt_schema_paths(messages: DataFrame) -> list[tuple[str, str]]:
-    return schema_paths(infer_attempt_schema(messages))
+    """Field paths of every attempt object; none when the topic holds no attempt."""
+    return schema_paths(infer_object_schema(decode_messages(messages), "payload"))
 
 
 def parse_attempts(messages: DataFrame, schema: StructType | None = None, keep_position: bool = False) -> DataFrame:
     """One row per parseable message (repeats kept), one column per top-level key."""
     decoded = decode_messages(messages)
-    schema = schema if schema is not None else infer_object_schema(decoded, "payload")
+    schema = schema if schema is not None else _schema_or_default(infer_object_schema(decoded, "payload"))
     parsed = parse_objects(decoded, "payload", schema, "attempt")
     position = [*MESSAGE_KEYS, "timestamp"] if keep_position else []
     return parsed.select(*position, "attempt.*")
@@ -87,7 +105,7 @@ def land_attempts(messages: DataFrame, root: str, overwrite: bool = False) -> Da
     """
     paths = LandedAttempts(f"{root}/raw", f"{root}/parsed", f"{root}/rejected", f"{root}/attempts")
     raw = land(decode_messages(messages), paths.raw, overwrite)
-    schema = infer_object_schema(raw, "payload")
+    schema = _schema_or_default(infer_object_schema(raw, "payload"))
     parsed = land(parse_objects(raw, "payload", schema, "attempt")
                   .select(*MESSAGE_KEYS, "timestamp", "attempt.*"), paths.parsed, overwrite)
     land(_rejections(raw, schema), paths.rejected, overwrite)

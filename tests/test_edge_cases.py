@@ -243,3 +243,14 @@ def test_density_skips_a_shape_with_one_trip(spark):
     got = profiles.duration_density(spark.createDataFrame(rows, TRIP_SCHEMA))
     assert {r.shape for r in got.collect()} == {"one_way"}
     assert got.count() == 201
+
+
+def test_topic_without_attempts_gives_empty_reports(spark, tmp_path):
+    # only malformed and null bodies, made up for the test
+    messages = _messages(spark, ['{"cut": ', None, "[1]"])
+    attempts = assessments.attempts_from_messages(messages)
+    assert attempts.count() == 0
+    assert assessments.exam_popularity(attempts).count() == 0
+    assert assessments.duplicate_audit(assessments.parse_attempts(messages)).first().total_rows == 0
+    landed = assessments.land_attempts(messages, str(tmp_path / "landed"))
+    assert landed.count() == 0 and "exam_name" in landed.columns
