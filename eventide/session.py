@@ -58,9 +58,10 @@ def prepare(spark: SparkSession) -> SparkSession:
 def work_root(spark: SparkSession) -> str:
     """The shared folder where jobs land tables and keep stream checkpoints.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only a local session without
-    one gets a fresh folder of its own, which is then also set as the
-    checkpoint folder so ``DataFrame.checkpoint`` works.
+    It is the cluster's ``spark.checkpoint.dir`` (or a checkpoint folder set on
+    the context). Only a local session without one gets a fresh folder of its
+    own, set as the context's checkpoint folder so ``DataFrame.checkpoint``
+    and later calls use the same place.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -71,10 +72,8 @@ def work_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="eventide-")
-    spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventide-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
