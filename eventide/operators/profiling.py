@@ -100,5 +100,6 @@ def describe_categorical(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def pivot_counts(df: DataFrame, row: str, column: str, values: Sequence, count_col: str = "rides") -> DataFrame:
     """Row x column matrix of counts over a known, bounded list of column values."""
     if len(values) > MAX_PIVOT_COLUMNS:
-        raise ValueError(f"{len(values)} pivot columns exceed the limit of {MAX_PIVOT_COLUMNS}")
+        raise ValueError(f"more than {MAX_PIVOT_COLUMNS} pivot columns; use the long form "
+                         f"({row}, {column}, count) instead, which holds the same counts")
     return df.groupBy(row).pivot(column, list(values)).agg(F.count(F.lit(1)))

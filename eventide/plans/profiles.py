@@ -66,7 +66,9 @@ def route_matrix(trips: DataFrame) -> DataFrame:
 
     The destination list is computed first (one row per station, bounded by
     the station count and checked against the pivot limit) so the pivot is a
-    single aggregation with known output columns.
+    single aggregation with known output columns. A network too wide for one
+    row per origin is refused rather than cut; ``plans.trips.route_counts``
+    holds the same counts in long form at any width.
     """
     routes = unique_trips(trips.filter(is_route()), "start_station_id", "end_station_id").select(
         F.col("start_station_id").alias("s_st"), F.col("end_station_id").alias("e_st"))
