@@ -132,6 +132,11 @@ def host_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -
     return plans.host_sessions(_messages(spark, tables_dir), gap_minutes)
 
 
+def guild_memberships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host: closed guild memberships and their total length, unmatched joins and leaves, open membership."""
+    return plans.guild_memberships(_messages(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 # Bodies are parsed only when they are valid JSON objects; fields are read by exact key.
 
@@ -204,3 +209,23 @@ s AS (SELECT *, sum(CASE WHEN gap IS NULL OR gap > 1800000000 THEN 1 ELSE 0 END)
 SELECT host, CAST(session AS BIGINT) AS session, min(ts) AS session_start, max(ts) AS session_end, count(*) AS events,
        (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS seconds
 FROM s GROUP BY host, session"""
+
+GUILD_MEMBERSHIPS_SQL = f"""{_PARSED},
+d AS (SELECT DISTINCT ON ("partition", "offset") * FROM r ORDER BY "partition", "offset"),
+ev AS (SELECT h AS host, "timestamp" AS ts, "partition", "offset", et = 'join_guild' AS is_join FROM d
+       WHERE et IN ('join_guild', 'leave_guild') AND h IS NOT NULL),
+s AS (SELECT *, coalesce(lag(is_join) OVER (PARTITION BY host ORDER BY ts, "partition", "offset"), false) AS inside
+      FROM ev),
+h AS (SELECT host,
+             count(*) FILTER (WHERE NOT is_join AND inside) AS memberships,
+             coalesce(sum(epoch_us(ts)) FILTER (WHERE NOT is_join AND inside), 0) AS close_us,
+             coalesce(sum(epoch_us(ts)) FILTER (WHERE is_join AND NOT inside), 0) AS open_us,
+             count(*) FILTER (WHERE is_join AND inside) AS unmatched_joins,
+             count(*) FILTER (WHERE NOT is_join AND NOT inside) AS unmatched_leaves,
+             arg_max(is_join, (ts, "partition", "offset")) AS in_guild,
+             max(ts) FILTER (WHERE is_join AND NOT inside) AS last_open
+      FROM s GROUP BY host)
+SELECT host, memberships,
+       (close_us - open_us + coalesce(CASE WHEN in_guild THEN epoch_us(last_open) END, 0)) / 1e6 AS member_seconds,
+       unmatched_joins, unmatched_leaves, in_guild, CASE WHEN in_guild THEN last_open END AS open_since
+FROM h"""

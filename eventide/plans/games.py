@@ -192,3 +192,52 @@ def host_sessions(messages: DataFrame, gap_minutes: int = 30) -> DataFrame:
             .agg(F.min("first_ts").alias("session_start"), F.max("last_ts").alias("session_end"),
                  F.sum("n").cast("long").alias("events"))
             .withColumn("seconds", (F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(1e6)))
+
+
+def guild_memberships(messages: DataFrame) -> DataFrame:
+    """Per host: guild memberships opened by a join and closed by the next leave.
+
+    Messages are taken once per (partition, offset), in message-time order
+    (ties by partition and offset). A join while outside a guild opens a
+    membership; a leave while inside closes it. A join while inside, or a
+    leave while outside, is counted as unmatched. Returns memberships (closed),
+    member_seconds (their total length), unmatched_joins, unmatched_leaves,
+    in_guild at the end and open_since, the start of a membership still open.
+
+    Whether a host is inside a guild before an event depends only on whether
+    its previous event was a join. The previous event is found within
+    (host, minute) buckets, and across buckets from a summary row per bucket,
+    so no step orders all events of one host in a single task: a busy host is
+    split by time, and the per-host step sees one row per active minute.
+    """
+    events = (parse_events(messages.dropDuplicates(["partition", "offset"]))
+              .filter(F.col("doc.event_type").isin("join_guild", "leave_guild") & F.col("doc.Host").isNotNull())
+              .select(F.col("doc.Host").alias("host"), F.col("timestamp").alias("ts"), "partition", "offset",
+                      (F.col("doc.event_type") == "join_guild").alias("is_join"),
+                      F.date_trunc("minute", "timestamp").alias("bucket")))
+    order = [F.col("ts"), F.col("partition"), F.col("offset")]
+    in_bucket = Window.partitionBy("host", "bucket").orderBy(*order)
+    events = events.withColumn("prev_in_bucket", F.lag("is_join").over(in_bucket))
+    last_of_bucket = (events.groupBy("host", "bucket")
+                      .agg(F.max_by("is_join", F.struct(*order)).alias("last_is_join")))
+    by_bucket = Window.partitionBy("host").orderBy("bucket")
+    carried = last_of_bucket.select("host", "bucket", F.lag("last_is_join").over(by_bucket).alias("prev_bucket"))
+    placed = events.join(carried, ["host", "bucket"], "inner")
+    inside = F.coalesce(F.col("prev_in_bucket"), F.col("prev_bucket"), F.lit(False))
+    micros = F.unix_micros("ts")
+    opens = F.col("is_join") & ~inside
+    closes = ~F.col("is_join") & inside
+    per_host = placed.groupBy("host").agg(
+        F.count(F.when(closes, 1)).alias("memberships"),
+        F.coalesce(F.sum(F.when(closes, micros)), F.lit(0)).alias("close_micros"),
+        F.coalesce(F.sum(F.when(opens, micros)), F.lit(0)).alias("open_micros"),
+        F.count(F.when(F.col("is_join") & inside, 1)).alias("unmatched_joins"),
+        F.count(F.when(~F.col("is_join") & ~inside, 1)).alias("unmatched_leaves"),
+        F.max_by("is_join", F.struct(*order)).alias("in_guild"),
+        F.max(F.when(opens, F.col("ts"))).alias("last_open"))
+    open_since = F.when(F.col("in_guild"), F.col("last_open"))
+    still_open = F.coalesce(F.unix_micros(open_since), F.lit(0))
+    return per_host.select(
+        "host", "memberships",
+        ((F.col("close_micros") - F.col("open_micros") + still_open) / F.lit(1e6)).alias("member_seconds"),
+        "unmatched_joins", "unmatched_leaves", "in_guild", open_since.alias("open_since"))
