@@ -13,14 +13,12 @@ from pyspark.sql import functions as F
 
 from eventide.plans.requests import requests_to_events
 from eventide.sources.topics import Topic, publish_stream
+from eventide.streaming.sinks import land_stream
 
 
 def land_request_events(requests_stream: DataFrame, events_path: str, checkpoint: str,
                         trigger: dict | None = None):
-    events = requests_to_events(requests_stream)
-    return (events.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start(events_path))
+    return land_stream(requests_to_events(requests_stream), events_path, checkpoint, trigger)
 
 
 def publish_request_events(spark: SparkSession, events_path: str, topic: Topic, checkpoint: str,

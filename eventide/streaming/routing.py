@@ -14,17 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 from eventide.plans.games import routed_events
 from eventide.sources.catalog import register_event_tables
 from eventide.sources.topics import Topic, stream_topic
+from eventide.streaming.sinks import land_stream
 
 
 def start_routing(spark: SparkSession, topic: Topic, sink: str, checkpoint: str,
                   trigger: dict | None = None, max_per_trigger: int | None = None) -> StreamingQuery:
     """Start the routing stream; ``trigger`` defaults to processing what is available, then stopping."""
     rows = routed_events(stream_topic(spark, topic, max_per_trigger))
-    return (rows.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint)
-            .partitionBy("table_name")
-            .trigger(**(trigger or {"availableNow": True}))
-            .start(sink))
+    return land_stream(rows, sink, checkpoint, trigger, partition_by=("table_name",))
 
 
 def route_available(spark: SparkSession, topic: Topic, sink: str, checkpoint: str) -> None:

@@ -85,3 +85,15 @@ def test_request_stream_matches_batch_and_restarts_cleanly(spark, tmp_path):
     messages = spark.read.parquet(f"{root}/topic")
     assert messages.count() == want.count() == 6
     assert messages.filter(F.col("key").isNotNull()).count() == 0
+
+
+def test_extract_event_type_is_the_same_for_stream_and_batch(spark, tmp_path):
+    from eventide.sources.topics import stream_topic
+    from eventide.streaming.sinks import land_stream
+    source, out, ckpt = str(tmp_path / "topic"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _envelopes(spark, FIRST + SECOND, 0).write.mode("append").parquet(source)
+    topic = Topic("game-events", path=source)
+    land_stream(games.extract_event_type(stream_topic(spark, topic)), out, ckpt).awaitTermination()
+    batch = games.extract_event_type(spark.read.parquet(source))
+    assert sorted(map(tuple, spark.read.parquet(out).collect())) == sorted(map(tuple, batch.collect()))
+    assert spark.read.parquet(out).count() == 2
