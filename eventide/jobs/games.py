@@ -137,6 +137,11 @@ def guild_memberships(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.guild_memberships(_messages(spark, tables_dir))
 
 
+def item_trade_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host and item: bought, sold, first-in first-out matched sales and how long items were held."""
+    return plans.item_trade_gaps(_messages(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 # Bodies are parsed only when they are valid JSON objects; fields are read by exact key.
 
@@ -229,3 +234,27 @@ SELECT host, memberships,
        (close_us - open_us + coalesce(CASE WHEN in_guild THEN epoch_us(last_open) END, 0)) / 1e6 AS member_seconds,
        unmatched_joins, unmatched_leaves, in_guild, CASE WHEN in_guild THEN last_open END AS open_since
 FROM h"""
+
+ITEM_TRADE_GAPS_SQL = f"""{_PARSED},
+d AS (SELECT DISTINCT ON ("partition", "offset") * FROM r ORDER BY "partition", "offset"),
+ev AS (SELECT h AS host, CASE WHEN et LIKE '%sword' THEN 'sword' ELSE 'knife' END AS item, "timestamp" AS ts,
+              "partition", "offset", CASE WHEN et LIKE 'purchase%' THEN 1 ELSE -1 END AS d
+       FROM d WHERE et IN ('purchase_sword', 'sell_sword', 'purchase_knife', 'sell_knife') AND h IS NOT NULL),
+s AS (SELECT *, sum(d) OVER w AS total, sum(CASE WHEN d > 0 THEN 1 ELSE 0 END) OVER w AS buys_so_far,
+             least(0, coalesce(min(total) OVER (PARTITION BY host, item ORDER BY ts, "partition", "offset"
+                                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) AS low_before
+      FROM (SELECT *, sum(d) OVER w AS total FROM ev
+            WINDOW w AS (PARTITION BY host, item ORDER BY ts, "partition", "offset" ROWS UNBOUNDED PRECEDING)) x
+      WINDOW w AS (PARTITION BY host, item ORDER BY ts, "partition", "offset" ROWS UNBOUNDED PRECEDING)),
+mk AS (SELECT *, CASE WHEN d > 0 THEN buys_so_far END AS buy_no,
+             CASE WHEN d < 0 AND total >= low_before THEN buys_so_far - total + least(low_before, total) END AS match_no,
+             d < 0 AND total < low_before AS unmatched FROM s),
+holds AS (SELECT b.host, b.item, (epoch_us(sl.ts) - epoch_us(b.ts)) / 1e6 AS secs
+          FROM mk sl JOIN mk b ON sl.host = b.host AND sl.item = b.item AND sl.match_no = b.buy_no),
+t AS (SELECT host, item, count(*) AS matched, avg(secs) AS mean_hold_seconds, max(secs) AS max_hold_seconds
+      FROM holds GROUP BY 1, 2),
+c AS (SELECT host, item, count(*) FILTER (WHERE d > 0) AS bought, count(*) FILTER (WHERE d < 0) AS sold,
+             count(*) FILTER (WHERE unmatched) AS unmatched_sells FROM mk GROUP BY 1, 2)
+SELECT c.host, c.item, bought, sold, coalesce(matched, 0) AS matched, unmatched_sells,
+       bought - coalesce(matched, 0) AS held, mean_hold_seconds, max_hold_seconds
+FROM c LEFT JOIN t USING (host, item)"""

@@ -241,3 +241,79 @@ def guild_memberships(messages: DataFrame) -> DataFrame:
         "host", "memberships",
         ((F.col("close_micros") - F.col("open_micros") + still_open) / F.lit(1e6)).alias("member_seconds"),
         "unmatched_joins", "unmatched_leaves", "in_guild", open_since.alias("open_since"))
+
+
+# Event type -> (item, +1 bought / -1 sold).
+TRADES = {"purchase_sword": ("sword", 1), "sell_sword": ("sword", -1),
+          "purchase_knife": ("knife", 1), "sell_knife": ("knife", -1)}
+
+
+def item_trade_gaps(messages: DataFrame) -> DataFrame:
+    """Per host and item: items bought and sold, sells matched first-in first-out, and holding times.
+
+    Messages are taken once per (partition, offset), in message-time order
+    (ties by partition and offset). Each sale is matched to the earliest
+    unsold purchase; a sale with nothing held is unmatched. Returns bought,
+    sold, matched, unmatched_sells, held (bought minus matched), and the mean
+    and longest time in seconds between a matched purchase and its sale.
+
+    With d = +1 per purchase and -1 per sale, the running total S and its
+    running minimum m (starting at 0) give the unmatched sales so far as -m,
+    so the k-th matched sale pairs with the k-th purchase. Running sums and
+    minimums are computed within (host, item, minute) buckets and carried
+    across buckets from one summary row per bucket, so no step orders all
+    events of a busy host in one task; the pairing is an equi-join on
+    (host, item, k), whose keys are unique.
+    """
+    kinds = F.create_map(*[F.lit(x) for k, (item, _) in TRADES.items() for x in (k, item)])
+    signs = F.create_map(*[F.lit(x) for k, (_, sign) in TRADES.items() for x in (k, sign)])
+    et = F.col("doc.event_type")
+    events = (parse_events(messages.dropDuplicates(["partition", "offset"]))
+              .filter(kinds[et].isNotNull() & F.col("doc.Host").isNotNull())
+              .select(F.col("doc.Host").alias("host"), kinds[et].alias("item"), F.col("timestamp").alias("ts"),
+                      "partition", "offset", signs[et].cast("long").alias("d"),
+                      F.date_trunc("minute", "timestamp").alias("bucket")))
+    order = [F.col("ts"), F.col("partition"), F.col("offset")]
+    keys = ["host", "item"]
+    upto = Window.partitionBy(*keys, "bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*keys, "bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    in_bucket = (events
+                 .withColumn("cs", F.sum("d").over(upto))
+                 .withColumn("buys_in", F.sum(F.when(F.col("d") > 0, 1).otherwise(0)).over(upto))
+                 .withColumn("cmin_prev", F.min("cs").over(before)))
+    buckets = in_bucket.groupBy(*keys, "bucket").agg(
+        F.sum("d").alias("total"), F.min("cs").alias("low"),
+        F.sum(F.when(F.col("d") > 0, 1).otherwise(0)).alias("buys"))
+    earlier = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry_sum = F.coalesce(F.sum("total").over(earlier), F.lit(0))
+    carried = (buckets.withColumn("carry_sum", carry_sum)
+               .withColumn("carry_min", F.min(F.col("carry_sum") + F.col("low")).over(earlier))
+               .withColumn("buys_before", F.coalesce(F.sum("buys").over(earlier), F.lit(0)))
+               .select(*keys, "bucket", "carry_sum", "carry_min", "buys_before"))
+    placed = in_bucket.join(carried, [*keys, "bucket"], "inner")
+    total = F.col("carry_sum") + F.col("cs")
+    low_before = F.least(F.lit(0), F.coalesce(F.col("carry_min"), F.lit(0)),
+                         F.coalesce(F.col("carry_sum") + F.col("cmin_prev"), F.lit(0)))
+    low_after = F.least(low_before, total)
+    buys_so_far = F.col("buys_before") + F.col("buys_in")
+    sells_so_far = buys_so_far - total
+    marked = placed.select(
+        *keys, "ts", "d",
+        F.when(F.col("d") > 0, buys_so_far).alias("buy_no"),
+        F.when((F.col("d") < 0) & (total >= low_before), sells_so_far + low_after).alias("match_no"),
+        ((F.col("d") < 0) & (total < low_before)).alias("unmatched"))
+    buys = marked.filter(F.col("buy_no").isNotNull()).select(*keys, F.col("buy_no").alias("k"),
+                                                              F.col("ts").alias("bought_at"))
+    sells = marked.filter(F.col("match_no").isNotNull()).select(*keys, F.col("match_no").alias("k"),
+                                                                 F.col("ts").alias("sold_at"))
+    holds = (sells.join(buys, [*keys, "k"], "inner")
+             .select(*keys, ((F.unix_micros("sold_at") - F.unix_micros("bought_at")) / F.lit(1e6)).alias("s")))
+    counts = marked.groupBy(*keys).agg(
+        F.count(F.when(F.col("d") > 0, 1)).alias("bought"), F.count(F.when(F.col("d") < 0, 1)).alias("sold"),
+        F.count(F.when(F.col("unmatched"), 1)).alias("unmatched_sells"))
+    times = holds.groupBy(*keys).agg(F.count(F.lit(1)).alias("matched"), F.avg("s").alias("mean_hold_seconds"),
+                                     F.max("s").alias("max_hold_seconds"))
+    return (counts.join(times, keys, "left")
+            .select(*keys, "bought", "sold", F.coalesce("matched", F.lit(0)).alias("matched"), "unmatched_sells",
+                    (F.col("bought") - F.coalesce("matched", F.lit(0))).alias("held"),
+                    "mean_hold_seconds", "max_hold_seconds"))

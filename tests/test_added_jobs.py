@@ -10,6 +10,7 @@ CASES = [
     ("host_item_balance", games.host_item_balance, games.HOST_ITEM_BALANCE_SQL),
     ("host_sessions", games.host_sessions, games.HOST_SESSIONS_SQL),
     ("guild_memberships", games.guild_memberships, games.GUILD_MEMBERSHIPS_SQL),
+    ("item_trade_gaps", games.item_trade_gaps, games.ITEM_TRADE_GAPS_SQL),
     ("station_capacity_pressure", stations.station_capacity_pressure, stations.STATION_CAPACITY_PRESSURE_SQL),
     ("question_difficulty_by_position", assessments.question_difficulty_by_position,
      assessments.QUESTION_DIFFICULTY_BY_POSITION_SQL),

@@ -24,7 +24,7 @@ JOBS = [trips.trip_overview, trips.longest_trips, trips.day_half_counts, trips.p
         stations.duration_histogram, stations.duration_density, stations.availability_box_summary,
         assessments.exam_popularity, assessments.question_accuracy, assessments.exam_catalog,
         games.host_event_counts, games.event_routing_audit, games.describe_event_columns, games.host_sessions,
-        games.guild_memberships]
+        games.guild_memberships, games.item_trade_gaps]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
