@@ -249,9 +249,10 @@ s AS (SELECT *, sum(d) OVER w AS total, sum(CASE WHEN d > 0 THEN 1 ELSE 0 END) O
 mk AS (SELECT *, CASE WHEN d > 0 THEN buys_so_far END AS buy_no,
              CASE WHEN d < 0 AND total >= low_before THEN buys_so_far - total + least(low_before, total) END AS match_no,
              d < 0 AND total < low_before AS unmatched FROM s),
-holds AS (SELECT b.host, b.item, (epoch_us(sl.ts) - epoch_us(b.ts)) / 1e6 AS secs
+holds AS (SELECT b.host, b.item, epoch_us(sl.ts) - epoch_us(b.ts) AS us
           FROM mk sl JOIN mk b ON sl.host = b.host AND sl.item = b.item AND sl.match_no = b.buy_no),
-t AS (SELECT host, item, count(*) AS matched, avg(secs) AS mean_hold_seconds, max(secs) AS max_hold_seconds
+t AS (SELECT host, item, count(*) AS matched, sum(us)::DOUBLE / (count(*) * 1e6) AS mean_hold_seconds,
+             max(us) / 1e6 AS max_hold_seconds
       FROM holds GROUP BY 1, 2),
 c AS (SELECT host, item, count(*) FILTER (WHERE d > 0) AS bought, count(*) FILTER (WHERE d < 0) AS sold,
              count(*) FILTER (WHERE unmatched) AS unmatched_sells FROM mk GROUP BY 1, 2)

@@ -307,12 +307,15 @@ def item_trade_gaps(messages: DataFrame) -> DataFrame:
     sells = marked.filter(F.col("match_no").isNotNull()).select(*keys, F.col("match_no").alias("k"),
                                                                  F.col("ts").alias("sold_at"))
     holds = (sells.join(buys, [*keys, "k"], "inner")
-             .select(*keys, ((F.unix_micros("sold_at") - F.unix_micros("bought_at")) / F.lit(1e6)).alias("s")))
+             .select(*keys, (F.unix_micros("sold_at") - F.unix_micros("bought_at")).alias("us")))
     counts = marked.groupBy(*keys).agg(
         F.count(F.when(F.col("d") > 0, 1)).alias("bought"), F.count(F.when(F.col("d") < 0, 1)).alias("sold"),
         F.count(F.when(F.col("unmatched"), 1)).alias("unmatched_sells"))
-    times = holds.groupBy(*keys).agg(F.count(F.lit(1)).alias("matched"), F.avg("s").alias("mean_hold_seconds"),
-                                     F.max("s").alias("max_hold_seconds"))
+    # the mean is the integer microsecond total divided once, so it does not depend on summation order
+    times = holds.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("matched"),
+        (F.sum("us").cast("double") / (F.count(F.lit(1)) * F.lit(1e6))).alias("mean_hold_seconds"),
+        (F.max("us") / F.lit(1e6)).alias("max_hold_seconds"))
     return (counts.join(times, keys, "left")
             .select(*keys, "bought", "sold", F.coalesce("matched", F.lit(0)).alias("matched"), "unmatched_sells",
                     (F.col("bought") - F.coalesce("matched", F.lit(0))).alias("held"),
