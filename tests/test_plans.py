@@ -59,3 +59,18 @@ def test_host_filter_reaches_the_parse_once(spark, sf0001):
 def test_topic_range_is_pushed_to_the_scan(spark, sf0001):
     plan = plan_of(assessments.read_assessment_range(spark, sf0001, 10, 20))
     assert "GreaterThanOrEqual(offset,10)" in plan and "LessThan(offset,20)" in plan
+
+
+def test_bounded_broadcast_falls_back_to_a_shuffle_join_above_its_bound(spark):
+    from eventide.operators.relational import bounded_broadcast
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(5).withColumnRenamed("id", "k")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = plan_of(big.join(bounded_broadcast(small, max_rows=10), "k"))
+        refused = plan_of(big.join(bounded_broadcast(small, max_rows=3), "k"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" in hinted
+    assert "BroadcastHashJoin" not in refused and "SortMergeJoin" in refused
