@@ -36,6 +36,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def distinct(x: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; for integers much faster than ``np.unique``."""
+    x = np.sort(x)
+    return x[np.append(True, x[1:] != x[:-1])[:len(x)]]
+
+
 @functools.cache
 def _characters() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each code point: space, word or mark; the number of its lower case; whether it is a capital."""
