@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.frames import free_name, small_batches
-from eventide.llm.words import Words, distinct, pieces, shingles, split_words
+from eventide.llm.words import Words, distinct, pieces, shingles, split_words, spread
 from eventide.sources.tables import read_table
 
 OVERLAP = 0.8
@@ -34,16 +34,11 @@ _FOUND_TYPE = pa.list_(pa.struct([("item", pa.int64()), ("score", pa.float64()),
                                   ("answer_overlap", pa.float64())]))
 
 
-def _spread(first: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For lists stored end to end, each entry's place for all lists in ``rows``, and which of ``rows`` it is for."""
-    counts = first[rows + 1] - first[rows]
-    source = np.repeat(np.arange(len(rows)), counts)
-    return np.arange(len(source)) - np.repeat(np.cumsum(counts) - counts, counts) + first[rows][source], source
-
-
-def _runs(text: str | None) -> np.ndarray:
-    """The distinct word runs of a text; a text of fewer than ``WORDS`` words is one run."""
-    return np.unique(shingles(split_words(pa.array([text or ""])), WORDS)[0])
+def _runs(text: str | None) -> tuple[int, np.ndarray] | None:
+    """The length and the distinct hashes of a text's word runs; a text of fewer than ``WORDS`` words is one run."""
+    words = split_words(pa.array([text or ""]))
+    size = min(WORDS, len(words.hashes))
+    return (size, np.unique(shingles(words, size)[0])) if size else None
 
 
 @dataclass
@@ -62,8 +57,8 @@ class ItemIndex:
     needs: np.ndarray
     block_needs: np.ndarray
     stride: int
-    questions: list[np.ndarray]
-    answers: list[np.ndarray | None]
+    questions: list[tuple[int, np.ndarray]]
+    answers: list[tuple[int, np.ndarray] | None]
 
     @classmethod
     def build(cls, ids: list[int], questions: list[str], answers: list[str | None]) -> ItemIndex:
@@ -85,7 +80,7 @@ class ItemIndex:
                    first_of(term_of[starts]), in_block[starts], np.maximum.reduceat(weights, starts),
                    np.maximum.reduceat(weights, first_of(term_of)[:-1]), needs,
                    np.minimum.reduceat(needs, np.arange(0, len(ids), ITEMS_PER_BLOCK)), int(lengths.max()),
-                   [_runs(q) for q in questions], [None if a is None else _runs(a) for a in answers])
+                   [_runs(q) for q in questions], [_runs(a) for a in answers])
 
     def candidates(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """(text, first word, item, score) of every passage and item that reach the item's needed score.
@@ -105,7 +100,7 @@ class ItemIndex:
         near = open_passage[step] | open_passage[step - 1]
         step, term = np.divmod(distinct(step[near] * len(self.terms) + term[near]), len(self.terms))
         blocks = len(self.block_needs)
-        place, source = _spread(self.block_first, term)
+        place, source = spread(self.block_first, term)
         reach = np.bincount(step[source] * blocks + self.blocks[place], self.block_weights[place],
                             minlength=(base[-1] + 1) * blocks).reshape(-1, blocks)
         open_cell = np.append(reach[:-1] + reach[1:] >= self.block_needs, np.zeros((1, blocks), bool), axis=0)
@@ -117,7 +112,7 @@ class ItemIndex:
         passage, term = np.divmod(distinct(np.concatenate([
             step[open_passage[step]] * len(self.terms) + term[open_passage[step]],
             (step[second] - 1) * len(self.terms) + term[second]])), len(self.terms))
-        place, source = _spread(self.first, term)
+        place, source = spread(self.first, term)
         item = self.items[place]
         inside = open_cell[passage[source], item // ITEMS_PER_BLOCK]
         place, source, item = place[inside], source[inside], item[inside]
@@ -146,10 +141,11 @@ class ItemIndex:
         return [[found[i] for i in sorted(found)] for found in out]
 
     @staticmethod
-    def _overlap(runs: np.ndarray, hashes: np.ndarray) -> float:
+    def _overlap(own: tuple[int, np.ndarray], hashes: np.ndarray) -> float:
+        size, runs = own
         first = np.array([0, len(hashes)])
         none = np.zeros(len(hashes), np.int64)
-        return float(np.isin(runs, shingles(Words(hashes, first, none, none, none), WORDS)[0]).mean())
+        return float(np.isin(runs, shingles(Words(hashes, first, none, none, none), size)[0]).mean())
 
 
 def _indexes(items: DataFrame, id_col: str, question_col: str, answer_col: str | None) -> list[ItemIndex]:

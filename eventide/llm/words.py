@@ -42,6 +42,13 @@ def distinct(x: np.ndarray) -> np.ndarray:
     return x[np.append(True, x[1:] != x[:-1])[:len(x)]]
 
 
+def spread(first: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For lists stored end to end, each entry's place for all lists in ``rows``, and which of ``rows`` it is for."""
+    counts = first[rows + 1] - first[rows]
+    source = np.repeat(np.arange(len(rows)), counts)
+    return np.arange(len(source)) - np.repeat(np.cumsum(counts) - counts, counts) + first[rows][source], source
+
+
 @functools.cache
 def _characters() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each code point: space, word or mark; the number of its lower case; whether it is a capital."""
