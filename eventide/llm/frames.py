@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.session import work_root
+from eventide.session import run_folder, work_root
 
 ROWS_PER_BATCH = 1000
 
@@ -29,6 +29,18 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def numbered(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df`` stored as Parquet with a number for each row, and the name of that column.
+
+    Rows may repeat or lack a key, so a decision about single rows needs a
+    number that stays the same however often the rows are read.
+    """
+    row = free_name(df, "row_number")
+    folder = run_folder(df.sparkSession, "numbered")
+    df.withColumn(row, F.monotonically_increasing_id()).write.parquet(folder)
+    return df.sparkSession.read.parquet(folder), row
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, made longer until no column of ``df`` has it (Spark ignores case)."""
     taken = {c.lower() for c in df.columns}

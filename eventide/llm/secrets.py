@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.frames import free_name, settled, small_batches
+from eventide.llm.frames import free_name, numbered, settled, small_batches
+from eventide.operators.relational import bounded_broadcast
 from eventide.sources.tables import read_table
 
 # Kinds in the order that breaks ties between spans with one start.
@@ -110,6 +111,37 @@ def scan_secrets(df: DataFrame, text_col: str = "text", repository: str = "doc_i
             .drop(row))
 
 
+def _cut_out(texts: pa.Array, spans: pa.Array, mark: str) -> pa.Array:
+    """Each text with ``mark`` in place of its (start, stop) spans, which are in order and may overlap."""
+    out = []
+    for text, cuts in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
+        if cuts:
+            parts, at = [], 0
+            for cut in cuts:
+                if cut["start"] >= at:
+                    parts += [text[at:cut["start"]], mark]
+                at = max(at, cut["stop"])
+            text = "".join([*parts, text[at:]])
+        out.append(text)
+    return pa.array(out, pa.string())
+
+
+def redact_secrets(df: DataFrame, text_col: str = "text", repository: str = "doc_id", owner: str = "source",
+                   mark: str = "[secret]") -> DataFrame:
+    """``df`` with ``mark`` in place of every span that looks live; copied examples stay.
+
+    All other columns and the number of rows stay as they are.
+    """
+    rows, row = numbered(df)
+    scanned = scan_secrets(rows.select(row, *{repository, owner}, text_col), text_col, repository, owner)
+    cuts = free_name(rows, "cuts")
+    live = F.transform(F.filter("spans", lambda s: s.live), lambda s: F.struct(s.start.alias("start"), s.stop.alias("stop")))
+    found = settled(scanned.select(row, live.alias(cuts)).filter(F.size(cuts) > 0))
+    cut_out = F.arrow_udf(lambda texts, spans: _cut_out(texts, spans, mark), "string")
+    return (rows.join(bounded_broadcast(found), row, "left")
+            .withColumn(text_col, cut_out(F.col(text_col), F.col(cuts))).select(*df.columns))
+
+
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: counts by kind, the spans, a digest of the base spans, and how many look live or copied."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
