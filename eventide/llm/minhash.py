@@ -17,13 +17,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
-from eventide.llm.frames import free_name, settled, small_batches
+from eventide.llm.frames import numbered, settled, small_batches
 from eventide.llm.words import mix, pieces, shingles, split_words
-from eventide.session import run_folder
+from eventide.operators.relational import bounded_broadcast
 from eventide.sources.tables import read_table
 
 SIMILARITY = 0.8
@@ -85,7 +85,7 @@ def band_hashes(signature: np.ndarray) -> np.ndarray:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, two hashes of all words, bands, sorted word runs in 32 bits) for (key, text); lists are empty without words."""
+    """(key, two hashes of all words, size, bands, word runs in 32 bits) for (key, text); lists are empty without words."""
     for batch in batches:
         for start, piece in pieces(batch.column(1)):
             words = split_words(piece)
@@ -101,10 +101,10 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             full = np.append(0, np.cumsum(np.where(counts > 0, BANDS, 0))).astype(np.int32)
             short = (regions >> np.uint64(32)).astype(np.uint32).view(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(start, len(piece)), *whole,
+                [batch.column(0).slice(start, len(piece)), *whole, pa.array(counts, pa.int32()),
                  pa.ListArray.from_arrays(full, bands[counts > 0].ravel().view(np.int64)),
                  pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), short)],
-                names=["key", "whole", "check", "bands", "runs"])
+                names=["key", "whole", "check", "size", "bands", "runs"])
 
 
 def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -115,6 +115,33 @@ def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     return pairs.join(sides[0], "a").join(sides[1], "b").filter(common >= similarity * (total - common)).select("a", "b")
 
 
+def _close(x: str, y: str, similarity: float) -> Column:
+    """Whether two texts are near enough in size to be similar at all."""
+    return F.least(x, y) >= similarity * F.greatest(x, y)
+
+
+def _across_groups(placed: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """(a, b) pairs of texts in different groups that may still be similar; none that are similar are missed.
+
+    Two similar texts share one of their rarest word runs, if each is searched
+    by as many of these as it may have beyond what they must have in common.
+    So passages that many texts quote don't make pairs of them.
+    """
+    each = placed.join(texts, "node").select("node", "component", "size", F.explode("runs").alias("run"))
+    known = each.groupBy("run").agg(F.count("*").alias("n"), (F.min("component") != F.max("component")).alias("mixed"))
+    beyond = (F.col("size") - F.ceil(similarity * F.col("size") - 1e-9) + 1).cast("int")
+    rare = (each.join(known, "run").groupBy("node", "component", "size")
+            .agg(F.array_sort(F.collect_list(F.struct("n", "run", "mixed"))).alias("runs"))
+            .select("node", "component", "size", F.inline(F.slice("runs", F.lit(1), beyond)))
+            .filter("mixed").drop("n", "mixed"))
+    rare = settled(rare)
+    left, right = (rare.select("run", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "component")))
+                   for side in ("a", "b"))
+    return left.join(right, "run").filter(
+        (F.col("component_a") < F.col("component_b")) & _close("size_a", "size_b", similarity)).select(
+        F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, key_col: str = "doc_id", text_col: str = "text",
                     similarity: float = SIMILARITY) -> DataFrame:
     """(key, group_id) for every row of ``docs``.
@@ -128,58 +155,45 @@ def near_duplicates(docs: DataFrame, key_col: str = "doc_id", text_col: str = "t
     small_batches(docs.sparkSession)
     kind = docs.schema[key_col].dataType.simpleString()
     rows = settled(docs.select(key_col, text_col).mapInArrow(
-        _describe, f"key {kind}, whole long, check long, bands array<long>, runs array<int>")
+        _describe, f"key {kind}, whole long, check long, size int, bands array<long>, runs array<int>")
         .withColumn("row", F.monotonically_increasing_id()))
 
     # Copies are one text from here on, known by the smallest of their row numbers.
-    copies = rows.filter(F.size("runs") > 0).groupBy("whole", "check", F.size("runs").alias("size")).agg(
-        F.min("row").alias("node"), F.min("key").alias("key"))
-    copies = settled(copies)
-    texts = rows.select(F.col("row").alias("node"), "bands", "runs").join(copies.select("node"), "node", "left_semi")
-    members = settled(texts.select("node", F.size("runs").alias("size"), F.explode("bands").alias("band")))
+    content = ["whole", "check", "size"]
+    copies = settled(rows.filter("size > 0").groupBy(*content).agg(F.min("row").alias("node"), F.min("key").alias("key")))
+    members = rows.select(F.col("row").alias("node"), "size", "bands").join(copies.select("node"), "node", "left_semi").select(
+        "node", "size", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("n"), F.min(F.struct("node", "size")).alias("first")).filter("n > 1")
-    shared = settled(shared)
+    members = settled(members.join(shared.drop("n"), "band"))
 
     # First every text of a band is compared with one of them; what that joins needs no more comparing.
-    close = lambda x, y: F.least(x, y) >= similarity * F.greatest(x, y)
-    pairs = members.join(shared, "band").filter(
-        (F.col("node") != F.col("first.node")) & close(F.col("size"), F.col("first.size"))).select(
+    nodes = settled(members.select("node").distinct())
+    texts = settled(rows.select(F.col("row").alias("node"), "runs").join(bounded_broadcast(nodes), "node"))
+    pairs = members.filter((F.col("node") != F.col("first.node")) & _close("size", "first.size", similarity)).select(
         F.col("first.node").alias("a"), F.col("node").alias("b")).distinct()
     links = settled(_alike(pairs, texts, similarity))
     groups = settled(connected_components(links))
 
-    # Then texts of one band that are still in different groups are compared with each other.
-    placed = members.join(shared.select("band"), "band", "left_semi").join(groups, "node", "left").select(
-        "band", "node", "size", F.coalesce("component", "node").alias("component"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter(
-        "low != high and low is not null")
-    rest = settled(placed.join(mixed.select("band"), "band"))
-    left, right = (rest.select("band", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "component")))
-                   for side in ("a", "b"))
-    across = left.join(right, "band").filter(
-        (F.col("component_a") < F.col("component_b")) & close(F.col("size_a"), F.col("size_b"))).select(
-        F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
-    more = settled(_alike(across, texts, similarity))
+    # Then the texts that share a band but are still in different groups are compared across these.
+    placed = members.join(groups, "node", "left").select("band", "node", "size", F.coalesce("component", "node").alias("component"))
+    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
+    placed = settled(placed.join(mixed.select("band"), "band", "left_semi").select("node", "size", "component").distinct())
+    more = settled(_alike(_across_groups(placed, texts, similarity), texts, similarity))
     if not more.isEmpty():
         groups = settled(connected_components(links.unionAll(more)))
 
-    named = copies.join(groups, "node", "left").select(
-        "whole", "check", "size", "key", F.coalesce("component", "node").alias("component"))
+    named = copies.join(groups, "node", "left").select(*content, "key", F.coalesce("component", "node").alias("component"))
     smallest = settled(named.groupBy("component").agg(F.min("key").alias("group_id")))
-    found = settled(named.join(smallest, "component").select("whole", "check", "size", "group_id"))
-    return (rows.select("key", "whole", "check", F.size("runs").alias("size"))
-            .join(found, ["whole", "check", "size"], "left")
-            .select(F.col("key").alias(key_col), F.coalesce("group_id", "key").alias("group_id")))
+    found = settled(named.join(smallest, "component").select(*content, "group_id"))
+    return rows.select("key", *content).join(found, content, "left").select(
+        F.col("key").alias(key_col), F.coalesce("group_id", "key").alias("group_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with one row of each group of near duplicates; its columns stay as they are."""
-    row = free_name(docs, "row_number")
-    folder = run_folder(docs.sparkSession, "numbered")
-    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(folder)
-    numbered = docs.sparkSession.read.parquet(folder)
-    first = near_duplicates(numbered, row, text_col, similarity).filter(F.col(row) == F.col("group_id")).select(row)
-    return numbered.join(first, row, "left_semi").drop(row)
+    rows, row = numbered(docs)
+    copies = near_duplicates(rows, row, text_col, similarity).filter(F.col(row) != F.col("group_id")).select(row)
+    return rows.join(bounded_broadcast(settled(copies)), row, "left_anti").drop(row)
 
 
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
