@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructField,
                                StructType)
 
-CORRUPT = "_corrupt_record"
+# Follows a document that is parsed together with it, to show that the document ended there.
+_END = "_end"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Variant type names that have no typed counterpart in a parsed table:
 # exact decimals are read as doubles, and a value seen only as null, or with
@@ -38,9 +40,15 @@ def looks_like_object(text: Column) -> Column:
     return text.rlike(r"^\s*\{")
 
 
+def _followed_by_end(text: Column) -> Column:
+    """``[<text>,{"_end":true}]``: an array of two exactly if the text is one JSON value; null for broken UTF-8."""
+    return F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]')))
+
+
 def json_value(text: Column) -> Column:
-    """The document as a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """The document as a VARIANT, or null when it is not exactly one JSON value."""
+    both = F.try_variant_get(F.try_parse_json(_followed_by_end(text)), "$", "array<variant>")
+    return F.when(F.size(both) == 2, both[0])
 
 
 def infer_object_schema(df: DataFrame, text_col: str) -> StructType:
@@ -64,36 +72,56 @@ def infer_object_schema(df: DataFrame, text_col: str) -> StructType:
     return parsed
 
 
-def _parse_with_corrupt(text: Column, schema: StructType) -> Column:
-    with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT, StringType())])
-    return F.from_json(text, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-
-
 def parse_once(df: DataFrame, text_col: str, schema: StructType, alias: str = "doc") -> DataFrame:
-    """Add ``alias``: the parsed struct with a corrupt record field, evaluated once per row.
+    """Add ``alias``: the text as a struct, or null unless it is exactly one JSON object.
 
-    The parse sits inside a generator (``explode`` of a one-element array),
-    so later filters on its fields cannot be rewritten into repeated parses.
+    Text before or after the object, single quotes, ``NaN`` and broken UTF-8
+    are not accepted. A value that doesn't fit its field's type gives null
+    there. Where field names differ only in case, later ones get a number, so
+    that all can be columns. The parse sits inside a generator (``explode`` of
+    a one-element array), so filters on its fields can't repeat it.
     """
-    return df.select("*", F.explode(F.array(_parse_with_corrupt(F.col(text_col), schema))).alias(alias))
+    both = StructType([*schema.fields, StructField(_END, BooleanType())])
+    parsed = F.from_json(_followed_by_end(F.col(text_col)), ArrayType(both), _STRICT)
+    pair = "_parsed_pair"
+    found = df.select("*", F.explode(F.array(parsed)).alias(pair))
+    complete = (F.size(pair) == 2) & F.coalesce(F.col(pair)[1][_END], F.lit(False))
+    return found.withColumn(alias, F.when(complete, F.col(pair)[0].dropFields(_END).cast(distinct_names(schema)))).drop(pair)
+
+
+def distinct_names(schema: StructType) -> StructType:
+    """The schema with top-level names that differ in more than case: a later ``Name`` becomes ``Name_2``."""
+    taken: set[str] = set()
+    fields = []
+    for field in schema.fields:
+        name, n = field.name, 1
+        while name.lower() in taken:
+            n += 1
+            name = f"{field.name}_{n}"
+        taken.add(name.lower())
+        fields.append(StructField(name, field.dataType))
+    return StructType(fields)
 
 
 def parse_objects(df: DataFrame, text_col: str, schema: StructType, alias: str = "doc") -> DataFrame:
-    """Parse ``text_col`` with a declared schema, keeping only well-formed JSON objects.
-
-    The parse records malformed, truncated or non-object text in a corrupt
-    record field, which is used to drop those rows and then removed.
-    """
-    parsed = parse_once(df, text_col, schema, alias)
-    keep = F.col(text_col).isNotNull() & F.col(alias).isNotNull() & F.col(f"{alias}.{CORRUPT}").isNull()
-    return parsed.filter(keep).withColumn(alias, F.col(alias).dropFields(CORRUPT))
+    """Parse ``text_col`` with a declared schema, keeping only rows that hold one JSON object."""
+    return parse_once(df, text_col, schema, alias).filter(F.col(alias).isNotNull())
 
 
 def malformed_objects(df: DataFrame, text_col: str, schema: StructType) -> DataFrame:
-    """Rows whose text is null, not JSON, cut off or not an object (the complement of ``parse_objects``)."""
-    parsed = parse_once(df, text_col, schema, "_doc")
-    bad = F.col(text_col).isNull() | F.col("_doc").isNull() | F.col(f"_doc.{CORRUPT}").isNotNull()
-    return parsed.filter(bad).drop("_doc")
+    """Rows whose text is null or not exactly one JSON object (the complement of ``parse_objects``)."""
+    return parse_once(df, text_col, schema, "_doc").filter(F.col("_doc").isNull()).drop("_doc")
+
+
+def merge_types(declared: DataType, inferred: DataType) -> DataType:
+    """The declared type, with fields that only the data has added at every level."""
+    if isinstance(declared, StructType) and isinstance(inferred, StructType):
+        found = {f.name: f.dataType for f in inferred.fields}
+        known = [StructField(f.name, merge_types(f.dataType, found.pop(f.name, f.dataType))) for f in declared.fields]
+        return StructType([*known, *(StructField(name, kind) for name, kind in found.items())])
+    if isinstance(declared, ArrayType) and isinstance(inferred, ArrayType):
+        return ArrayType(merge_types(declared.elementType, inferred.elementType))
+    return declared
 
 
 def type_name(dt: DataType) -> str:

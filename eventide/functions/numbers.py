@@ -46,8 +46,3 @@ def rounded_mean_of(values: str | Column) -> Column:
     """Aggregate: mean of a whole-number column rounded half away from zero; nulls ignored."""
     col = F.col(values) if isinstance(values, str) else values
     return rounded_mean(F.sum(col), F.count(col), 1)
-
-
-def minutes(seconds: str | Column) -> Column:
-    col = F.col(seconds) if isinstance(seconds, str) else seconds
-    return col / F.lit(60.0)

@@ -12,9 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Widest matrix a pivot may produce; destinations beyond it are refused, not dropped.
-MAX_PIVOT_COLUMNS = 2_000
-
 
 def histogram(df: DataFrame, group: str, value: Column, width: float) -> DataFrame:
     """Per group and bin of ``width``: count and density (count / (group total * width))."""
@@ -95,11 +92,3 @@ def describe_categorical(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return (names.join(F.broadcast(summary), "column_name", "left")
             .select("column_name", F.coalesce("count", F.lit(0)).cast("long").alias("count"),
                     F.coalesce("unique", F.lit(0)).cast("long").alias("unique"), "top", "freq"))
-
-
-def pivot_counts(df: DataFrame, row: str, column: str, values: Sequence, count_col: str = "rides") -> DataFrame:
-    """Row x column matrix of counts over a known, bounded list of column values."""
-    if len(values) > MAX_PIVOT_COLUMNS:
-        raise ValueError(f"more than {MAX_PIVOT_COLUMNS} pivot columns; use the long form "
-                         f"({row}, {column}, count) instead, which holds the same counts")
-    return df.groupBy(row).pivot(column, list(values)).agg(F.count(F.lit(1)))

@@ -60,21 +60,3 @@ def repeated_keys(df: DataFrame, keys: Sequence[str], count_col: str = "copies")
     """Keys that occur in more than one row, with their row count (a HAVING query)."""
     return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
             .filter(F.col(count_col) > 1))
-
-
-def count_by(df: DataFrame, keys: Sequence[str | Column], count_col: str = "count") -> DataFrame:
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Whole-row de-duplication; nulls compare equal, nested columns included."""
-    return df.distinct()
-
-
-def distinct_keys(df: DataFrame, *cols: str) -> DataFrame:
-    return df.select(*cols).distinct()
-
-
-def unpivot_row(df: DataFrame, columns: Sequence[str], name_col: str, value_col: str) -> DataFrame:
-    """Turn the named columns of each row into (name, value) rows."""
-    return df.unpivot([], list(columns), name_col, value_col)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from eventide.functions.json import as_text, infer_object_schema, malformed_objects, parse_objects, schema_paths
+from eventide.functions.json import as_text, infer_object_schema, malformed_objects, merge_types, parse_objects, schema_paths
 from eventide.operators.relational import top_k
 from eventide.sources.landing import land
 
@@ -26,21 +26,25 @@ MESSAGE_KEYS = ("partition", "offset")
 # Enough schema to count takers: any JSON value under this key is kept as text.
 TAKER_SCHEMA = StructType([StructField("user_exam_id", StringType())])
 
-# The usual attempt structure, used only when a topic holds no attempt to infer from.
-EMPTY_TOPIC_SCHEMA = (
+# The fields every report relies on, with their types, whatever a topic's payloads hold.
+ATTEMPT_FIELDS = (
     "base_exam_id string, certification string, client_version string, exam_name string, "
     "keen_created_at string, keen_id string, keen_timestamp string, max_attempts string, "
     "sequences struct<attempt:bigint,counts:struct<failed:bigint,passed:bigint,perfect:boolean,skipped:bigint,"
     "total:bigint>,id:string,questions:array<struct<correct:boolean,number:bigint,question_id:string>>>, "
     "started_at string, user_exam_id string")
+REPORT_FIELDS = {"base_exam_id", "exam_name", "user_exam_id", "started_at", "sequences"}
 
 
-def _schema_or_default(schema: StructType) -> StructType:
-    if schema.fields:
-        return schema
-    default = StructType.fromDDL(EMPTY_TOPIC_SCHEMA)
-    assert isinstance(default, StructType)
-    return default
+def attempt_schema(found: StructType) -> StructType:
+    """A column for every key that occurs, declared types where there are any, and all that reports need.
+
+    A topic without attempts has the declared fields.
+    """
+    declared = StructType.fromDDL(ATTEMPT_FIELDS)
+    merged = merge_types(declared, found)
+    wanted = {f.name for f in found.fields or declared.fields} | REPORT_FIELDS
+    return StructType([f for f in merged.fields if f.name in wanted])
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -49,8 +53,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 
 def infer_attempt_schema(messages: DataFrame) -> StructType:
-    """One schema covering every attempt object; the usual structure when there are none."""
-    return _schema_or_default(infer_object_schema(decode_messages(messages), "payload"))
+    """One schema covering every attempt object, with declared types for the fields that reports use."""
+    return attempt_schema(infer_object_schema(decode_messages(messages), "payload"))
 
 
 def attempt_schema_paths(messages: DataFrame) -> list[tuple[str, str]]:
@@ -61,7 +65,7 @@ def attempt_schema_paths(messages: DataFrame) -> list[tuple[str, str]]:
 def parse_attempts(messages: DataFrame, schema: StructType | None = None, keep_position: bool = False) -> DataFrame:
     """One row per parseable message (repeats kept), one column per top-level key."""
     decoded = decode_messages(messages)
-    schema = schema if schema is not None else _schema_or_default(infer_object_schema(decoded, "payload"))
+    schema = schema if schema is not None else attempt_schema(infer_object_schema(decoded, "payload"))
     parsed = parse_objects(decoded, "payload", schema, "attempt")
     position = [*MESSAGE_KEYS, "timestamp"] if keep_position else []
     return parsed.select(*position, "attempt.*")
@@ -105,12 +109,11 @@ def land_attempts(messages: DataFrame, root: str, overwrite: bool = False) -> Da
     """
     paths = LandedAttempts(f"{root}/raw", f"{root}/parsed", f"{root}/rejected", f"{root}/attempts")
     raw = land(decode_messages(messages), paths.raw, overwrite)
-    schema = _schema_or_default(infer_object_schema(raw, "payload"))
+    schema = attempt_schema(infer_object_schema(raw, "payload"))
     parsed = land(parse_objects(raw, "payload", schema, "attempt")
                   .select(*MESSAGE_KEYS, "timestamp", "attempt.*"), paths.parsed, overwrite)
     land(_rejections(raw, schema), paths.rejected, overwrite)
-    fields = [f.name for f in schema.fields]
-    return land(unique_attempts(parsed.select(*fields)), paths.attempts, overwrite)
+    return land(unique_attempts(parsed.drop(*MESSAGE_KEYS, "timestamp")), paths.attempts, overwrite)
 
 
 # ---------------------------------------------------------------- reports on de-duplicated attempts

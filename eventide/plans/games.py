@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from eventide.functions.json import CORRUPT, as_text, parse_once
+from eventide.functions.json import as_text, parse_once
 from eventide.functions.time import timestamp_text
 from eventide.operators.profiling import describe_categorical
 
@@ -35,18 +35,24 @@ EVENT_COLUMNS = ("raw_event", "timestamp", "accept", "host", "user_agent", "even
 DROPPED_OUTCOMES = ("default", "unknown_type", "missing_type", "malformed")
 
 
-def parse_events(messages: DataFrame) -> DataFrame:
-    """Envelope columns plus ``doc``, the struct of the four fields read by exact key.
+def parse_events(messages: DataFrame, schema: StructType = EVENT_SCHEMA) -> DataFrame:
+    """Envelope columns plus ``doc``, the struct of the fields in ``schema`` read by exact key.
 
-    ``json_tuple`` is a generator, so each body is parsed once however many
-    filters and projections use its fields. A null, malformed, cut-off or
-    non-object body gives four nulls.
+    A caller may name more fields than the usual four. Each body is parsed
+    once however many filters and projections use its fields. A body that is
+    not exactly one JSON object gives a null ``doc``.
     """
-    names = [f.name for f in EVENT_SCHEMA.fields]
-    generated = [f"_f{i}" for i in range(len(names))]
-    fields = messages.select("*", F.json_tuple(as_text("value"), *names).alias(*generated))
-    doc = F.struct(*[F.col(g).alias(n) for g, n in zip(generated, names)])
-    return fields.withColumn("doc", doc).drop(*generated)
+    return parse_once(messages.withColumn("_text", as_text("value")), "_text", schema, "doc").drop("_text")
+
+
+def event_fields(messages: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """Position and chosen fields of every message that is one JSON object.
+
+    ``fields`` maps payload keys to output columns, whose values are text.
+    """
+    parsed = parse_events(messages, StructType([StructField(key, StringType()) for key in fields]))
+    return parsed.filter(F.col("doc").isNotNull()).select(
+        "partition", "offset", *(F.col("doc")[key].alias(name) for key, name in fields.items()))
 
 
 def destination(event_type: Column) -> Column:
@@ -102,10 +108,10 @@ def approx_distinct_hosts(messages: DataFrame, rsd: float = 0.008) -> DataFrame:
             .agg(F.approx_count_distinct("doc.Host", rsd).alias("hosts_estimate")))
 
 
-def outcome(doc: Column, is_object: Column) -> Column:
+def outcome(doc: Column) -> Column:
     """Where a message goes: one of the six tables, or why it was dropped."""
     et = doc["event_type"]
-    return (F.when(~is_object, F.lit("malformed"))
+    return (F.when(doc.isNull(), F.lit("malformed"))
             .when(et.isNull(), F.lit("missing_type"))
             .when(destination(et).isNotNull(), destination(et))
             .when(et == "default", F.lit("default"))
@@ -118,9 +124,7 @@ def _all_of(spark: SparkSession, names: tuple[str, ...], column: str) -> DataFra
 
 def event_routing_audit(messages: DataFrame) -> DataFrame:
     """Messages per outcome; all ten outcomes are listed, summing to the input count."""
-    parsed = parse_once(messages.withColumn("_text", as_text("value")), "_text", EVENT_SCHEMA, "doc")
-    is_object = F.col("_text").isNotNull() & F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()
-    counted = (parsed.groupBy(outcome(F.col("doc"), is_object).alias("outcome"))
+    counted = (parse_events(messages).groupBy(outcome(F.col("doc")).alias("outcome"))
                .agg(F.count(F.lit(1)).alias("messages")))
     names = _all_of(messages.sparkSession, EVENT_TABLES + DROPPED_OUTCOMES, "outcome")
     return (names.join(F.broadcast(counted), "outcome", "left")
@@ -210,11 +214,12 @@ def guild_memberships(messages: DataFrame) -> DataFrame:
     so no step orders all events of one host in a single task: a busy host is
     split by time, and the per-host step sees one row per active minute.
     """
-    events = (parse_events(messages.dropDuplicates(["partition", "offset"]))
+    events = (parse_events(messages)
               .filter(F.col("doc.event_type").isin("join_guild", "leave_guild") & F.col("doc.Host").isNotNull())
               .select(F.col("doc.Host").alias("host"), F.col("timestamp").alias("ts"), "partition", "offset",
                       (F.col("doc.event_type") == "join_guild").alias("is_join"),
-                      F.date_trunc("minute", "timestamp").alias("bucket")))
+                      F.date_trunc("minute", "timestamp").alias("bucket"))
+              .dropDuplicates(["partition", "offset"]))
     order = [F.col("ts"), F.col("partition"), F.col("offset")]
     in_bucket = Window.partitionBy("host", "bucket").orderBy(*order)
     events = events.withColumn("prev_in_bucket", F.lag("is_join").over(in_bucket))
@@ -268,11 +273,12 @@ def item_trade_gaps(messages: DataFrame) -> DataFrame:
     kinds = F.create_map(*[F.lit(x) for k, (item, _) in TRADES.items() for x in (k, item)])
     signs = F.create_map(*[F.lit(x) for k, (_, sign) in TRADES.items() for x in (k, sign)])
     et = F.col("doc.event_type")
-    events = (parse_events(messages.dropDuplicates(["partition", "offset"]))
+    events = (parse_events(messages)
               .filter(kinds[et].isNotNull() & F.col("doc.Host").isNotNull())
               .select(F.col("doc.Host").alias("host"), kinds[et].alias("item"), F.col("timestamp").alias("ts"),
                       "partition", "offset", signs[et].cast("long").alias("d"),
-                      F.date_trunc("minute", "timestamp").alias("bucket")))
+                      F.date_trunc("minute", "timestamp").alias("bucket"))
+              .dropDuplicates(["partition", "offset"]))
     order = [F.col("ts"), F.col("partition"), F.col("offset")]
     keys = ["host", "item"]
     upto = Window.partitionBy(*keys, "bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

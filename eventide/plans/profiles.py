@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from eventide.functions.numbers import rounded_mean_of
 from eventide.functions.time import hour_of
-from eventide.operators.profiling import MAX_PIVOT_COLUMNS, box_summary, density_curve, histogram, pivot_counts
+from eventide.operators.profiling import box_summary, density_curve, histogram
 from eventide.plans.status import unique_readings
-from eventide.plans.trips import ONE_WAY, is_route, trip_shape, unique_trips
+from eventide.plans.trips import ONE_WAY, is_route, route_counts, trip_shape, unique_trips
 
 # Plot cuts, in minutes: longer trips are treated as outliers in the plots.
 ONE_WAY_CUT = 100
@@ -64,14 +64,9 @@ def availability_box_summary(status: DataFrame) -> DataFrame:
 def route_matrix(trips: DataFrame) -> DataFrame:
     """Origin (s_st) by destination ride counts, one column per destination; unseen routes are null.
 
-    The destination list is computed first (one row per station, bounded by
-    the station count and checked against the pivot limit) so the pivot is a
-    single aggregation with known output columns. A network too wide for one
-    row per origin is refused rather than cut; ``plans.trips.route_counts``
-    holds the same counts in long form at any width.
+    The destinations are listed first, one small row per station, so that the
+    columns are known. The matrix is then pivoted from one count per route.
     """
-    routes = unique_trips(trips.filter(is_route()), "start_station_id", "end_station_id").select(
-        F.col("start_station_id").alias("s_st"), F.col("end_station_id").alias("e_st"))
-    found = routes.select("e_st").distinct().orderBy("e_st").limit(MAX_PIVOT_COLUMNS + 1).collect()
-    destinations = [r.e_st for r in found]
-    return pivot_counts(routes, "s_st", "e_st", destinations)
+    destinations = trips.filter(is_route()).select("end_station_id").distinct().orderBy("end_station_id").collect()
+    return (route_counts(trips).groupBy("s_st").pivot("e_st", [r.end_station_id for r in destinations])
+            .agg(F.first("num_rides")))

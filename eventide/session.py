@@ -43,15 +43,14 @@ def build_session(master: str | None = None, app_name: str = "eventide",
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Make an existing session fit for the jobs: UTC times and a checkpoint folder.
+    """Make an existing session fit for the jobs.
 
     Hours, weekdays and timestamp text are all defined in UTC, so the session
-    zone is pinned. The checkpoint folder is taken from the session; one is
-    created only when the session has none (local runs and tests).
+    zone is pinned. In a JSON object with a repeated key the last value counts.
     """
-    if spark.conf.get("spark.sql.session.timeZone", None) != UTC:
-        spark.conf.set("spark.sql.session.timeZone", UTC)
-    work_root(spark)
+    for key, value in (("spark.sql.session.timeZone", UTC), ("spark.sql.variant.allowDuplicateKeys", "true")):
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
     return spark
 
 
