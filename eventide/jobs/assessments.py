@@ -9,10 +9,11 @@ from eventide.plans import assessments as plans
 from eventide.plans import exports as export_plans
 from eventide.session import prepare, run_folder
 from eventide.sources.landing import land
-from eventide.sources.tables import ASSESSMENT_MESSAGES, ATTEMPT_EXPORTS, read_table, table_path
+from eventide.sources.tables import ASSESSMENT_MESSAGES, ATTEMPT_EXPORTS, RETAKE_MESSAGES, read_table, table_path
 from eventide.sources.topics import Topic, publish, read_topic
 
 ASSESSMENT_TOPIC = "assessment-attempts"
+RETAKE_TOPIC = "assessment-retakes"
 
 
 def assessment_topic(tables_dir: str) -> Topic:
@@ -154,6 +155,27 @@ def question_difficulty_by_position(spark: SparkSession, tables_dir: str) -> Dat
     return plans.question_difficulty_by_position(_attempts(spark, tables_dir))
 
 
+def _all_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """De-duplicated attempts of both topics: exams taken once and exams that may be taken again."""
+    retakes = Topic(RETAKE_TOPIC, path=table_path(tables_dir, RETAKE_MESSAGES))
+    return plans.attempts_from_messages(_messages(spark, tables_dir).unionByName(read_topic(spark, retakes)))
+
+
+def attempts_per_exam_taker(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct attempts of each taker at each exam, over both topics."""
+    return plans.attempts_per_exam_taker(_all_attempts(spark, tables_dir))
+
+
+def exam_retake_improvement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exam, the change in the share of questions passed from first to last attempt."""
+    return plans.exam_retake_improvement(_all_attempts(spark, tables_dir))
+
+
+def question_discrimination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per question, how those who got it right and wrong did on the rest of the exam."""
+    return plans.question_discrimination(_attempts(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 # Attempts are bodies that are valid JSON objects, read into the attempt
 # structure; de-duplicated attempts are the distinct structures.
@@ -256,3 +278,31 @@ f AS (SELECT j.value AS v, j.type AS t FROM e, json_each(e.el) AS j WHERE json_t
 s AS (SELECT CASE WHEN t = 'VARCHAR' THEN v ->> '$' ELSE CAST(v AS VARCHAR) END AS value FROM f
       WHERE t NOT IN ('OBJECT', 'ARRAY'))
 SELECT value, count(*) AS occurrences FROM s GROUP BY 1 ORDER BY occurrences DESC, value LIMIT 10"""
+
+_ALL_ATTEMPTS = _ATTEMPTS.replace(
+    "FROM assessment_messages WHERE value IS NOT NULL",
+    "FROM (SELECT value FROM assessment_messages UNION ALL SELECT value FROM retake_messages) WHERE value IS NOT NULL")
+
+ATTEMPTS_PER_EXAM_TAKER_SQL = f"""{_ALL_ATTEMPTS}
+SELECT base_exam_id AS exam, user_exam_id AS user, count(*) AS num_exams FROM u GROUP BY 1, 2"""
+
+EXAM_RETAKE_IMPROVEMENT_SQL = f"""{_ALL_ATTEMPTS},
+s AS (SELECT base_exam_id, user_exam_id, started_at, sequences.counts.passed / sequences.counts.total AS share FROM u
+      WHERE base_exam_id IS NOT NULL AND user_exam_id IS NOT NULL AND sequences.counts.total > 0
+        AND sequences.counts.passed IS NOT NULL
+        AND regexp_full_match(started_at, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9:]{{8}}\\.[0-9]{{3}}Z')
+        AND try_strptime(started_at, '%Y-%m-%dT%H:%M:%S.%gZ') IS NOT NULL),
+t AS (SELECT base_exam_id, first(share ORDER BY started_at, share) AS a, last(share ORDER BY started_at, share) AS b
+      FROM s GROUP BY base_exam_id, user_exam_id HAVING count(*) > 1)
+SELECT base_exam_id, count(*) AS takers, avg(a) AS mean_first_share, avg(b) AS mean_last_share,
+       round(avg(b - a), 9) AS mean_change FROM t GROUP BY 1"""
+
+QUESTION_DISCRIMINATION_SQL = f"""{_ATTEMPTS},
+q AS (SELECT base_exam_id, sequences.questions AS qs, unnest(sequences.questions) AS q FROM u
+      WHERE base_exam_id IS NOT NULL AND len(sequences.questions) >= 2),
+r AS (SELECT base_exam_id, q.question_id AS question_id, q.correct AS correct,
+             (len(list_filter(qs, lambda x: x.correct)) - q.correct::INT) / (len(qs) - 1) AS rest
+      FROM q WHERE q.question_id IS NOT NULL AND q.correct IS NOT NULL)
+SELECT base_exam_id, question_id, count(*) FILTER (WHERE correct) AS right_answers,
+       count(*) FILTER (WHERE NOT correct) AS wrong_answers, avg(rest) FILTER (WHERE correct) AS rest_when_right,
+       avg(rest) FILTER (WHERE NOT correct) AS rest_when_wrong FROM r GROUP BY 1, 2"""

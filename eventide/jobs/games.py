@@ -20,6 +20,10 @@ from eventide.streaming.routing import route_and_register
 GAME_TOPIC = "game-events"
 EVENTS_TOPIC = "events"
 
+# Payload key -> column.
+EVENT_FIELDS = {"event_type": "event_type", "Host": "host", "Accept": "accept", "User-Agent": "user_agent",
+                "description": "description"}
+
 
 def game_topic(tables_dir: str) -> Topic:
     return Topic(GAME_TOPIC, path=table_path(tables_dir, GAME_MESSAGES))
@@ -142,6 +146,16 @@ def item_trade_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.item_trade_gaps(_messages(spark, tables_dir))
 
 
+def parse_event_fields(spark: SparkSession, tables_dir: str, fields: dict[str, str] | None = None) -> DataFrame:
+    """Chosen payload fields of every message as columns; by default the usual four and the description."""
+    return plans.event_fields(_messages(spark, tables_dir), fields or EVENT_FIELDS)
+
+
+def host_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly cohorts of hosts, and how many of each come back."""
+    return plans.host_retention(_messages(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 # Bodies are parsed only when they are valid JSON objects; fields are read by exact key.
 
@@ -259,3 +273,15 @@ c AS (SELECT host, item, count(*) FILTER (WHERE d > 0) AS bought, count(*) FILTE
 SELECT c.host, c.item, bought, sold, coalesce(matched, 0) AS matched, unmatched_sells,
        bought - coalesce(matched, 0) AS held, mean_hold_seconds, max_hold_seconds
 FROM c LEFT JOIN t USING (host, item)"""
+
+PARSE_EVENT_FIELDS_SQL = f"""{_PARSED}
+SELECT "partition", "offset", et AS event_type, h AS host, acc AS accept, ua AS user_agent,
+       doc ->> '$."description"' AS description FROM r WHERE parsed"""
+
+HOST_RETENTION_SQL = f"""{_PARSED},
+a AS (SELECT DISTINCT h, CAST(date_trunc('month', "timestamp" AT TIME ZONE 'UTC') AS DATE) AS m FROM r
+      WHERE parsed AND h IS NOT NULL AND "timestamp" IS NOT NULL),
+c AS (SELECT h, m, min(m) OVER (PARTITION BY h) AS cohort FROM a),
+n AS (SELECT cohort, CAST(datediff('month', cohort, m) AS INT) AS after, count(*) AS active FROM c GROUP BY 1, 2)
+SELECT cohort AS cohort_month, after AS months_after, max(active) FILTER (WHERE after = 0) OVER (PARTITION BY cohort),
+       active AS active_hosts, active / max(active) FILTER (WHERE after = 0) OVER (PARTITION BY cohort) AS retention FROM n"""

@@ -138,6 +138,16 @@ def rebalancing_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.rebalancing_flows(_trips(spark, tables_dir))
 
 
+def rides_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rides per start hour, counting every ride, with weekdays and weekends apart."""
+    return plans.rides_per_hour(_trips(spark, tables_dir))
+
+
+def station_dwell_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long bikes stand at each station before they leave again."""
+    return plans.station_dwell_times(_trips(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 # Over views named like the tables. Hours and weekdays are taken in UTC; means
 # are the integer sum divided once; whole minutes round half away from zero.
@@ -260,3 +270,16 @@ m AS (SELECT start_station_id AS station_id, CAST(start_date AT TIME ZONE 'UTC'
 SELECT station_id, day, CAST(sum(o) AS BIGINT) AS departures, CAST(sum(i) AS BIGINT) AS arrivals,
        CAST(sum(o) - sum(i) AS BIGINT) AS net_outflow
 FROM m GROUP BY 1, 2"""
+
+RIDES_PER_HOUR_SQL = f"""{_T}
+SELECT {_HR} AS hr, count(*) AS rides, count(*) FILTER (WHERE {_WEEKDAY}) AS weekday_rides,
+       count(*) FILTER (WHERE NOT {_WEEKDAY}) AS weekend_rides
+FROM t WHERE start_date IS NOT NULL GROUP BY 1"""
+
+STATION_DWELL_TIMES_SQL = f"""{_T},
+n AS (SELECT *, lead(start_date) OVER w AS next_start, lead(start_station_id) OVER w AS next_station FROM t
+      WHERE bike_number IS NOT NULL WINDOW w AS (PARTITION BY bike_number ORDER BY start_date, trip_id)),
+s AS (SELECT end_station_id AS station_id, (epoch_us(next_start) - epoch_us(end_date)) / 60e6 AS minutes FROM n
+      WHERE next_station = end_station_id AND next_start >= end_date)
+SELECT station_id, count(*) AS stays, avg(minutes) AS mean_minutes, median(minutes) AS median_minutes,
+       max(minutes) AS longest_minutes FROM s GROUP BY 1"""

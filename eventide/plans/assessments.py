@@ -240,3 +240,50 @@ def question_difficulty_by_position(attempts: DataFrame) -> DataFrame:
         F.count(F.when(F.col("q.correct"), 1)).alias("correct_answers"))
     return counted.withColumn("correct_share", F.when(
         F.col("answered") > 0, F.col("correct_answers").cast("double") / F.col("answered")))
+
+
+def attempts_per_exam_taker(attempts: DataFrame) -> DataFrame:
+    """Attempts of each taker at each exam, single ones included; an unknown id is a value of its own."""
+    return (attempts.groupBy(F.col("base_exam_id").alias("exam"), F.col("user_exam_id").alias("user"))
+            .agg(F.count(F.lit(1)).alias("num_exams")))
+
+
+def exam_retake_improvement(attempts: DataFrame) -> DataFrame:
+    """Per exam, how the share of questions passed changes from a taker's first attempt to the last.
+
+    Only takers with several attempts that have a real start time and a
+    positive question count take part, and each weighs the same. Of attempts
+    that start together, the one with the lower share comes first.
+    """
+    counts = F.col("sequences.counts")
+    written = F.col("started_at").rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$")
+    start = F.when(written, F.try_to_timestamp("started_at", F.lit("yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")))
+    scored = attempts.filter(F.col("base_exam_id").isNotNull() & F.col("user_exam_id").isNotNull()
+                             & counts["passed"].isNotNull() & (counts["total"] > 0)).select(
+        "base_exam_id", "user_exam_id",
+        F.struct(start.alias("start"), (counts["passed"] / counts["total"]).alias("share")).alias("attempt"))
+    takers = (scored.filter(F.col("attempt.start").isNotNull()).groupBy("base_exam_id", "user_exam_id")
+              .agg(F.count(F.lit(1)).alias("n"), F.min("attempt").alias("first"), F.max("attempt").alias("last"))
+              .filter("n > 1"))
+    return takers.groupBy("base_exam_id").agg(
+        F.count(F.lit(1)).alias("takers"), F.avg("first.share").alias("mean_first_share"),
+        F.avg("last.share").alias("mean_last_share"),
+        F.round(F.avg(F.col("last.share") - F.col("first.share")), 9).alias("mean_change"))
+
+
+def question_discrimination(attempts: DataFrame) -> DataFrame:
+    """Per exam and question, how those who got it right and those who got it wrong did on the rest.
+
+    A sound question is mostly answered right by those who do well elsewhere.
+    Skipped questions count as not right in the rest of an attempt.
+    """
+    questions = F.col("sequences.questions")
+    answers = (attempts.filter(F.col("base_exam_id").isNotNull() & (F.size(questions) >= 2))
+               .select("base_exam_id", (F.size(questions) - 1).alias("others"),
+                       F.size(F.filter(questions, lambda q: q["correct"])).alias("right"), F.explode(questions).alias("q"))
+               .filter(F.col("q.question_id").isNotNull() & F.col("q.correct").isNotNull()))
+    rest = (F.col("right") - F.col("q.correct").cast("int")) / F.col("others")
+    right, wrong = F.col("q.correct"), ~F.col("q.correct")
+    return answers.groupBy("base_exam_id", F.col("q.question_id").alias("question_id")).agg(
+        F.count(F.when(right, 1)).alias("right_answers"), F.count(F.when(wrong, 1)).alias("wrong_answers"),
+        F.avg(F.when(right, rest)).alias("rest_when_right"), F.avg(F.when(wrong, rest)).alias("rest_when_wrong"))

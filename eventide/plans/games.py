@@ -326,3 +326,21 @@ def item_trade_gaps(messages: DataFrame) -> DataFrame:
             .select(*keys, "bought", "sold", F.coalesce("matched", F.lit(0)).alias("matched"), "unmatched_sells",
                     (F.col("bought") - F.coalesce("matched", F.lit(0))).alias("held"),
                     "mean_hold_seconds", "max_hold_seconds"))
+
+
+def host_retention(messages: DataFrame) -> DataFrame:
+    """Of the hosts first seen in a month, how many send messages again in each later month.
+
+    Messages are reduced to one row per host and month before anything is
+    ordered, so a busy host weighs no more than a quiet one.
+    """
+    active = (parse_events(messages).filter(F.col("doc.Host").isNotNull() & F.col("timestamp").isNotNull())
+              .select(F.col("doc.Host").alias("host"), F.trunc("timestamp", "month").alias("month")).distinct())
+    cohort = F.min("month").over(Window.partitionBy("host"))
+    later = F.months_between("month", "cohort_month").cast("int")
+    counted = (active.withColumn("cohort_month", cohort).groupBy("cohort_month", later.alias("months_after"))
+               .agg(F.count(F.lit(1)).alias("active_hosts")))
+    size = F.max(F.when(F.col("months_after") == 0, F.col("active_hosts"))).over(Window.partitionBy("cohort_month"))
+    return counted.withColumn("cohort_hosts", size).select(
+        "cohort_month", "months_after", "cohort_hosts", "active_hosts",
+        (F.col("active_hosts") / F.col("cohort_hosts")).alias("retention"))

@@ -13,7 +13,7 @@ only after its size has been checked.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.numbers import mean_minutes, rounded_mean_minutes
@@ -102,6 +102,15 @@ def popular_hours(trips: DataFrame, days: str = "all", k: int | None = None) ->
     return top_k(counted, k, F.desc_nulls_last("popularTime"), F.asc_nulls_last("hr"))
 
 
+def rides_per_hour(trips: DataFrame) -> DataFrame:
+    """Rides that start in each hour of the day, in all, on weekdays and at weekends; every ride counts."""
+    weekday = is_weekday("start_date")
+    return (unique_trips(trips.filter(F.col("start_date").isNotNull()), "start_date")
+            .groupBy(hour_of("start_date").alias("hr"))
+            .agg(F.count(F.lit(1)).alias("rides"), F.count(F.when(weekday, 1)).alias("weekday_rides"),
+                 F.count(F.when(~weekday, 1)).alias("weekend_rides")))
+
+
 # ---------------------------------------------------------------- durations
 
 def trip_durations(trips: DataFrame, shape: str) -> DataFrame:
@@ -337,3 +346,31 @@ def station_name_conflicts(stations: DataFrame) -> DataFrame:
             .agg(F.sort_array(F.collect_list("name")).alias("names"))
             .withColumn("name_count", F.size("names").cast("long"))
             .filter(F.col("name_count") > 1))
+
+
+# ---------------------------------------------------------------- bikes standing at stations
+
+def station_dwell_times(trips: DataFrame) -> DataFrame:
+    """Per station, how long bikes stand there between an arrival and their next departure.
+
+    A bike that next departs from another station was moved, which makes no
+    stay. A fleet is small, so one bike's trips are ordered day by day; only
+    the first trip of each active day is carried back to the day before.
+    """
+    order = F.struct("start_date", "trip_id")
+    rides = unique_trips(trips.filter(F.col("bike_number").isNotNull()), "bike_number", "start_date", "end_date",
+                         "start_station_id", "end_station_id").withColumn("day", F.to_date("start_date"))
+    departure = F.struct("start_date", "start_station_id")
+    per_day = Window.partitionBy("bike_number", "day").orderBy("start_date", "trip_id")
+    first_of_day = rides.groupBy("bike_number", "day").agg(F.min_by(departure, order).alias("first"))
+    following = first_of_day.select(
+        "bike_number", "day", F.lead("first").over(Window.partitionBy("bike_number").orderBy("day")).alias("next_day"))
+    stays = (rides.withColumn("next", F.lead(departure).over(per_day)).join(following, ["bike_number", "day"])
+             .withColumn("next", F.coalesce("next", "next_day"))
+             .filter((F.col("next.start_station_id") == F.col("end_station_id"))
+                     & (F.col("next.start_date") >= F.col("end_date")))
+             .select(F.col("end_station_id").alias("station_id"),
+                     ((F.unix_micros("next.start_date") - F.unix_micros("end_date")) / F.lit(60e6)).alias("minutes")))
+    return stays.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("stays"), F.avg("minutes").alias("mean_minutes"),
+        F.median("minutes").alias("median_minutes"), F.max("minutes").alias("longest_minutes"))

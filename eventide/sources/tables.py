@@ -13,6 +13,7 @@ STATIONS = "stations"
 STATION_INFO = "station_info"
 STATION_STATUS = "station_status"
 ASSESSMENT_MESSAGES = "assessment_messages"
+RETAKE_MESSAGES = "retake_messages"
 ATTEMPT_EXPORTS = "attempt_exports"
 GAME_MESSAGES = "game_messages"
 WEB_REQUESTS = "web_requests"

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("trips", "stations", "station_info", "station_status", "assessment_messages",
+TABLES = ("trips", "stations", "station_info", "station_status", "assessment_messages", "retake_messages",
           "attempt_exports", "game_messages", "web_requests")
 
 

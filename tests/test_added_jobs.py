@@ -14,6 +14,13 @@ CASES = [
     ("station_capacity_pressure", stations.station_capacity_pressure, stations.STATION_CAPACITY_PRESSURE_SQL),
     ("question_difficulty_by_position", assessments.question_difficulty_by_position,
      assessments.QUESTION_DIFFICULTY_BY_POSITION_SQL),
+    ("rides_per_hour", trips.rides_per_hour, trips.RIDES_PER_HOUR_SQL),
+    ("station_dwell_times", trips.station_dwell_times, trips.STATION_DWELL_TIMES_SQL),
+    ("attempts_per_exam_taker", assessments.attempts_per_exam_taker, assessments.ATTEMPTS_PER_EXAM_TAKER_SQL),
+    ("exam_retake_improvement", assessments.exam_retake_improvement, assessments.EXAM_RETAKE_IMPROVEMENT_SQL),
+    ("question_discrimination", assessments.question_discrimination, assessments.QUESTION_DISCRIMINATION_SQL),
+    ("parse_event_fields", games.parse_event_fields, games.PARSE_EVENT_FIELDS_SQL),
+    ("host_retention", games.host_retention, games.HOST_RETENTION_SQL),
 ]
 
 
