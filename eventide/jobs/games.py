@@ -104,9 +104,16 @@ def stream_event_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running count of messages per event type from a checkpointed stream."""
     prepare(spark)
     root = run_folder(spark, "event_type_counts")
-    name = _database("event_type_counts")
-    stream_counts.start_type_counts(spark, game_topic(tables_dir), name, f"{root}/checkpoint").awaitTermination()
-    return stream_counts.current_type_counts(spark, name)
+    stream_counts.start_type_counts(spark, game_topic(tables_dir), f"{root}/counts", f"{root}/checkpoint").awaitTermination()
+    return stream_counts.current_type_counts(spark, f"{root}/counts")
+
+
+def stream_hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and active hosts per hour from a checkpointed stream, late messages in their own hour."""
+    prepare(spark)
+    root = run_folder(spark, "hourly_activity")
+    stream_counts.start_hourly_activity(spark, game_topic(tables_dir), f"{root}/seen", f"{root}/checkpoint").awaitTermination()
+    return stream_counts.hourly_activity(spark.read.parquet(f"{root}/seen"))
 
 
 def requests_to_events(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -285,3 +292,8 @@ c AS (SELECT h, m, min(m) OVER (PARTITION BY h) AS cohort FROM a),
 n AS (SELECT cohort, CAST(datediff('month', cohort, m) AS INT) AS after, count(*) AS active FROM c GROUP BY 1, 2)
 SELECT cohort AS cohort_month, after AS months_after, max(active) FILTER (WHERE after = 0) OVER (PARTITION BY cohort),
        active AS active_hosts, active / max(active) FILTER (WHERE after = 0) OVER (PARTITION BY cohort) AS retention FROM n"""
+
+STREAM_HOURLY_ACTIVITY_SQL = f"""{_PARSED},
+d AS (SELECT DISTINCT "partition", "offset", date_trunc('hour', "timestamp") AS hour_start, h FROM r
+      WHERE parsed AND "timestamp" IS NOT NULL)
+SELECT hour_start, count(*) AS events, count(DISTINCT h) AS active_hosts FROM d GROUP BY 1"""

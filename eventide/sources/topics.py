@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -75,28 +76,45 @@ def stream_topic(spark: SparkSession, topic: Topic, max_per_trigger: int | None
 def as_messages(df: DataFrame, topic: Topic, value: Column, extra: tuple[str, ...] = ()) -> DataFrame:
     """Keyless messages with ``value`` as the body, in the shape the sink expects.
 
-    A Kafka broker assigns partitions and offsets itself; a Parquet topic
-    records the writing task as the partition and, for batch writes, a
-    per-task increasing id as the offset (streamed writes leave it to the
-    reader, as ids are not stable across micro-batches).
+    A Kafka broker assigns partitions and offsets itself. A Parquet topic
+    records the writing task as the partition and, for batch writes, the
+    place within the task as the offset; streamed rows have no offset.
     """
     body = value.cast("binary")
     if topic.is_kafka:
         return df.select(F.lit(None).cast("binary").alias("key"), body.alias("value"),
                          F.lit(topic.name).alias("topic"))
+    # The lower 33 bits of the generated id count the rows of a task.
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
     return df.select(F.lit(None).cast("binary").alias("key"), body.alias("value"),
                      F.lit(topic.name).alias("topic"), F.spark_partition_id().alias("partition"),
-                     (F.lit(None).cast("long") if df.isStreaming else F.monotonically_increasing_id()).alias("offset"),
+                     (F.lit(None).cast("long") if df.isStreaming else place).alias("offset"),
                      F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"), *extra)
 
 
 def publish(df: DataFrame, topic: Topic, value: Column) -> None:
-    """Publish one keyless message per row."""
+    """Publish one keyless message per row; offsets go on from the last in each partition."""
     messages = as_messages(df, topic, value)
     if topic.is_kafka:
         messages.write.format("kafka").options(**topic.options).save()
-    else:
-        messages.write.mode("append").parquet(topic.path)
+        return
+    following = _following_offsets(df.sparkSession, topic)
+    if following:
+        start = F.create_map(*[F.lit(x) for pair in following.items() for x in pair])
+        messages = messages.withColumn("offset", F.col("offset") + F.coalesce(start[F.col("partition")], F.lit(0)))
+    messages.write.mode("append").parquet(topic.path)
+
+
+def _following_offsets(spark: SparkSession, topic: Topic) -> dict[int, int]:
+    """The next offset of every partition of a Parquet topic; none where nothing was published yet."""
+    try:
+        published = spark.read.schema(ENVELOPE_SCHEMA).parquet(topic.path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return {}
+        raise
+    last = published.groupBy("partition").agg(F.max("offset").alias("last")).filter("last is not null").collect()
+    return {row.partition: row.last + 1 for row in last}
 
 
 def publish_stream(df: DataFrame, topic: Topic, value: Column, checkpoint: str,

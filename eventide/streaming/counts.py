@@ -5,12 +5,15 @@ so a restart resumes them. The aggregation is Spark's own streaming
 aggregate: each micro-batch is pre-aggregated per task before its shuffle,
 so a type carrying most of the traffic never lands whole in one task.
 
-Two sinks are offered. ``start_type_counts`` keeps the full, current table in
-complete mode in a named in-memory table (one row per event type), for
-interactive use and tests. ``publish_type_counts`` sends only the counts
-that changed in each trigger (update mode) to a topic, keyed by event type,
-so a compacted topic holds the latest count per type without any table on
-the driver.
+Two sinks are offered. ``start_type_counts`` stores the full counts of each
+trigger as rows of a table, so they outlast the query and never gather on the
+driver. ``publish_type_counts`` sends only the counts that changed in each
+trigger (update mode) to a topic, keyed by event type, so a compacted topic
+holds the latest count per type.
+
+``start_hourly_activity`` lands what an hourly report needs of each message.
+Messages may come any time late, and hosts are counted exactly, so the report
+is made from the landed rows and not from state that would have to be kept forever.
 """
 
 from __future__ import annotations
@@ -19,20 +22,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventide.plans.games import event_type_counts
+from eventide.plans.games import event_type_counts, parse_events
 from eventide.sources.topics import Topic, stream_topic
+from eventide.streaming.sinks import land_stream
 
 
-def start_type_counts(spark: SparkSession, topic: Topic, query_name: str, checkpoint: str,
+def start_type_counts(spark: SparkSession, topic: Topic, table: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
-    counts = event_type_counts(stream_topic(spark, topic))
-    return (counts.writeStream.format("memory").queryName(query_name).outputMode("complete")
+    """Append the counts after each trigger to the Parquet folder ``table``, numbered by trigger.
+
+    A trigger that is repeated after a failure stores the same rows again.
+    """
+    def store(counts: DataFrame, batch: int) -> None:
+        counts.withColumn("batch", F.lit(batch).cast("long")).write.mode("append").parquet(table)
+
+    return (event_type_counts(stream_topic(spark, topic)).writeStream.outputMode("complete").foreachBatch(store)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def current_type_counts(spark: SparkSession, query_name: str) -> DataFrame:
-    return spark.table(query_name)
+def current_type_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The counts after the last trigger that stored any, also when no query runs."""
+    stored = spark.read.schema("event_type string, events long, batch long").parquet(table)
+    last = stored.agg(F.max("batch")).first()[0]
+    return stored.filter(F.col("batch") == F.lit(last)).drop("batch").distinct()
+
+
+def start_hourly_activity(spark: SparkSession, topic: Topic, table: str, checkpoint: str,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Land position, hour and host of every message that is one JSON object."""
+    seen = parse_events(stream_topic(spark, topic)).filter(F.col("doc").isNotNull() & F.col("timestamp").isNotNull())
+    rows = seen.select("partition", "offset", F.date_trunc("hour", "timestamp").alias("hour_start"),
+                       F.col("doc.Host").alias("host"))
+    return land_stream(rows, table, checkpoint, trigger)
+
+
+def hourly_activity(landed: DataFrame) -> DataFrame:
+    """Events and distinct hosts per hour; a message delivered again counts once."""
+    messages = landed.dropDuplicates(["partition", "offset"])
+    return messages.groupBy("hour_start").agg(F.count(F.lit(1)).alias("events"),
+                                              F.count_distinct("host").alias("active_hosts"))
 
 
 def publish_type_counts(spark: SparkSession, topic: Topic, counts_topic: Topic, checkpoint: str,

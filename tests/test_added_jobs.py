@@ -20,6 +20,7 @@ CASES = [
     ("exam_retake_improvement", assessments.exam_retake_improvement, assessments.EXAM_RETAKE_IMPROVEMENT_SQL),
     ("question_discrimination", assessments.question_discrimination, assessments.QUESTION_DISCRIMINATION_SQL),
     ("parse_event_fields", games.parse_event_fields, games.PARSE_EVENT_FIELDS_SQL),
+    ("stream_hourly_activity", games.stream_hourly_activity, games.STREAM_HOURLY_ACTIVITY_SQL),
     ("host_retention", games.host_retention, games.HOST_RETENTION_SQL),
 ]
 

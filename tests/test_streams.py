@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventide.plans import games
 from eventide.plans.requests import requests_to_events
 from eventide.sources import catalog
-from eventide.sources.topics import ENVELOPE_SCHEMA, Topic
+from eventide.sources.topics import ENVELOPE_SCHEMA, Topic, publish, read_topic
 from eventide.streaming import counts, requests, routing
 
 UTC = dt.timezone.utc
@@ -56,11 +56,27 @@ def test_type_counts_carry_over_restarts(spark, tmp_path):
     source, ckpt = str(tmp_path / "topic"), str(tmp_path / "ckpt")
     topic = Topic("game-events", path=source)
     _envelopes(spark, FIRST, 0).write.mode("append").parquet(source)
-    counts.start_type_counts(spark, topic, "type_counts_test", ckpt).awaitTermination()
+    table = str(tmp_path / "counts")
+    counts.start_type_counts(spark, topic, table, ckpt).awaitTermination()
     _envelopes(spark, SECOND, 100).write.mode("append").parquet(source)
-    counts.start_type_counts(spark, topic, "type_counts_test2", ckpt).awaitTermination()
-    got = {r.event_type: r.events for r in counts.current_type_counts(spark, "type_counts_test2").collect()}
-    assert got == {"purchase_sword": 2, "join_guild": 1, "default": 1, None: 1, "sell_knife": 1, "mystery": 1}
+    for _ in range(2):  # the second restart finds no new message
+        counts.start_type_counts(spark, topic, table, ckpt).awaitTermination()
+        got = {r.event_type: r.events for r in counts.current_type_counts(spark, table).collect()}
+        assert got == {"purchase_sword": 2, "join_guild": 1, "default": 1, None: 1, "sell_knife": 1, "mystery": 1}
+
+
+def test_published_offsets_go_on_from_the_last(spark, tmp_path):
+    topic = Topic("events", path=str(tmp_path / "topic"))
+    for first in (0, 100, 200):
+        bodies = spark.range(first, first + 50, numPartitions=3).selectExpr("cast(id as string) body")
+        publish(bodies, topic, bodies["body"])
+    rows = read_topic(spark, topic).selectExpr("partition", "offset", "cast(cast(value as string) as int) v").collect()
+    assert len({(r.partition, r.offset) for r in rows}) == len(rows) == 150
+    for partition in {r.partition for r in rows}:
+        own = sorted((r.offset, r.v) for r in rows if r.partition == partition)
+        assert [offset for offset, _ in own] == list(range(len(own)))
+        assert [v for _, v in own] == sorted(v for _, v in own)
+    assert read_topic(spark, topic, 0, 5).count() == 15
 
 
 def test_request_stream_matches_batch_and_restarts_cleanly(spark, tmp_path):
