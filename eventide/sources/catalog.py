@@ -16,10 +16,16 @@ BASE_TABLE = "game_events"
 
 
 def register_external_table(spark: SparkSession, name: str, path: str, schema_ddl: str,
-                            partitioned_by: tuple[str, ...] = ()) -> None:
-    """Expose a Parquet folder as a catalog table, if not registered yet."""
+                            partitioned_by: tuple[str, ...] = (), stream_sink: bool = False) -> None:
+    """Expose a Parquet folder as a catalog table, if not registered yet.
+
+    Partitions that a batch job wrote are looked up each time this is called.
+    The folder of a ``stream_sink`` lists its own files and needs no lookup.
+    """
     parts = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema_ddl}) USING parquet{parts} LOCATION '{path}'")
+    if partitioned_by and not stream_sink:
+        spark.catalog.recoverPartitions(name)
 
 
 def register_event_tables(spark: SparkSession, sink: str, database: str,
@@ -32,7 +38,7 @@ def register_event_tables(spark: SparkSession, sink: str, database: str,
     from eventide.plans.games import EVENT_COLUMNS, EVENT_TABLES
     location = database_location or f"{sink.rstrip('/').rsplit('/', 1)[0]}/catalog/{database}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    register_external_table(spark, f"{database}.{BASE_TABLE}", sink, EVENT_TABLE_DDL, ("table_name",))
+    register_external_table(spark, f"{database}.{BASE_TABLE}", sink, EVENT_TABLE_DDL, ("table_name",), stream_sink=True)
     columns = ", ".join(EVENT_COLUMNS)
     for table in EVENT_TABLES:
         spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.{table} AS "
