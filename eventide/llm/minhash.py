@@ -123,22 +123,25 @@ def _close(x: str, y: str, similarity: float) -> Column:
 def _across_groups(placed: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """(a, b) pairs of texts in different groups that may still be similar; none that are similar are missed.
 
-    Two similar texts share one of their rarest word runs, if each is searched
-    by as many of these as it may have beyond what they must have in common.
-    So passages that many texts quote don't make pairs of them.
+    Only word runs that several groups know can be common to such texts. Each
+    text lists these from the rarest on. The first run that two texts share
+    must leave both enough others for the overlap they need, so a text is
+    searched by its first few only. Neither a passage that many texts quote nor
+    many altered copies of one text make pairs of all of them.
     """
     each = placed.join(texts, "node").select("node", "component", "size", F.explode("runs").alias("run"))
-    known = each.groupBy("run").agg(F.count("*").alias("n"), (F.min("component") != F.max("component")).alias("mixed"))
-    beyond = (F.col("size") - F.ceil(similarity * F.col("size") - 1e-9) + 1).cast("int")
-    rare = (each.join(known, "run").groupBy("node", "component", "size")
-            .agg(F.array_sort(F.collect_list(F.struct("n", "run", "mixed"))).alias("runs"))
-            .select("node", "component", "size", F.inline(F.slice("runs", F.lit(1), beyond)))
-            .filter("mixed").drop("n", "mixed"))
-    rare = settled(rare)
-    left, right = (rare.select("run", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "component")))
+    known = each.groupBy("run").agg(F.count("*").alias("n"), F.min("component").alias("low"),
+                                    F.max("component").alias("high")).filter("low != high")
+    rare = settled(each.join(known.select("run", "n"), "run").groupBy("node", "component", "size")
+                   .agg(F.array_sort(F.collect_list(F.struct("n", "run"))).alias("runs"))
+                   .select("node", "component", "size", F.size("runs").alias("common"), F.posexplode("runs").alias("place", "at"))
+                   .select("node", "component", "size", "at.run", (F.col("common") - F.col("place")).alias("common"))
+                   .filter(F.col("common") >= similarity * F.col("size") - 1e-9))
+    left, right = (rare.select("run", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "component", "common")))
                    for side in ("a", "b"))
+    needed = similarity / (1 + similarity) * (F.col("size_a") + F.col("size_b")) - 1e-9
     return left.join(right, "run").filter(
-        (F.col("component_a") < F.col("component_b")) & _close("size_a", "size_b", similarity)).select(
+        (F.col("component_a") < F.col("component_b")) & (F.least("common_a", "common_b") >= needed)).select(
         F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
@@ -163,8 +166,13 @@ def near_duplicates(docs: DataFrame, key_col: str = "doc_id", text_col: str = "t
     copies = settled(rows.filter("size > 0").groupBy(*content).agg(F.min("row").alias("node"), F.min("key").alias("key")))
     members = rows.select(F.col("row").alias("node"), "size", "bands").join(copies.select("node"), "node", "left_semi").select(
         "node", "size", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("n"), F.min(F.struct("node", "size")).alias("first")).filter("n > 1")
-    members = settled(members.join(shared.drop("n"), "band"))
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    members = settled(members.join(shared, "band"))
+    # A text that shares its bands with the most others is the likeliest source of copies, so it stands for its bands.
+    weight = members.groupBy("node").agg(F.sum("n").alias("weight"))
+    centre = members.join(weight, "node").groupBy("band").agg(
+        F.max_by(F.struct("node", "size"), F.struct("weight", -F.col("node"))).alias("first"))
+    members = settled(members.drop("n").join(centre, "band"))
 
     # First every text of a band is compared with one of them; what that joins needs no more comparing.
     nodes = settled(members.select("node").distinct())
