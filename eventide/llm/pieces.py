@@ -41,7 +41,8 @@ class _Text:
             power[1:] = base
             np.cumprod(power, out=power)
         self.inverse = powers[1]
-        self.total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(codes + np.uint64(1)) * powers[0][:-1], dtype=np.uint64)])
+        letters = mix(codes + np.uint64(1)) * powers[0][:-1]
+        self.total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters, dtype=np.uint64)])
 
     def hashes(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
         return (self.total[stop] - self.total[start]) * self.inverse[start]
@@ -58,7 +59,7 @@ class PieceModel:
     keys: np.ndarray
     ids: np.ndarray
     scores: np.ndarray
-    # How many pieces have a key's score: only then may all its places be joined at once.
+    # Whether a key's score is its own: only then may all its places be joined at once.
     alone: np.ndarray
     neighbours: np.ndarray
     spans_words: bool
@@ -221,7 +222,7 @@ class PieceModel:
 
     def decode(self, ids: np.ndarray, first: np.ndarray) -> list[str]:
         """The text of each list of ids; broken UTF-8 becomes replacement characters."""
-        place, source = spread(self.first, ids)
+        place, _ = spread(self.first, ids)
         data = self.data[place].tobytes()
         ends = np.append(0, np.cumsum(self.first[ids + 1] - self.first[ids]))[first]
         texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:], strict=True)]

@@ -73,11 +73,12 @@ def write_warc(pages: DataFrame, folder: str, key_col: str = "page_id", url_col:
         F.concat(F.lit("Content-Length: "), F.col("size"))), F.lit(BREAK * 2))).otherwise("")
     block = F.concat(http.cast("binary"), data)
     named = lambda name, value: F.concat(F.lit(f"{name}: "), value)
+    part_id = F.concat(F.lit(f"<{ID_PREFIX}"), F.coalesce(F.col("key").cast("string"), F.lit("")), F.lit("#"),
+                       F.col("chunk"), F.lit(">"))
     header = _lines(
         "WARC/1.1",
         named("WARC-Type", F.when(~first, "continuation").when(F.col("revisit"), "revisit").otherwise("response")),
-        named("WARC-Record-ID", F.when(first, _uri(F.col("key"))).otherwise(
-            F.concat(F.lit(f"<{ID_PREFIX}"), F.coalesce(F.col("key").cast("string"), F.lit("")), F.lit("#"), F.col("chunk"), F.lit(">")))),
+        named("WARC-Record-ID", F.when(first, _uri(F.col("key"))).otherwise(part_id)),
         named("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         named("WARC-Target-URI", F.col("url")),
         F.when(first, named("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest"))),
@@ -159,6 +160,10 @@ def read_warc(spark: SparkSession, folder: str, keep_data: bool = True, chunk_by
     """
     small_batches(spark)
 
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        columns = [pa.array(column, field.type) for column, field in zip(zip(*rows), _CHUNKS)]
+        return pa.RecordBatch.from_arrays(columns, schema=_CHUNKS)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines = (line for batch in batches for line in batch.column(0).to_pylist())
         rows, held = [], 0
@@ -166,10 +171,10 @@ def read_warc(spark: SparkSession, folder: str, keep_data: bool = True, chunk_by
             rows.append(row)
             held += len(row[-1] or b"")
             if len(rows) >= 1000 or held >= 8 * chunk_bytes:
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _CHUNKS)], schema=_CHUNKS)
+                yield batch_of(rows)
                 rows, held = [], 0
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _CHUNKS)], schema=_CHUNKS)
+            yield batch_of(rows)
 
     text = spark.read.schema("value string").option("lineSep", BREAK).text(folder)
     return text.select(F.col("value").cast("binary")).mapInArrow(read, _CHUNK_COLUMNS)
