@@ -11,8 +11,7 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructField,
-                               StructType)
+from pyspark.sql.types import (ArrayType, BooleanType, DataType, DoubleType, LongType, StructField, StructType)
 
 # Follows a document that is parsed together with it, to show that the document ended there.
 _END = "_end"
