@@ -267,8 +267,8 @@ def item_trade_gaps(messages: DataFrame) -> DataFrame:
     so the k-th matched sale pairs with the k-th purchase. Running sums and
     minimums are computed within (host, item, minute) buckets and carried
     across buckets from one summary row per bucket, so no step orders all
-    events of a busy host in one task; the pairing is an equi-join on
-    (host, item, k), whose keys are unique.
+    events of a busy host in one task; grouping by (host, item, k) then
+    brings each purchase and its sale together.
     """
     kinds = F.create_map(*[F.lit(x) for k, (item, _) in TRADES.items() for x in (k, item)])
     signs = F.create_map(*[F.lit(x) for k, (_, sign) in TRADES.items() for x in (k, sign)])
@@ -303,29 +303,20 @@ def item_trade_gaps(messages: DataFrame) -> DataFrame:
     low_after = F.least(low_before, total)
     buys_so_far = F.col("buys_before") + F.col("buys_in")
     sells_so_far = buys_so_far - total
-    marked = placed.select(
-        *keys, "ts", "d",
-        F.when(F.col("d") > 0, buys_so_far).alias("buy_no"),
-        F.when((F.col("d") < 0) & (total >= low_before), sells_so_far + low_after).alias("match_no"),
-        ((F.col("d") < 0) & (total < low_before)).alias("unmatched"))
-    buys = marked.filter(F.col("buy_no").isNotNull()).select(*keys, F.col("buy_no").alias("k"),
-                                                              F.col("ts").alias("bought_at"))
-    sells = marked.filter(F.col("match_no").isNotNull()).select(*keys, F.col("match_no").alias("k"),
-                                                                 F.col("ts").alias("sold_at"))
-    holds = (sells.join(buys, [*keys, "k"], "inner")
-             .select(*keys, (F.unix_micros("sold_at") - F.unix_micros("bought_at")).alias("us")))
-    counts = marked.groupBy(*keys).agg(
-        F.count(F.when(F.col("d") > 0, 1)).alias("bought"), F.count(F.when(F.col("d") < 0, 1)).alias("sold"),
-        F.count(F.when(F.col("unmatched"), 1)).alias("unmatched_sells"))
+    # A purchase and the sale that takes it have the same number; unmatched sales have none.
+    number = F.when(F.col("d") > 0, buys_so_far).when(total >= low_before, sells_so_far + low_after)
+    numbered = placed.select(*keys, number.alias("k"), F.when(F.col("d") > 0, F.unix_micros("ts")).alias("bought_at"),
+                             F.when(F.col("d") < 0, F.unix_micros("ts")).alias("sold_at"))
+    trades = numbered.groupBy(*keys, "k").agg(
+        F.count("bought_at").alias("bought"), F.count("sold_at").alias("sold"),
+        F.when(F.col("k").isNotNull(), F.max("sold_at") - F.max("bought_at")).alias("us"))
     # the mean is the integer microsecond total divided once, so it does not depend on summation order
-    times = holds.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("matched"),
-        (F.sum("us").cast("double") / (F.count(F.lit(1)) * F.lit(1e6))).alias("mean_hold_seconds"),
+    return trades.groupBy(*keys).agg(
+        F.sum("bought").alias("bought"), F.sum("sold").alias("sold"), F.count("us").alias("matched"),
+        F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("sold"))), F.lit(0)).alias("unmatched_sells"),
+        (F.sum("bought") - F.count("us")).alias("held"),
+        (F.sum("us").cast("double") / F.nullif(F.count("us") * F.lit(1e6), F.lit(0.0))).alias("mean_hold_seconds"),
         (F.max("us") / F.lit(1e6)).alias("max_hold_seconds"))
-    return (counts.join(times, keys, "left")
-            .select(*keys, "bought", "sold", F.coalesce("matched", F.lit(0)).alias("matched"), "unmatched_sells",
-                    (F.col("bought") - F.coalesce("matched", F.lit(0))).alias("held"),
-                    "mean_hold_seconds", "max_hold_seconds"))
 
 
 def host_retention(messages: DataFrame) -> DataFrame:

@@ -52,10 +52,19 @@ def test_station_lookup_is_broadcast_after_the_size_check(spark, sf0001):
 
 def test_host_filter_reaches_the_parse_once(spark, sf0001):
     plan = plan_of(games.events_for_host(spark, sf0001))
-    assert plan.count("json_tuple") == 1
+    assert plan.count("from_json") == 1
     assert _read_schemas(plan) == ["struct<value:binary,timestamp:timestamp>"]
 
 
+def test_ordered_event_reports_shuffle_no_bodies(spark, sf0001):
+    for report in (games.guild_memberships, games.item_trade_gaps):
+        plan = plan_of(report(spark, sf0001))
+        # once for the events and once for their summary per minute, which run as one reused shuffle
+        assert plan.count("from_json") == 2
+        exchanged = [part.split("Arguments")[0] for part in plan.split("\n\n") if ") Exchange" in part]
+        assert exchanged and not any("value#" in part or "_text#" in part for part in exchanged)
+
+
 def test_topic_range_is_pushed_to_the_scan(spark, sf0001):
     plan = plan_of(assessments.read_assessment_range(spark, sf0001, 10, 20))
     assert "GreaterThanOrEqual(offset,10)" in plan and "LessThan(offset,20)" in plan
