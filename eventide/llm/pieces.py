@@ -25,6 +25,8 @@ from eventide.sources.tables import read_table
 
 SPACE = "▁"
 _POWER = 0x2545F4914F6CDD1D
+_LEADING_BITS = 18
+_SHIFT = np.uint64(64 - _LEADING_BITS)
 _NORMAL, _UNKNOWN, _CONTROL, _USER, _BYTE = 1, 2, 3, 4, 6
 _UNIGRAM, _BPE = 1, 2
 # What an unknown character costs more than the least likely piece.
@@ -57,6 +59,9 @@ class PieceModel:
     """The pieces of a model: sorted hashes with ids and scores, and the bytes that each id stands for."""
 
     keys: np.ndarray
+    # The first key for each value of the leading bits, and the most keys that one value has.
+    begins: np.ndarray
+    most: int
     ids: np.ndarray
     scores: np.ndarray
     # Whether a key's score is its own: only then may all its places be joined at once.
@@ -102,7 +107,9 @@ class PieceModel:
                 data.append(piece.piece.replace(SPACE, " ").encode() if piece.type in (_NORMAL, _USER) else b"")
         neighbours = np.unique((joined.codes[:-1] << np.uint64(32) | joined.codes[1:])[within])
         left, right = neighbours >> np.uint64(32), neighbours & np.uint64(0xFFFFFFFF)
-        return cls(keys[order], np.array(usable)[order], scores, (n == 1)[at], neighbours,
+        leading = (keys[order] >> _SHIFT).astype(np.int64)
+        begins = np.minimum(np.searchsorted(leading, np.arange(1 << _LEADING_BITS)), len(keys) - 1)
+        return cls(keys[order], begins, int(np.bincount(leading).max()), np.array(usable)[order], scores, (n == 1)[at], neighbours,
                    bool(((left != ord(SPACE)) & (right == ord(SPACE))).any()), max(map(len, names)),
                    kind == _UNIGRAM, spec.add_dummy_prefix,
                    next(i for i, p in enumerate(model.pieces) if p.type == _UNKNOWN),
@@ -110,9 +117,14 @@ class PieceModel:
                    np.cumsum([0, *map(len, data)]))
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
-        """The place of each hash among the keys, or -1."""
-        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-        return np.where(self.keys[at] == hashes, at, -1)
+        """The place of each hash among the sorted keys, or -1: the leading bits tell where to begin."""
+        at = self.begins[hashes >> _SHIFT]
+        found = np.where(self.keys[at] == hashes, at, -1)
+        for step in range(1, self.most):
+            open_ = np.flatnonzero(found < 0)
+            further = np.minimum(at[open_] + step, len(self.keys) - 1)
+            found[open_] = np.where(self.keys[further] == hashes[open_], further, -1)
+        return found
 
     def _known(self, pairs: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.neighbours, pairs), len(self.neighbours) - 1)
@@ -169,16 +181,19 @@ class PieceModel:
     def _join_best(self, text: _Text, unit: np.ndarray) -> np.ndarray:
         """Where the pieces begin after joining, in every unit, the best neighbours again and again."""
         begin, done = np.arange(len(unit)), []
+        unit_stop = np.cumsum(np.bincount(unit))
         while len(begin):
             # Each unit's characters stay together, so its last piece ends where the next unit's text begins.
             own = unit[begin]
             pair = np.flatnonzero(own[1:] == own[:-1])
-            last = np.searchsorted(unit, own[pair + 1], "right")
+            last = unit_stop[own[pair]]
             following = np.minimum(pair + 2, len(begin) - 1)
             stop = np.where((pair + 2 < len(begin)) & (own[following] == own[pair]), begin[following], last)
             found = self.find(text.hashes(begin[pair], stop))
             pair, found = pair[found >= 0], found[found >= 0]
-            active = np.isin(own, own[pair])
+            going = np.zeros(len(unit_stop), bool)
+            going[own[pair]] = True
+            active = going[own]
             done.append(begin[~active])
             if not len(pair):
                 break
