@@ -33,6 +33,9 @@ EXTRA_LENGTH = 100
 # The ratios are kept in tables of this many hashed entries, whatever the corpus.
 TABLE_BITS = 21
 
+# The tables of a model, with what an entry holds that was never filled.
+_TABLES = {"runs": np.nan, "contexts": 0.0, "short_runs": np.nan, "short_contexts": 0.0}
+
 _LETTER = np.uint64(16)
 _SUFFIX = np.uint64(2**48 - 1)
 _PAIR = np.uint64(2**32 - 1)
@@ -68,6 +71,21 @@ class ToxicityModel:
     slope: float = 1.0
     intercept: float = 0.0
 
+    def __getstate__(self) -> dict:
+        """Only the filled entries travel to the tasks, a small part of the tables."""
+        state = dict(self.__dict__)
+        for name, missing in _TABLES.items():
+            filled = np.flatnonzero(~np.isnan(state[name]) & (state[name] != missing)).astype(np.int32)
+            state[name] = filled, state[name][filled]
+        return state
+
+    def __setstate__(self, state: dict) -> None:
+        for name, missing in _TABLES.items():
+            filled, values = state[name]
+            state[name] = np.full(1 << TABLE_BITS, missing, np.float32)
+            state[name][filled] = values
+        self.__dict__.update(state)
+
     @classmethod
     def fit(cls, runs: np.ndarray, counts: np.ndarray, pairs: np.ndarray, spread: np.ndarray) -> ToxicityModel:
         """From runs of four letters with ordinary and toxic counts, and the shared spread of letter pairs."""
@@ -167,6 +185,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, trainable: Column, text_col
     held = sample.filter(calibrates).select(evidence("text").alias("evidence"), "label").toArrow()
     if held.num_rows:
         model.calibrate(held["evidence"].to_numpy(), held["label"].to_numpy())
+    tables.destroy()
     return model
 
 

@@ -1,6 +1,8 @@
 """Held-out accuracy on made-up text, and rows that are odd."""
+import pickle
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,6 +41,8 @@ def shouted(words, pick):
 def test_toxicity(spark):
     docs, labels = made_up(spark, with_insults)
     model = fit_toxicity(docs, labels, F.col("doc_id") % 5 != 0, label_col="label")
+    texts = pa.array(["some zwox text", "", "pure text"])
+    assert (pickle.loads(pickle.dumps(model)).evidence(texts) == model.evidence(texts)).all()
     scored = score_toxicity(docs.withColumn("toxicity", F.lit("clash")), model)
     assert scored.filter("toxicity between 0 and 1").count() == docs.count()
     assert accuracy(scored, labels, "toxicity") >= 0.95
