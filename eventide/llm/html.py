@@ -9,6 +9,7 @@ are the whole regions that these lines fill.
 
 from __future__ import annotations
 
+import functools
 import re
 from html.parser import HTMLParser
 
@@ -31,27 +32,52 @@ ASIDE = frozenset("head title script style noscript template svg iframe object c
                   "button select textarea dialog".split())
 ROOTS = frozenset(["article", "main"])
 REGIONS = ROOTS | frozenset("body div section td center blockquote".split())
-# Words in a class, id or role that mark such elements where a page has none of the tags above.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Classes, ids and roles that mark such elements where a page has none of the tags above.
 MARKS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie "
                   "cookies copyright disqus footer header masthead menu nav navbar navigation newsletter notice notices "
                   "pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe "
                   "toolbar widget complementary contentinfo search".split())
 COMMENTS = frozenset("comment comments reply replies disqus".split())
-_WORD = re.compile(r"[a-z]+")
+# Words that only say where such an element stands or what it lists, as in "site-header" or "related-posts".
+# With any other word a name means something else: "no-sidebar", "search-algorithms".
+PLACES = frozenset("site page main post entry blog global primary secondary top bottom left right mobile sticky".split())
+LISTS = frozenset("area bar box buttons form icons items links list posts articles section signup thread".split())
+_WORD = re.compile(r"[^\W_]+")
 
+# How an element is set aside: by a name, so that an article inside counts again, or with all it holds.
+BY_NAME, WHOLLY = 1, 2
 
-def _set_aside(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
+
+@functools.lru_cache(10_000)
+def _marks(name: str) -> frozenset[str]:
+    """The marks that a single class, id or role consists of, if it is made of nothing else."""
+    words = [word for word in _WORD.findall(name.lower()) if not word.isdecimal()]
+    while words and words[0] in PLACES:
+        del words[0]
+    while words and words[-1] in LISTS:
+        del words[-1]
+    return frozenset(words) if MARKS.issuperset(words) else frozenset()
+
+
+def _set_aside(tag: str, attributes: list[tuple[str, str | None]]) -> int:
     if tag in ASIDE:
-        return True
+        return WHOLLY
     if tag in ("html", "body"):
-        return False
-    marks = COMMENTS if tag in ROOTS else MARKS
+        return 0
+    found = 0
     for name, value in attributes:
         if name == "hidden" or (name == "aria-hidden" and value == "true"):
-            return True
-        if name in ("class", "id", "role") and value and not marks.isdisjoint(_WORD.findall(value.lower())):
-            return True
-    return False
+            return WHOLLY
+        # The id of a heading or section is an anchor that repeats its title.
+        if name not in ("class", "id", "role") or not value or (name == "id" and tag in HEADINGS):
+            continue
+        for marks in map(_marks, value.split()):
+            if not marks.isdisjoint(COMMENTS) or ("related" in marks and tag not in ROOTS):
+                return WHOLLY
+            if marks and tag not in ROOTS and not (name == "id" and tag == "section"):
+                found = BY_NAME
+    return found
 
 
 class _Lines(HTMLParser):
@@ -61,11 +87,13 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int]] = []
         self.rooted: set[int] = set()
+        # Regions of articles inside elements that are set aside by name, with the article region around each or itself.
+        self.inner: dict[int, int] = {}
         self.text: list[str] = []
         self.tags = 0
         self.regions = 0
-        # Open elements that matter: (tag, whether it is set aside, region, whether in an article).
-        self.open: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]
+        # Open elements that matter: (tag, how it is set aside, region, whether in an article).
+        self.open: list[tuple[str, int, int, bool]] = [("", 0, 0, False)]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -73,19 +101,21 @@ class _Lines(HTMLParser):
             self.end_line()
         if tag in VOID:
             return
-        _, aside, region, rooted = self.open[-1]
-        starts_aside = not aside and _set_aside(tag, attrs)
-        if starts_aside:
+        _, outer, region, rooted = self.open[-1]
+        aside = outer if outer == WHOLLY else max(outer, _set_aside(tag, attrs))
+        if aside > outer:
             self.end_line()
-        if tag in REGIONS and not rooted:
+        if aside == BY_NAME and tag in ROOTS:
+            self.regions += 1
+            self.inner[self.regions] = region if rooted else self.regions
+            aside, region, rooted = 0, self.regions, True
+        elif tag in REGIONS and not rooted:
             self.regions += 1
             region, rooted = self.regions, tag in ROOTS
             if rooted:
                 self.rooted.add(region)
-        if starts_aside or tag in REGIONS or tag in ASIDE:
-            self.open.append((tag, aside or starts_aside, region, rooted))
-        elif aside or self.open[-1][0] == tag:
-            # Inside these, equal tags are counted so that the right end tag closes them.
+        # Inside elements that are set aside, and articles in them, all tags are kept so that the right end tag closes them.
+        if aside or tag in REGIONS or tag in ASIDE or region in self.inner:
             self.open.append((tag, aside, region, rooted))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -128,6 +158,25 @@ def _content(ratios: np.ndarray) -> np.ndarray:
     return smooth >= cut
 
 
+def _articles(page: _Lines) -> list[tuple[str, int, int]]:
+    """The lines of the page's articles, or of all that isn't set aside where it has none.
+
+    An article inside an element that is set aside by name can be the page's own, in an oddly named wrapper, or a
+    teaser for another page. It is taken for the former if it isn't much shorter than the rest.
+    """
+    rooted = any(region in page.rooted for _, _, region in page.lines)
+    # All lines outside such articles count together, as region -1.
+    sizes: dict[int, int] = {}
+    for text, _, region in page.lines:
+        if region in page.inner or not rooted or region in page.rooted:
+            group = region if region in page.inner else -1
+            sizes[group] = sizes.get(group, 0) + len(text)
+    enough = max(sizes.values(), default=0) / 2
+    return [(text, tags, page.inner.get(region, region)) for text, tags, region in page.lines
+            if (sizes[region] >= enough if region in page.inner
+                else region in page.rooted if rooted else sizes[-1] >= enough)]
+
+
 def main_text(html: str) -> str:
     """The text of a page's article: character references decoded, white space single, blocks joined by a blank."""
     last = html.rfind("<")
@@ -137,9 +186,7 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    lines = parser.lines
-    if any(region in parser.rooted for _, _, region in lines):
-        lines = [line for line in lines if line[2] in parser.rooted]
+    lines = _articles(parser)
     if not lines:
         return ""
     sizes = np.array([len(text) for text, _, _ in lines], float)

@@ -19,6 +19,16 @@ LONG = "A sentence of an article that goes on for a good while, as they do."
     (f"<article><p>{LONG}<form>name <input></form><aside>ad</aside><script>if (a</p>b) x()</script></p><p>End</article>",
      f"{LONG} End"),
     (f"<article><p>{LONG}</p><div class=comments><article><p>Great!</p></article></div></article>", LONG),
+    (f"<div class='elementor-widget-container'><p>{LONG}</p></div>", LONG),
+    (f"<div class='content no-sidebar'><article><p>{LONG}</p></article></div>", LONG),
+    (f"<div class=widget><ul><li>x<article><ul><li>{LONG}</li></ul><p>End</p></article>y</li></ul></div>", f"{LONG} End"),
+    (f"<main><h1>Title</h1><div class=sidebar>x<article><p>{LONG}</p></article></div></main>", f"Title {LONG}"),
+    (f"<div><p>{LONG}</p></div><div class=sidebar><article><p>Read more</p></article></div>", LONG),
+    (f"<div><p>{LONG}</p></div><div class=related-posts><article><p>{LONG}</p></article></div>", LONG),
+    (f"<div class=widget><div id=comments><article><p>{LONG}</p></article></div></div>", ""),
+    (f"<div class=site-header><p>{LONG}</p></div><div><p>{LONG} Ok.</p></div>", f"{LONG} Ok."),
+    (f"<article><section id=search-algorithms><h2 id=notice-period>Notice</h2><p>{LONG}</p></section>"
+     f"<section id=search><h2 id=copyright>Copyright</h2><p>{LONG}</p></section></article>", f"Notice {LONG} Copyright {LONG}"),
     ("<nav><div>x</div><p>y</nav>z", "z"),
     ("<nav>never closed", ""),
 ])
