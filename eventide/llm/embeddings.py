@@ -4,8 +4,9 @@ Each half of a vector has its own codebook, and the product of the two is a
 grid of cells. A vector is stored in the cell of its nearest codes. Its
 neighbours lie in that cell or close by, so a search visits cells in order of
 distance, going through both halves' sorted codes together, until those left
-are too far to hold more than a small share of the neighbours. Whatever is
-found that way is compared exactly.
+are too far to hold more than a small share of the neighbours. How far that is
+depends on the directions in which the vectors vary, and is tried on a sample.
+Whatever is found that way is compared exactly.
 """
 
 from __future__ import annotations
@@ -28,9 +29,15 @@ COSINE = 0.95
 FIT_ROWS = 16_000
 ROWS_PER_CELL = 128
 MOST_CODES = 1024
-# Cells are visited up to this many standard deviations of a neighbour's shift
-# towards them. At 2.5 nearly all neighbours are found even at the very threshold.
+# Cells are visited at least up to this many standard deviations of a neighbour's
+# shift towards them, as if neighbours differed equally in all dimensions.
 DEVIATIONS = 2.5
+# Most vectors vary in fewer directions, so the reach is widened until this share
+# of neighbours is found even at the very threshold, tried on so many vectors.
+RECALL = 0.98
+PROBES = 2000
+# Links within the sample count for the reach once there are so many of them.
+LEAST_LINKS = 50
 # At most about this many stored vectors meet as many searching ones in one task.
 TILE_ROWS = 2000
 
@@ -57,17 +64,56 @@ def _codes(rows: np.ndarray, size: int) -> np.ndarray:
     return codes
 
 
+def _at_threshold(rows: np.ndarray, others: np.ndarray, cosine: float) -> np.ndarray:
+    """Each of ``rows`` turned towards or away from one of ``others`` until the cosine is the given one.
+
+    They differ from ``rows`` in those directions in which the vectors differ from each other.
+    """
+    across = others - (others * rows).sum(1, keepdims=True) * rows
+    across /= np.maximum(np.linalg.norm(across, axis=1, keepdims=True), 1e-12)
+    across[::2] *= -1
+    return cosine * rows + math.sqrt(max(1 - cosine**2, 0)) * across
+
+
+def _furthest_links(probes: np.ndarray, rows: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """The furthest linked one of ``rows`` for each of ``probes``, its first rows, that has links."""
+    furthest = []
+    for start in range(0, len(probes), 200):
+        near = probes[start:start + 200] @ rows.T
+        near[near < cosine] = np.inf
+        near[np.arange(len(near)), np.arange(start, start + len(near))] = np.inf
+        furthest.append(np.where(np.isfinite(near.min(1)), near.argmin(1), -1))
+    furthest = np.concatenate(furthest)
+    return np.flatnonzero(furthest >= 0), furthest[furthest >= 0]
+
+
 @dataclass
 class MultiIndex:
     """Codebooks for the two halves of vectors of one length."""
 
     length: int
     codebooks: tuple[np.ndarray, np.ndarray]
+    reach: float = 0.0
 
     @classmethod
-    def fit(cls, rows: np.ndarray, size: int) -> MultiIndex:
+    def fit(cls, rows: np.ndarray, size: int, cosine: float) -> MultiIndex:
+        """Codebooks of ``size`` codes, and the reach that finds neighbours of at least ``cosine``, from unit vectors in random order."""
         half = (rows.shape[1] + 1) // 2
-        return cls(rows.shape[1], (_codes(rows[:, :half], size), _codes(rows[:, half:], size)))
+        index = cls(rows.shape[1], (_codes(rows[:, :half], size), _codes(rows[:, half:], size)))
+        probes = rows[:PROBES]
+        needed = [np.quantile(index._needed(probes, _at_threshold(probes, np.roll(rows, len(rows) // 2, 0)[:PROBES], cosine)), RECALL)]
+        linked, furthest = _furthest_links(probes, rows, cosine)
+        if len(linked) >= LEAST_LINKS:
+            needed.append(np.quantile(index._needed(rows[linked], rows[furthest]), RECALL))
+        index.reach = max(DEVIATIONS**2 * max(2 - 2 * cosine, 0) / index.length, *needed) + 1e-12
+        return index
+
+    def _needed(self, rows: np.ndarray, near: np.ndarray) -> np.ndarray:
+        """The reach with which a search for each of ``rows`` visits the cell of its neighbour in ``near``."""
+        (_, first), (_, second) = self._margins(rows)
+        a, b = np.divmod(self.home(near), len(self.codebooks[1]))
+        at = np.arange(len(rows))
+        return first[at, a] + second[at, b]
 
     def _margins(self, rows: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """Per half, the nearest code and the squared distance to the region of every code."""
@@ -84,9 +130,9 @@ class MultiIndex:
         (a, _), (b, _) = self._margins(rows)
         return a * len(self.codebooks[1]) + b
 
-    def visits(self, rows: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    def visits(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(row, cell) of every visit. Each code of one half goes with the nearest codes of the other that are in reach."""
-        reach = DEVIATIONS**2 * max(2 - 2 * cosine, 0) / self.length + 1e-12
+        reach = self.reach
         (_, first), (_, second) = self._margins(rows)
         row, a = np.nonzero(first <= reach)
         order = np.argsort(second, axis=1)
@@ -154,7 +200,7 @@ def near_duplicate_vectors(df: DataFrame, key_col: str = "vec_id", vector_col: s
     sample = _matrix((some if sizes["count"] > FIT_ROWS else nodes.filter(F.size("vector") == sizes["size"]))
                      .orderBy("hash1").select("vector").toArrow()["vector"])
     codes = max(1, min(MOST_CODES, len(sample), round(math.sqrt(sizes["count"] / ROWS_PER_CELL))))
-    index = spark.sparkContext.broadcast(MultiIndex.fit(sample, codes))
+    index = spark.sparkContext.broadcast(MultiIndex.fit(sample, codes, cosine))
 
     def place(batches: Iterator[pa.RecordBatch], visit: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,7 +211,7 @@ def near_duplicate_vectors(df: DataFrame, key_col: str = "vec_id", vector_col: s
                 at, cells = np.arange(rows.num_rows), np.full(rows.num_rows, -int(length))
                 if length == index.value.length:
                     unit = _matrix(rows.column("vector"))
-                    at, cells = index.value.visits(unit, cosine) if visit else (at, index.value.home(unit))
+                    at, cells = index.value.visits(unit) if visit else (at, index.value.home(unit))
                 for start in range(0, len(at), 10_000):
                     part = rows.take(pa.array(at[start:start + 10_000]))
                     yield pa.RecordBatch.from_arrays([*part.columns, pa.array(cells[start:start + 10_000], pa.int64())],

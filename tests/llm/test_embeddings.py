@@ -1,5 +1,6 @@
 import numpy as np
 
+from eventide.llm import embeddings
 from eventide.llm.embeddings import near_duplicate_vectors
 
 
@@ -40,6 +41,20 @@ def test_finds_nearly_all_links_and_no_others(spark):
     assert sum(got[key].component_id == component for key, (_, component) in true.items()) >= 0.98 * len(true)
 
 
+def test_finds_links_of_vectors_that_vary_in_few_directions(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "ROWS_PER_CELL", 4)
+    random = np.random.default_rng(5)
+    vectors, shifts = random.normal(size=(2, 1000, 12))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    shifts -= (shifts * vectors).sum(1, keepdims=True) * vectors
+    shifts /= np.linalg.norm(shifts, axis=1, keepdims=True)
+    near = 0.955 * vectors + np.sqrt(1 - 0.955**2) * shifts
+    rows = np.concatenate([vectors, near]) @ np.linalg.qr(random.normal(size=(256, 12)))[0].T
+    true = (rows @ rows.T >= 0.95).sum() - len(rows)
+    df = spark.createDataFrame([(i, row) for i, row in enumerate(rows.tolist())], "vec_id long, embedding array<double>")
+    assert 0.95 * true <= near_duplicate_vectors(df).agg({"n_links": "sum"}).first()[0] <= true
+
+
 def test_odd_vectors(spark):
     rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, None), (4, []), (5, [0.0, 0.0]), (6, [None, 1.0]), (7, [float("nan"), 1.0]),
             (8, [float("inf"), 1.0]), (9, [1.0, 0.0, 0.0]), (10, [1.0, 0.01, 0.0]), (11, [1e30, 0.0]), (12, [-1.0, 0.0]),
