@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.frames import free_name, remainder, settled, small_batches
 from eventide.llm.labels import ROWS_PER_CLASS, labelled_texts
-from eventide.llm.words import letter_runs, mix, pieces
+from eventide.llm.words import letter_runs, pieces
 from eventide.sources.tables import read_table
 
 THRESHOLD = 0.5
@@ -30,25 +30,30 @@ DISCOUNT = 0.75
 LENGTH_POWER = 0.7
 # Letters added to every length, so that a very short text needs clear evidence.
 EXTRA_LENGTH = 100
-# The ratios are kept in tables of this many hashed entries, whatever the corpus.
-TABLE_BITS = 21
-
-# The tables of a model, with what an entry holds that was never filled.
-_TABLES = {"runs": np.nan, "contexts": 0.0, "short_runs": np.nan, "short_contexts": 0.0}
 
 _LETTER = np.uint64(16)
 _SUFFIX = np.uint64(2**48 - 1)
 _PAIR = np.uint64(2**32 - 1)
 
 
-def _slot(runs: np.ndarray) -> np.ndarray:
-    return (mix(runs + np.uint64(1)) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+@dataclass
+class Ratios:
+    """Log ratios by letter run, as sorted runs and their values."""
 
+    runs: np.ndarray
+    values: np.ndarray
 
-def _table(runs: np.ndarray, values: np.ndarray, missing: float) -> np.ndarray:
-    table = np.full(1 << TABLE_BITS, missing, np.float32)
-    table[_slot(runs)] = values
-    return table
+    @classmethod
+    def of(cls, runs: np.ndarray, values: np.ndarray) -> Ratios:
+        order = np.argsort(runs)
+        return cls(runs[order], values[order].astype(np.float32))
+
+    def find(self, runs: np.ndarray, missing: float) -> np.ndarray:
+        """The value of each run, or ``missing`` where it has none."""
+        if not len(self.runs):
+            return np.full(len(runs), missing, np.float32)
+        at = np.minimum(np.searchsorted(self.runs, runs), len(self.runs) - 1)
+        return np.where(self.runs[at] == runs, self.values[at], np.float32(missing))
 
 
 def _discounted(counts: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,37 +69,19 @@ def _discounted(counts: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np
 class ToxicityModel:
     """Log ratios of the toxic to the ordinary model, by letter run and by backed-off context."""
 
-    runs: np.ndarray
-    contexts: np.ndarray
-    short_runs: np.ndarray
-    short_contexts: np.ndarray
+    runs: Ratios
+    contexts: Ratios
+    short_runs: Ratios
+    short_contexts: Ratios
     slope: float = 1.0
     intercept: float = 0.0
 
-    def __getstate__(self) -> dict:
-        """Only the filled entries travel to the tasks, a small part of the tables."""
-        state = dict(self.__dict__)
-        for name, missing in _TABLES.items():
-            filled = np.flatnonzero(~np.isnan(state[name]) & (state[name] != missing)).astype(np.int32)
-            state[name] = filled, state[name][filled]
-        return state
-
-    def __setstate__(self, state: dict) -> None:
-        for name, missing in _TABLES.items():
-            filled, values = state[name]
-            state[name] = np.full(1 << TABLE_BITS, missing, np.float32)
-            state[name][filled] = values
-        self.__dict__.update(state)
-
     @classmethod
-    def fit(cls, runs: np.ndarray, counts: np.ndarray, pairs: np.ndarray, spread: np.ndarray) -> ToxicityModel:
-        """From runs of four letters with ordinary and toxic counts, and the shared spread of letter pairs."""
+    def fit(cls, runs: np.ndarray, counts: np.ndarray, pairs: np.ndarray, shared: np.ndarray) -> ToxicityModel:
+        """From runs of four letters with ordinary and toxic counts, and the share of each letter pair in its first letter."""
         short, at = np.unique(runs & _SUFFIX, return_inverse=True)
         order = np.argsort(pairs)
-        pairs, spread = pairs[order], spread[order]
-        _, first = np.unique(pairs >> _LETTER, return_inverse=True)
-        shared = spread / np.maximum(np.bincount(first, spread), 1)[first]
-        base = shared[np.searchsorted(pairs, short & _PAIR)]
+        base = shared[order][np.searchsorted(pairs[order], short & _PAIR)]
         likely, backed, short_likely, short_backed = [], [], [], []
         for count in counts:
             # The shorter runs count the different letters before them, not their occurrences.
@@ -105,20 +92,21 @@ class ToxicityModel:
             likely.append(seen + left[np.searchsorted(contexts, runs >> _LETTER)] * short_likely[-1][at])
             backed.append(left)
         ratio = lambda pair: np.log(pair[1] / pair[0])
-        return cls(_table(runs, ratio(likely), np.nan), _table(contexts, ratio(backed), 0),
-                   _table(short, ratio(short_likely), np.nan), _table(short_contexts, ratio(short_backed), 0))
+        return cls(Ratios.of(runs, ratio(likely)), Ratios.of(contexts, ratio(backed)),
+                   Ratios.of(short, ratio(short_likely)), Ratios.of(short_contexts, ratio(short_backed)))
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """The length-normalised log-likelihood ratio of each text; 0 for texts of under four letters."""
         out = np.zeros(len(texts))
         for start, piece in pieces(texts):
             runs, text_of = letter_runs(piece)
-            found = self.runs[_slot(runs)]
+            found = self.runs.find(runs, np.nan)
             new = np.isnan(found)
             rest = runs[new] & _SUFFIX
-            short = self.short_runs[_slot(rest)]
-            short = np.where(np.isnan(short), self.short_contexts[_slot(rest >> _LETTER)], short)
-            found[new] = self.contexts[_slot(runs[new] >> _LETTER)] + short
+            short = self.short_runs.find(rest, np.nan)
+            unseen = np.isnan(short)
+            short[unseen] = self.short_contexts.find(rest[unseen] >> _LETTER, 0)
+            found[new] = self.contexts.find(runs[new] >> _LETTER, 0) + short
             length = np.bincount(text_of, minlength=len(piece))
             out[start:start + len(piece)] = (np.bincount(text_of, found, minlength=len(piece))
                                              / (length + EXTRA_LENGTH) ** LENGTH_POWER)
@@ -171,14 +159,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, trainable: Column, text_col
         *(F.coalesce(F.sum(F.when(F.col("label") == c, F.col("n"))), F.lit(0)).alias(f"n{c}") for c in (0, 1))))
     pair = F.col("run").bitwiseAND(int(_PAIR)).alias("pair")
     corpus = _runs_of(docs.select(F.col(text_col).alias("text")), F.lit(0)).select("run").distinct()
-    spread = corpus.groupBy(pair).count().join(counted.select(pair).distinct(), "pair", "left_semi").toArrow()
+    # Pairs that no labelled text has weigh the same in both classes, so they only count for the totals.
+    spread = settled(corpus.groupBy(pair).count()).withColumn("first", F.shiftright("pair", 16))
+    shared = (spread.join(counted.select(pair).distinct(), "pair", "left_semi")
+              .join(spread.groupBy("first").agg(F.sum("count").alias("total")), "first")
+              .select("pair", (F.col("count") / F.col("total")).alias("share")).toArrow())
     table = counted.toArrow()
     counts = [table[f"n{c}"].to_numpy().astype(float) for c in (0, 1)]
     if not all(c.sum() for c in counts):
-        empty = np.zeros(1 << TABLE_BITS, np.float32)
+        empty = Ratios(np.zeros(0, np.uint64), np.zeros(0, np.float32))
         return ToxicityModel(empty, empty, empty, empty, 0.0, -30.0)
     model = ToxicityModel.fit(table["run"].to_numpy().view(np.uint64), counts,
-                              spread["pair"].to_numpy().view(np.uint64), spread["count"].to_numpy().astype(float))
+                              shared["pair"].to_numpy().view(np.uint64), shared["share"].to_numpy())
 
     tables = docs.sparkSession.sparkContext.broadcast(model)
     evidence = F.arrow_udf(lambda texts: pa.array(tables.value.evidence(texts)), "double")

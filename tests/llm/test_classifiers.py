@@ -2,13 +2,15 @@
 import pickle
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from eventide.llm.labels import labelled_texts
 from eventide.llm.quality import fit_quality, score_quality
-from eventide.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from eventide.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
+from eventide.llm.words import letter_runs
 
 
 def made_up(spark, mark):
@@ -50,6 +52,19 @@ def test_toxicity(spark):
     assert kept.columns == docs.columns and 380 <= kept.count() <= 430
 
 
+def test_toxicity_of_a_script_with_many_letters():
+    """Every run of these made-up texts was seen in one class only, so even short parts show their class."""
+    random = np.random.default_rng(4)
+    texts = ["".join(map(chr, random.integers(0x4E00, 0x9F00, 500_000))) for _ in range(2)]
+    found, text_of = letter_runs(pa.array(texts))
+    runs, at = np.unique(found, return_inverse=True)
+    pairs, spread = np.unique(runs & np.uint64(2**32 - 1), return_counts=True)
+    counts = [np.bincount(at[text_of == c], minlength=len(runs)).astype(float) for c in (0, 1)]
+    model = ToxicityModel.fit(runs, counts, pairs, spread / len(runs))
+    ordinary, toxic = (model.evidence(pa.array([text[i:i + 6] for i in range(0, 60_000, 6)])) for text in texts)
+    assert ordinary.max() < 0 < toxic.min()
+
+
 def test_quality(spark):
     docs, labels = made_up(spark, shouted)
     weights = fit_quality(docs, labels, F.col("doc_id") % 5 != 0, label_col="label")
