@@ -26,6 +26,8 @@ WORDS = 5
 SCORE_SHARE = 0.6
 K1, B = 1.2, 0.75
 ITEMS_PER_BLOCK = 16
+# Passages advance by at least so many words, so that short items don't cut texts into very many.
+LEAST_STRIDE = 32
 # Larger benchmarks are searched by several indexes, one after the other.
 ITEMS_PER_INDEX = 100_000
 
@@ -45,7 +47,7 @@ def _runs(text: str | None) -> tuple[int, np.ndarray] | None:
 class ItemIndex:
     """Word to item weights, their maxima per block and overall, and the word runs of each item."""
 
-    ids: np.ndarray
+    ids: list[int | None]
     terms: np.ndarray
     first: np.ndarray
     items: np.ndarray
@@ -61,8 +63,8 @@ class ItemIndex:
     answers: list[tuple[int, np.ndarray] | None]
 
     @classmethod
-    def build(cls, ids: list[int], questions: list[str], answers: list[str | None]) -> ItemIndex:
-        """Index questions of at least ``WORDS`` words; BM25 weights treat each item as a document."""
+    def build(cls, ids: list[int | None], questions: list[str], answers: list[str | None]) -> ItemIndex:
+        """Index questions of at least one word; BM25 weights treat each item as a document."""
         words = split_words(pa.array(questions, pa.string()))
         lengths = words.counts
         pairs, counts = np.unique(np.stack([words.hashes, words.text_of.astype(np.uint64)]), axis=1, return_counts=True)
@@ -76,16 +78,16 @@ class ItemIndex:
         in_block = items // ITEMS_PER_BLOCK
         starts = np.flatnonzero(np.diff(term_of * (in_block.max() + 1) + in_block, prepend=-1))
         first_of = lambda owners: np.searchsorted(owners, np.arange(len(terms) + 1))
-        return cls(np.array(ids), terms, first_of(term_of), items, weights,
+        return cls(ids, terms, first_of(term_of), items, weights,
                    first_of(term_of[starts]), in_block[starts], np.maximum.reduceat(weights, starts),
                    np.maximum.reduceat(weights, first_of(term_of)[:-1]), needs,
-                   np.minimum.reduceat(needs, np.arange(0, len(ids), ITEMS_PER_BLOCK)), int(lengths.max()),
+                   np.minimum.reduceat(needs, np.arange(0, len(ids), ITEMS_PER_BLOCK)), max(int(lengths.max()), LEAST_STRIDE),
                    [_runs(q) for q in questions], [_runs(a) for a in answers])
 
     def candidates(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """(text, first word, item, score) of every passage and item that reach the item's needed score.
 
-        Passages are twice as long as the longest item and overlap by half, so each item fits in one.
+        Passages are at least twice as long as the longest item and overlap by half, so each item fits in one.
         """
         at = np.minimum(np.searchsorted(self.terms, words.hashes), len(self.terms) - 1)
         known = np.flatnonzero(self.terms[at] == words.hashes)
@@ -136,7 +138,7 @@ class ItemIndex:
                 answer = self.answers[item]
                 answered = None if answer is None else self._overlap(answer, words.hashes[words.first[text]:words.first[text + 1]])
                 if answered is None or answered >= OVERLAP:
-                    row = (int(self.ids[item]), float(score), share, answered)
+                    row = (self.ids[item], float(score), share, answered)
                     out[start + text][item] = max(row, out[start + text].get(item, row), key=lambda r: r[1:3])
         return [[found[i] for i in sorted(found)] for found in out]
 
@@ -148,26 +150,27 @@ class ItemIndex:
         return float(np.isin(runs, shingles(Words(hashes, first, none, none, none), size)[0]).mean())
 
 
-def _indexes(items: DataFrame, id_col: str, question_col: str, answer_col: str | None) -> list[ItemIndex]:
-    """Indexes over all searchable items, each of a bounded number of them."""
+def _indexes(items: DataFrame, id_col: str, question_col: str, answer_col: str | None, unnamed: bool) -> list[ItemIndex]:
+    """Indexes over all searchable items, each of a bounded number of them; with ``unnamed``, also over items without an id."""
     answer = F.col(answer_col) if answer_col else F.lit(None)
     usable = items.select(F.col(id_col).cast("long").alias("id"), F.col(question_col).alias("question"),
-                          answer.cast("string").alias("answer")).filter("id is not null and question is not null").distinct()
+                          answer.cast("string").alias("answer")).filter(
+        F.col("question").isNotNull() & (F.col("id").isNotNull() | F.lit(unnamed))).distinct()
     parts = max(1, -(-usable.count() // ITEMS_PER_INDEX))
     out = []
     for part in range(parts):
-        rows = usable.filter(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).orderBy("id", "question").toArrow()
-        rows = rows.filter(pa.array(split_words(rows["question"].combine_chunks()).counts >= WORDS))
+        rows = usable.filter(F.pmod(F.xxhash64("id", "question"), F.lit(parts)) == part).orderBy("id", "question").toArrow()
+        rows = rows.filter(pa.array(split_words(rows["question"].combine_chunks()).counts > 0))
         if rows.num_rows:
             out.append(ItemIndex.build(*(rows[c].to_pylist() for c in ("id", "question", "answer"))))
     return out
 
 
 def _matches(docs: DataFrame, text_col: str, items: DataFrame, id_col: str, question_col: str,
-             answer_col: str | None) -> Column:
+             answer_col: str | None, unnamed: bool) -> Column:
     small_batches(docs.sparkSession)
     found = []
-    for index in _indexes(items, id_col, question_col, answer_col):
+    for index in _indexes(items, id_col, question_col, answer_col, unnamed):
         shared = docs.sparkSession.sparkContext.broadcast(index)
         search = F.arrow_udf(lambda texts, shared=shared: pa.array(shared.value.search(texts), _FOUND_TYPE), _FOUND)
         found.append(search(F.col(text_col)))
@@ -175,28 +178,30 @@ def _matches(docs: DataFrame, text_col: str, items: DataFrame, id_col: str, ques
 
 
 def contaminated(docs: DataFrame, items: DataFrame, key_col: str = "doc_id", text_col: str = "text",
-                 id_col: str = "item_id", question_col: str = "text", answer_col: str | None = None) -> DataFrame:
+                 id_col: str = "item_id", question_col: str = "text", answer_col: str | None = None,
+                 unnamed: bool = False) -> DataFrame:
     """(key, item, score, question_overlap, answer_overlap) for every text that holds a test item.
 
     A text holds an item if a passage has at least ``OVERLAP`` of the
     question's five-word runs and, where the item has an answer, the text has
     as much of the answer's. Case, punctuation and white space don't count.
-    Questions of under five words are not searched. Null texts hold nothing;
-    repeated rows give repeated results.
+    A question of under five words must be there as a whole. Items without an
+    id are only reported with ``unnamed``, with a null item. Null texts hold
+    nothing; repeated rows give repeated results.
     """
-    matches = _matches(docs, text_col, items, id_col, question_col, answer_col)
+    matches = _matches(docs, text_col, items, id_col, question_col, answer_col, unnamed)
     return (docs.select(F.col(key_col), matches.alias("matches")).select(key_col, F.inline("matches"))
             .withColumnRenamed("item", id_col))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text", id_col: str = "item_id",
                       question_col: str = "text", answer_col: str | None = None) -> DataFrame:
-    """The rows of ``docs`` whose text holds no test item, with their columns unchanged."""
+    """The rows of ``docs`` whose text holds no test item, with or without an id, with their columns unchanged."""
     matches = free_name(docs, "matches")
-    return docs.withColumn(matches, _matches(docs, text_col, items, id_col, question_col, answer_col)).filter(
+    return docs.withColumn(matches, _matches(docs, text_col, items, id_col, question_col, answer_col, True)).filter(
         F.size(matches) == 0).drop(matches)
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and how much of it is there."""
-    return contaminated(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return contaminated(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), unnamed=True)

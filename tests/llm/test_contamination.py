@@ -49,3 +49,15 @@ def test_answers_and_odd_rows(spark):
     assert contaminated(docs, items, question_col="question").count() == 3
     assert drop_contaminated(docs, items.limit(0), question_col="question").count() == 5
     assert contaminated(docs.limit(0), items, question_col="question").count() == 0
+
+
+def test_short_questions_and_items_without_an_id(spark):
+    docs = spark.createDataFrame([(1, "Quiz night. Who painted Guernica? It was Pablo Picasso."), (2, "who painted guernica, they asked"),
+                                  (3, "Guernica was painted by who knows"), (4, "in the end the longest river of all is the Nile"),
+                                  (5, "nothing of that kind")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "Who painted Guernica?", "Pablo Picasso"), (None, "the longest river of all is", None), (8, "?", None)],
+                                  "item_id long, text string, answer string")
+    pairs = lambda found: {(r.doc_id, r.item_id) for r in found.collect()}
+    assert pairs(contaminated(docs, items, answer_col="answer")) == {(1, 7)}
+    assert pairs(contaminated(docs, items, unnamed=True)) == {(1, 7), (2, 7), (4, None)}
+    assert {r.doc_id for r in drop_contaminated(docs, items, answer_col="answer").collect()} == {2, 3, 5}
