@@ -29,6 +29,13 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the shared work folder, and read back: smaller than a checkpoint."""
+    folder = run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def numbered(df: DataFrame) -> tuple[DataFrame, str]:
     """``df`` stored as Parquet with a number for each row, and the name of that column.
 
@@ -36,9 +43,7 @@ def numbered(df: DataFrame) -> tuple[DataFrame, str]:
     number that stays the same however often the rows are read.
     """
     row = free_name(df, "row_number")
-    folder = run_folder(df.sparkSession, "numbered")
-    df.withColumn(row, F.monotonically_increasing_id()).write.parquet(folder)
-    return df.sparkSession.read.parquet(folder), row
+    return stored(df.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
 
 
 def free_name(df: DataFrame, name: str) -> str:
