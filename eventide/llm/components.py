@@ -19,22 +19,23 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     edges = settled(_tidy(links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))))
     state = _state(edges)
     while state[0]:
-        both = edges.select(F.col("low").alias("node"), F.col("high").alias("near")).unionAll(
-            edges.select(F.col("high").alias("node"), F.col("low").alias("near")))
+        both = _pairs(edges, ("low", "high"), ("high", "low")).toDF("node", "near")
         # Stored minima let the join split the links of a node that has very many.
         nearest = settled(both.groupBy("node").agg(F.min("near").alias("near")).select(
             "node", F.least("node", "near").alias("least")))
         edges = edges.withColumnRenamed("low", "node").join(nearest, "node").select("high", F.col("least").alias("low"))
         edges = _tidy(edges)
         least = edges.groupBy("high").agg(F.min("low").alias("least"))
-        joined = edges.join(least, "high")
-        edges = settled(_tidy(joined.select("high", F.col("least").alias("low")).unionAll(
-            joined.select(F.col("low").alias("high"), F.col("least").alias("low")))))
+        edges = settled(_tidy(_pairs(edges.join(least, "high"), ("high", "least"), ("low", "least")).toDF("high", "low")))
         before, state = state, _state(edges)
         if before == state:
             break
-    stars = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
-    return stars.unionAll(edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct())
+    return _pairs(edges, ("high", "low"), ("low", "low")).toDF("node", "component").distinct()
+
+
+def _pairs(df: DataFrame, *columns: tuple[str, str]) -> DataFrame:
+    """A row for each of the given pairs of columns, for every row of ``df``."""
+    return df.select(F.inline(F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in columns))))
 
 
 def _tidy(edges: DataFrame) -> DataFrame:

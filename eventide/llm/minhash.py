@@ -112,7 +112,7 @@ def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     sides = [texts.select(F.col("node").alias(side), F.col("runs").alias(f"runs_{side}")) for side in ("a", "b")]
     common = F.size(F.array_intersect("runs_a", "runs_b"))
     total = F.size("runs_a") + F.size("runs_b")
-    return pairs.join(sides[0], "a").join(sides[1], "b").filter(common >= similarity * (total - common)).select("a", "b")
+    return pairs.join(sides[0], "a").join(sides[1], "b").filter(common >= similarity * (total - common)).select(*pairs.columns)
 
 
 def _close(x: str, y: str, similarity: float) -> Column:
@@ -163,32 +163,32 @@ def near_duplicates(docs: DataFrame, key_col: str = "doc_id", text_col: str = "t
 
     # Copies are one text from here on, known by the smallest of their row numbers.
     content = ["whole", "check", "size"]
-    copies = settled(rows.filter("size > 0").groupBy(*content).agg(F.min("row").alias("node"), F.min("key").alias("key")))
-    members = rows.select(F.col("row").alias("node"), "size", "bands").join(copies.select("node"), "node", "left_semi").select(
-        "node", "size", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
-    members = settled(members.join(shared, "band"))
+    copies = settled(rows.filter("size > 0").groupBy(*content).agg(
+        F.min("row").alias("node"), F.min("key").alias("key"), F.first("bands").alias("bands")))
+    bands = copies.select("node", "size", F.explode("bands").alias("band"))
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
     # A text that shares its bands with the most others is the likeliest source of copies, so it stands for its bands.
-    weight = members.groupBy("node").agg(F.sum("n").alias("weight"))
-    centre = members.join(weight, "node").groupBy("band").agg(
-        F.max_by(F.struct("node", "size"), F.struct("weight", -F.col("node"))).alias("first"))
-    members = settled(members.drop("n").join(centre, "band"))
-
-    # First every text of a band is compared with one of them; what that joins needs no more comparing.
-    nodes = settled(members.select("node").distinct())
-    texts = settled(rows.select(F.col("row").alias("node"), "runs").join(bounded_broadcast(nodes), "node"))
-    pairs = members.filter((F.col("node") != F.col("first.node")) & _close("size", "first.size", similarity)).select(
-        F.col("first.node").alias("a"), F.col("node").alias("b")).distinct()
+    nodes = settled(bands.join(shared, "band").groupBy("node", "size").agg(
+        F.sum("n").alias("weight"), F.collect_list("band").alias("bands")))
+    members = nodes.select("node", "size", "weight", F.explode("bands").alias("band"))
+    centre = members.groupBy("band").agg(
+        F.max_by(F.struct("node", "size", "weight"), F.struct("weight", -F.col("node"))).alias("first"))
+
+    # First every text of a band is compared with this one.
+    texts = settled(rows.select(F.col("row").alias("node"), "runs").join(bounded_broadcast(nodes.select("node")), "node"))
+    pairs = members.join(centre, "band").filter(
+        (F.col("node") != F.col("first.node")) & _close("size", "first.size", similarity)).select(
+        F.col("first.node").alias("a"), F.col("node").alias("b"), "first.weight").distinct()
     links = settled(_alike(pairs, texts, similarity))
-    groups = settled(connected_components(links))
 
-    # Then the texts that share a band but are still in different groups are compared across these.
-    placed = members.join(groups, "node", "left").select("band", "node", "size", F.coalesce("component", "node").alias("component"))
+    # Texts that are linked to the same one need no more comparing. Others that share a band are compared across such groups.
+    linked = links.groupBy(F.col("b").alias("node")).agg(F.max_by("a", F.struct("weight", -F.col("a"))).alias("component"))
+    placed = nodes.join(linked, "node", "left").select(
+        "node", "size", F.coalesce("component", "node").alias("component"), F.explode("bands").alias("band"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
     placed = settled(placed.join(mixed.select("band"), "band", "left_semi").select("node", "size", "component").distinct())
-    more = settled(_alike(_across_groups(placed, texts, similarity), texts, similarity))
-    if not more.isEmpty():
-        groups = settled(connected_components(links.unionAll(more)))
+    more = _alike(_across_groups(placed, texts, similarity), texts, similarity)
+    groups = settled(connected_components(links.select("a", "b").unionAll(more)))
 
     named = copies.join(groups, "node", "left").select(*content, "key", F.coalesce("component", "node").alias("component"))
     smallest = settled(named.groupBy("component").agg(F.min("key").alias("group_id")))
