@@ -22,8 +22,6 @@ from eventide.sources.tables import read_table
 
 OVERLAP = 0.8
 WORDS = 5
-# An item is compared once a passage reaches this share of the score that the item gives itself.
-SCORE_SHARE = 0.6
 K1, B = 1.2, 0.75
 ITEMS_PER_BLOCK = 16
 # Passages advance by at least so many words, so that short items don't cut texts into very many.
@@ -73,7 +71,8 @@ class ItemIndex:
         having = np.bincount(term_of)
         rarity = np.log1p((len(ids) - having + 0.5) / (having + 0.5))
         weights = rarity[term_of] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[items] / lengths.mean()))
-        needs = SCORE_SHARE * np.bincount(items, weights, minlength=len(ids))
+        questions = [_runs(q) for q in questions]
+        needs = cls._needs(items, weights, np.array([len(runs) for _, runs in questions]))
 
         in_block = items // ITEMS_PER_BLOCK
         starts = np.flatnonzero(np.diff(term_of * (in_block.max() + 1) + in_block, prepend=-1))
@@ -82,7 +81,20 @@ class ItemIndex:
                    first_of(term_of[starts]), in_block[starts], np.maximum.reduceat(weights, starts),
                    np.maximum.reduceat(weights, first_of(term_of)[:-1]), needs,
                    np.minimum.reduceat(needs, np.arange(0, len(ids), ITEMS_PER_BLOCK)), max(int(lengths.max()), LEAST_STRIDE),
-                   [_runs(q) for q in questions], [_runs(a) for a in answers])
+                   questions, [_runs(a) for a in answers])
+
+    @staticmethod
+    def _needs(items: np.ndarray, weights: np.ndarray, runs: np.ndarray) -> np.ndarray:
+        """The least score of a passage that holds ``OVERLAP`` of an item's word runs.
+
+        Each word that the passage lacks costs it at least one run, so it lacks
+        no more words than runs. At worst these are the item's heaviest.
+        """
+        order = np.lexsort((-weights, items))
+        owner = items[order]
+        place = np.arange(len(owner)) - np.searchsorted(owner, owner)
+        sure = place >= np.floor((1 - OVERLAP) * runs + 1e-9)[owner]
+        return np.bincount(owner, weights[order] * sure, minlength=len(runs)) * (1 - 1e-9)
 
     def candidates(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """(text, first word, item, score) of every passage and item that reach the item's needed score.

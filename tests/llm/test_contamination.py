@@ -61,3 +61,20 @@ def test_short_questions_and_items_without_an_id(spark):
     assert pairs(contaminated(docs, items, answer_col="answer")) == {(1, 7)}
     assert pairs(contaminated(docs, items, unnamed=True)) == {(1, 7), (2, 7), (4, None)}
     assert {r.doc_id for r in drop_contaminated(docs, items, answer_col="answer").collect()} == {2, 3, 5}
+
+
+def test_items_that_differ_in_their_heaviest_word(spark):
+    """Each word run may be missing, also the one with the only rare word of its item."""
+    start = "which of these answers best completes the sentence that begins with the word"
+    items = spark.createDataFrame([(i, f"{start} w{i}") for i in range(200)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"so {start} nothing"), (2, "which of these answers best completes it")], "doc_id long, text string")
+    found = contaminated(docs, items).collect()
+    assert {r.doc_id for r in found} == {1} and sorted(r.item_id for r in found) == list(range(200))
+
+
+def test_very_long_text(spark):
+    """Blocks of a long text are searched as one text."""
+    items = spark.createDataFrame([(1, "one two three four five six seven eight nine ten")], "item_id long, text string")
+    text = " ".join(["filler word"] * 120_000 + ["one two three four five six seven eight nine ten"] + ["more filler"] * 20)
+    docs = spark.createDataFrame([(1, text), (2, text[:1_300_000])], "doc_id long, text string")
+    assert [r.doc_id for r in contaminated(docs, items).collect()] == [1]
