@@ -188,8 +188,10 @@ def near_duplicate_vectors(df: DataFrame, key_col: str = "vec_id", vector_col: s
     usable = F.coalesce(F.forall(vector, finite) & F.exists(vector, lambda x: x != 0), F.lit(False)) & F.col(key_col).isNotNull()
     keyed = df.select(F.col(key_col).alias("key"), F.when(usable, F.col(vector_col)).alias("vector")).withColumns(
         {f"hash{i}": F.when(F.col("vector").isNotNull(), F.xxhash64(F.lit(i), "vector")) for i in (1, 2)})
+    # Different vectors may have one key, so each has a number of its own.
     nodes = settled(keyed.filter("vector is not null").groupBy("hash1", "hash2").agg(
-        F.min("key").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector")))
+        F.min("key").alias("key"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+        .withColumn("node", F.monotonically_increasing_id()))
 
     sizes = nodes.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     if sizes is None:
@@ -235,9 +237,11 @@ def near_duplicate_vectors(df: DataFrame, key_col: str = "vec_id", vector_col: s
 
     components = connected_components(found.select("node", "near"), "node", "near")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    known = settled(nodes.select("hash1", "hash2", "node", "copies").join(links, "node", "left").join(components, "node", "left")
-                    .select("hash1", "hash2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                            F.coalesce("component", "node").alias("component_id")))
+    known = settled(nodes.select("hash1", "hash2", "key", "node", "copies").join(links, "node", "left")
+                    .join(components, "node", "left")
+                    .select("hash1", "hash2", "key", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                            F.coalesce("component", "node").alias("component")))
+    known = known.join(known.groupBy("component").agg(F.min("key").alias("component_id")), "component").drop("key", "component")
     return keyed.drop("vector").join(known, ["hash1", "hash2"], "left").select(
         F.col("key").alias(key_col), F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component_id", "key").alias("component_id")).withColumn(

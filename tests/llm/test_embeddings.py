@@ -65,3 +65,7 @@ def test_odd_vectors(spark):
 def test_nothing_to_link(spark):
     check(spark, [(1, None), (2, [0.0])])
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_different_vectors_with_one_key(spark):
+    check(spark, [(1, [1.0, 0.0]), (2, [1.0, 0.01]), (1, [0.0, 1.0]), (3, [0.01, 1.0]), (4, [0.0, 1.0])])
