@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -47,10 +49,12 @@ def find_spans(text: str) -> list[tuple[str, int, int, str]]:
     spans = [("assign", *m.span(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [("access", *m.span(), m[0]) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     spans += [("hex", *m.span(), m[0]) for m in HEX.finditer(text)]
-    known = sorted(span[1:3] for span in spans)
+    starts = sorted(span[1] for span in spans)
+    # The furthest stop of the spans up to each start.
+    reach = [0, *accumulate((stop for _, stop in sorted(span[1:3] for span in spans)), max)]
     for m in OPAQUE.finditer(text):
-        if all(any(test(c) for c in m[0]) for test in (str.isupper, str.islower, str.isdigit)) and not any(
-                start < m.end() and m.start() < stop for start, stop in known):
+        if reach[bisect_left(starts, m.end())] <= m.start() and all(
+                any(test(c) for c in m[0]) for test in (str.isupper, str.islower, str.isdigit)):
             spans.append(("owned", *m.span(), m[0]))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
@@ -130,7 +134,7 @@ def redact_secrets(df: DataFrame, text_col: str = "text", repository: str = "doc
                    mark: str = "[secret]") -> DataFrame:
     """``df`` with ``mark`` in place of every span that looks live; copied examples stay.
 
-    All other columns and the number of rows stay as they are.
+    All other columns and the number of rows stay as they are; a null text stays null.
     """
     rows, row = numbered(df)
     scanned = scan_secrets(rows.select(row, *{repository, owner}, text_col), text_col, repository, owner)
