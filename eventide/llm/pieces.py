@@ -1,6 +1,7 @@
 """Encode text with a SentencePiece model and decode it again, many words at once.
 
-Each distinct word of a batch is encoded once. All words move on together:
+Texts are read in slices of bounded size, and each worker remembers the words
+it has met, so that common ones are encoded once. New words move on together:
 hashes of their substrings are looked up in the sorted keys of the model's
 pieces, and array maxima choose among them. A unigram model is solved by the
 Viterbi algorithm, with back pointers. A byte-pair model has no best sum of
@@ -11,7 +12,8 @@ is done instead.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +22,12 @@ from pyspark.sql import functions as F
 
 from eventide.llm.frames import small_batches
 from eventide.llm.words import mix, spread
-from eventide.llm.words import pieces as slices
 from eventide.sources.tables import read_table
 
 SPACE = "▁"
+# Characters encoded at once, and words remembered from one slice to the next.
+SLICE_CHARS = 250_000
+KNOWN_WORDS = 200_000
 _POWER = 0x2545F4914F6CDD1D
 _LEADING_BITS = 18
 _SHIFT = np.uint64(64 - _LEADING_BITS)
@@ -54,6 +58,33 @@ def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
 
 
+@dataclass
+class _KnownWords:
+    """Hashes of words in order, and where the ids of each begin and how many there are."""
+
+    keys: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
+    begins: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    sizes: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    ids: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int32))
+
+    def missing(self, keys: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.keys, keys)
+        return np.append(self.keys, np.uint64(0))[at] != keys if len(self.keys) else np.ones(len(keys), bool)
+
+    def add(self, keys: np.ndarray, ids: np.ndarray, first: np.ndarray) -> _KnownWords:
+        keys = np.concatenate([self.keys, keys])
+        order = np.argsort(keys, kind="stable")
+        return _KnownWords(keys[order], np.concatenate([self.begins, first[:-1] + len(self.ids)])[order],
+                           np.concatenate([self.sizes, np.diff(first)])[order], np.concatenate([self.ids, ids.astype(np.int32)]))
+
+    def ids_of(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``keys`` one after the other, and how many each has."""
+        at = np.searchsorted(self.keys, keys)
+        sizes = self.sizes[at]
+        begins = self.begins[at] - (np.cumsum(sizes) - sizes)
+        return self.ids[np.arange(sizes.sum()) + np.repeat(begins, sizes)], sizes
+
+
 @dataclass
 class PieceModel:
     """The pieces of a model: sorted hashes with ids and scores, and the bytes that each id stands for."""
@@ -75,6 +106,7 @@ class PieceModel:
     byte_ids: np.ndarray
     data: np.ndarray
     first: np.ndarray
+    met: _KnownWords = field(default_factory=_KnownWords)
 
     @classmethod
     def load(cls, path: str) -> PieceModel:
@@ -130,27 +162,70 @@ class PieceModel:
         at = np.minimum(np.searchsorted(self.neighbours, pairs), len(self.neighbours) - 1)
         return self.neighbours[at] == pairs if len(self.neighbours) else np.zeros(len(pairs), bool)
 
+    def _parts(self, text: str) -> Iterator[str]:
+        """The text in parts of bounded size. It is cut where a word ends or, if characters have bytes to stand for
+        them, between two that no piece joins; without such a place it stays whole."""
+        start = 0
+        while len(text) - start > SLICE_CHARS:
+            stop = start + SLICE_CHARS
+            while stop < len(text):
+                codes = _codes(text[stop - 1:stop + 1000])
+                apart = (codes[1:] == ord(SPACE)) & (codes[:-1] != ord(SPACE)) & (not self.spans_words)
+                if len(self.byte_ids):
+                    apart |= ~self._known(codes[:-1] << np.uint64(32) | codes[1:])
+                if apart.any():
+                    stop += int(apart.argmax())
+                    break
+                stop += 1000
+            yield text[start:stop]
+            start = min(stop, len(text))
+        if start < len(text):
+            yield text[start:]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where those of each text start; none for an empty or null text."""
-        given = ["" if text is None else text for text in texts.to_pylist()]
-        given = [(SPACE * self.prefix + text).replace(" ", SPACE) if text else "" for text in given]
-        sizes = np.array([len(text) for text in given], np.int64)
-        text = _Text(_codes("".join(given)))
-        if not len(text.codes):
-            return np.zeros(0, np.int64), np.zeros(len(given) + 1, np.int64)
+        out, counts = [np.zeros(0, np.int32)], np.zeros(len(texts), np.int64)
+        parts, owners, size = [], [], 0
+
+        def encode_parts() -> None:
+            ids, sizes = self._encode_parts(parts)
+            out.append(ids)
+            np.add.at(counts, owners, sizes)
+
+        for i, text in enumerate(texts):
+            text = text.as_py()
+            for part in self._parts((SPACE * self.prefix + text).replace(" ", SPACE)) if text else ():
+                parts.append(part)
+                owners.append(i)
+                size += len(part)
+                if size >= SLICE_CHARS:
+                    encode_parts()
+                    parts, owners, size = [], [], 0
+        if parts:
+            encode_parts()
+        return np.concatenate(out), np.append(0, np.cumsum(counts))
+
+    def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids, and how many each of the texts has; none of them is empty."""
+        ends = np.cumsum([len(part) for part in parts])
+        text = _Text(_codes("".join(parts)))
         # No piece goes on past a word into the next blank, so words are independent of each other.
         space = text.codes == ord(SPACE)
         cut = space & ~np.append(False, space[:-1])
         if self.spans_words:
             cut[:] = False
-        cut[(np.cumsum(sizes) - sizes)[sizes > 0]] = True
+        cut[np.append(0, ends[:-1])] = True
         starts = np.flatnonzero(cut)
         stops = np.append(starts[1:], len(text.codes))
-        _, sample, word = np.unique(text.hashes(starts, stops), return_index=True, return_inverse=True)
-        ids, first = self._encode_words(text, starts[sample], stops[sample])
-        place, _ = spread(first, word)
-        ends = np.cumsum(first[word + 1] - first[word])
-        return ids[place], np.append(0, ends)[np.searchsorted(starts, np.append(0, np.cumsum(sizes)))]
+        words = text.hashes(starts, stops)
+        keys, sample = np.unique(words, return_index=True)
+        new = self.met.missing(keys)
+        if new.any():
+            if len(self.met.keys) + new.sum() > KNOWN_WORDS:
+                self.met, new = _KnownWords(), np.ones(len(keys), bool)
+            self.met = self.met.add(keys[new], *self._encode_words(text, starts[sample[new]], stops[sample[new]]))
+        ids, sizes = self.met.ids_of(words)
+        return ids, np.add.reduceat(sizes, np.searchsorted(starts, np.append(0, ends[:-1])))
 
     def _encode_words(self, source: _Text, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the words in ``source``, and where those of each word start."""
@@ -253,9 +328,8 @@ def encode_texts(docs: DataFrame, model: PieceModel, text_col: str = "text", pie
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(texts: pa.Array) -> pa.Array:
-        parts = [shared.value.encode(part) for _, part in slices(texts)]
-        lists = [pa.ListArray.from_arrays(first.astype(np.int32), ids.astype(np.int32)) for ids, first in parts]
-        return pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int32()))
+        ids, first = shared.value.encode(texts)
+        return pa.ListArray.from_arrays(first.astype(np.int32), ids)
 
     return docs.withColumn(pieces_col, F.arrow_udf(encode, "array<int>")(F.col(text_col)))
 

@@ -194,7 +194,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, trainable: Column, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score below ``threshold``, with their columns unchanged."""
+    """The documents that score below ``threshold``, with their columns unchanged. A null text scores as an empty one."""
     score = free_name(docs, "toxicity")
     return score_toxicity(docs, fit_toxicity(docs, labels, trainable), score_col=score).filter(
         F.col(score) < threshold).drop(score)

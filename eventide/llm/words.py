@@ -16,8 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Characters worked on at once; one longer text is a piece of its own.
-PIECE_CHARS = 2_000_000
+# Characters worked on at once; one longer text is a piece of its own, read in blocks.
+PIECE_CHARS = 500_000
 
 SPACE, WORD, MARK = 0, 1, 2
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -66,13 +66,14 @@ def _characters() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @functools.cache
 def _small_letters() -> np.ndarray:
-    """The lower case of each letter or digit in 16 bits, and a blank for all other characters."""
-    codes = [ord(chr(i).lower()[0]) if chr(i).isalnum() else 32 for i in range(sys.maxunicode + 1)]
-    return (np.array(codes) & 0xFFFF).astype(np.uint16)
+    """The lower case of each letter or digit, and a blank for all other characters."""
+    return np.array([ord(chr(i).lower()[0]) if chr(i).isalnum() else 32 for i in range(sys.maxunicode + 1)], np.uint32)
 
 
-@functools.cache
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """``_POWER`` and its inverse to the power of 0 to ``size``. Only tables of the usual size are kept."""
+    if size <= 2 * PIECE_CHARS:
+        return _usual_powers()
     factors = np.ones(size + 1, np.uint64)
     tables = []
     for base in (_POWER, _INVERSE):
@@ -81,6 +82,12 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(tables)
 
 
+@functools.cache
+def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
+    factors = np.arange(2 * PIECE_CHARS + 1)
+    return tuple(np.cumprod(np.where(factors, np.uint64(base), np.uint64(1)), dtype=np.uint64) for base in (_POWER, _INVERSE))
+
+
 @dataclass
 class Words:
     """The words of ``texts`` texts in order. ``first[i]:first[i + 1]`` are those of text ``i``."""
@@ -111,28 +118,46 @@ def pieces(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
         start = stop
 
 
+def _blocks(codes: np.ndarray, kind_of: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of about ``PIECE_CHARS`` characters that end before a blank, so that no word is cut."""
+    start = 0
+    while start < len(codes):
+        stop = start + PIECE_CHARS
+        while stop < len(codes):
+            blank = np.flatnonzero(kind_of[codes[stop:stop + 1000]] == SPACE)
+            if len(blank):
+                stop += int(blank[0])
+                break
+            stop += 1000
+        yield start, min(stop, len(codes))
+        start = stop
+
+
 def split_words(texts: pa.Array, marks: bool = False) -> Words:
     """The words of each text (none for null); with ``marks``, also each run of other visible characters."""
     kind_of, letter_of, is_capital = _characters()
     lengths = pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-    joined = "\0".join(pc.fill_null(texts, "").to_pylist()) + "\0"
-    codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-    kinds = kind_of[codes]
-    if not marks:
-        kinds = np.where(kinds == WORD, kinds, SPACE).astype(np.uint8)
-    change = np.flatnonzero(np.diff(kinds, prepend=np.uint8(SPACE)))
-    runs = kinds[change]
-    stops = np.append(change[1:], len(codes))[runs != SPACE]
-    starts, runs = change[runs != SPACE], runs[runs != SPACE]
-
-    size = 1 << max(16, int(len(codes)).bit_length())
-    power, inverse = _powers(size) if len(codes) <= 4 * PIECE_CHARS else _powers.__wrapped__(size)
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letter_of[codes] * power[:len(codes)], dtype=np.uint64)])
-    hashes = mix((total[stops] - total[starts]) * inverse[starts])
-    capitals = np.concatenate([[0], np.cumsum(is_capital[codes])]) if marks else np.zeros(len(codes) + 1, np.int64)
-    ends = np.cumsum(lengths + 1)
-    first = np.concatenate([[0], np.searchsorted(starts, ends)])
-    return Words(hashes, first, runs, stops - starts, capitals[stops] - capitals[starts])
+    all_codes = np.frombuffer(("\0".join(pc.fill_null(texts, "").to_pylist()) + "\0").encode("utf-32-le"), np.uint32)
+    found = []
+    for begin, end in _blocks(all_codes, kind_of):
+        codes = all_codes[begin:end]
+        kinds = kind_of[codes]
+        if not marks:
+            kinds = np.where(kinds == WORD, kinds, SPACE).astype(np.uint8)
+        change = np.flatnonzero(np.diff(kinds, prepend=np.uint8(SPACE)))
+        runs = kinds[change]
+        stops = np.append(change[1:], len(codes))[runs != SPACE]
+        starts, runs = change[runs != SPACE], runs[runs != SPACE]
+        power, inverse = _powers(len(codes))
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letter_of[codes] * power[:len(codes)], dtype=np.uint64)])
+        capitals = np.concatenate([[0], np.cumsum(is_capital[codes])]) if marks else np.zeros(len(codes) + 1, np.int64)
+        found.append((mix((total[stops] - total[starts]) * inverse[starts]), starts + begin, runs, stops - starts,
+                      capitals[stops] - capitals[starts]))
+    if not found:
+        found.append((np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(4))))
+    hashes, starts, runs, sizes, capitals = map(np.concatenate, zip(*found, strict=True))
+    first = np.concatenate([[0], np.searchsorted(starts, np.cumsum(lengths + 1))])
+    return Words(hashes, first, runs, sizes, capitals)
 
 
 def shingles(words: Words, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -152,15 +177,23 @@ def shingles(words: Words, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
 def letter_runs(texts: pa.Array, size: int = 4) -> tuple[np.ndarray, np.ndarray]:
     """Each run of ``size`` (up to 4) letters within a text, packed 16 bits a letter, and its text.
 
-    Whatever stands between words counts as one blank.
+    Whatever stands between words counts as one blank. A letter beyond U+FFFF counts as two, the halves it has in UTF-16.
     """
+    lengths = pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     joined = "\0".join(pc.fill_null(texts, "").to_pylist()) + "\0"
-    codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-    letters = _small_letters()[codes]
-    ends = codes == 0
+    letters = _small_letters()[np.frombuffer(joined.encode("utf-32-le"), np.uint32)]
+    ends = np.zeros(len(letters), bool)
+    ends[np.cumsum(lengths + 1) - 1] = True
     keep = (letters != 32) | np.append(True, letters[:-1] != 32) | ends
     text_of = (np.cumsum(ends) - ends)[keep]
-    letters = letters[keep].astype(np.uint64)
+    letters = letters[keep]
+    high = letters > 0xFFFF
+    if high.any():
+        halves = np.where(high, 0xD800 + ((letters - 0x10000) >> 10), letters)
+        place = np.repeat(np.arange(len(letters)), 1 + high)
+        second = np.append(False, place[1:] == place[:-1])
+        letters, text_of = np.where(second, 0xDC00 + (letters[place] & 0x3FF), halves[place]), text_of[place]
+    letters = letters.astype(np.uint64)
     runs = np.zeros(max(len(letters) - size + 1, 0), np.uint64)
     for i in range(size):
         runs = (runs << np.uint64(16)) | letters[i:i + len(runs)]

@@ -1,6 +1,8 @@
 """Held-out accuracy on made-up text, and rows that are odd."""
 import pickle
 import random
+import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.llm.labels import labelled_texts
-from eventide.llm.quality import fit_quality, score_quality
-from eventide.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
+from eventide.llm.quality import document_quality, fit_quality, score_quality
+from eventide.llm.toxicity import ToxicityModel, document_toxicity, drop_toxic, fit_toxicity, score_toxicity
 from eventide.llm.words import letter_runs
 
 
@@ -88,3 +90,26 @@ def test_samples_are_bounded_and_unambiguous(spark, bound):
     counts = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
     assert sample.filter("key = 5").count() == 0
     assert all(0 < n <= 2 * bound for n in counts.values()) and (bound == 50 or counts[0] > 390)
+
+
+def test_letter_runs_are_those_of_each_text():
+    """Also with NUL characters, and with letters beyond U+FFFF, which are two in UTF-16."""
+    texts = ["ab\0cd", None, "\0", "Ab--cD", "", "\U00020000\U00010000x", "\0\0abcd"]
+    expected = []
+    for i, text in enumerate(texts):
+        letters = (" ".join(re.findall(r"[^\W_]+", text or "")).lower() + " ").encode("utf-16-le")
+        expected += [(i, letters[at:at + 8]) for at in range(0, len(letters) - 6, 2)]
+    runs, text_of = letter_runs(pa.array(texts))
+    in_order = [b"".join((int(run) >> shift & 0xFFFF).to_bytes(2, "little") for shift in (48, 32, 16, 0)) for run in runs]
+    assert list(zip(text_of, in_order)) == expected
+
+
+def test_reports_name_the_held_out_fold(spark, tmp_path):
+    docs, labels = made_up(spark, with_insults)
+    docs.dropna(subset="doc_id").write.parquet(str(tmp_path / "documents.parquet"))
+    labels.withColumn("toxic", F.col("label")).withColumnRenamed("label", "quality").write.parquet(str(tmp_path / "labels.parquet"))
+    for report, parts, fold, limit in ((document_toxicity, 5, 0, 0.5), (document_quality, 4, 2, 0.7)):
+        rows = report(spark, str(tmp_path)).collect()
+        assert len(rows) == docs.count() - 1
+        assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % parts == fold) for r in rows)
+        assert all(r.predicted == int(r.score >= limit) for r in rows)

@@ -1,10 +1,13 @@
 import random
+import subprocess
+import sys
 
 import pyarrow as pa
 import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
 
+from eventide.llm import pieces
 from eventide.llm.pieces import PieceModel, decode_pieces, encode_texts, tokenizer_file
 
 ODD = ["Hello  world\n é 漢字 \t end", "", " ", "  ", "     a      ", "a" * 50, "the the the", "\0x", " " * 37 + "foo",
@@ -55,3 +58,28 @@ def test_round_trip(spark):
     assert [r.decoded for r in rows] == [*ODD, ""]
     assert rows[-1].pieces == rows[1].pieces == []
     assert encode_texts(df.limit(0), model).count() == 0
+
+
+def test_memory_for_a_very_long_text():
+    """Ten million characters take less than 150 MB beside the text itself, and the ids are the library's."""
+    code = (
+        "import random, resource, sys, pyarrow as pa\n"
+        "from sentencepiece import SentencePieceProcessor\n"
+        "from eventide.llm.pieces import PieceModel, tokenizer_file\n"
+        "peak = lambda: resource.getrusage(resource.RUSAGE_SELF).ru_maxrss / 1024\n"
+        "model, pick = PieceModel.load(tokenizer_file()), random.Random(3)\n"
+        "words = [''.join(pick.choices('abcdefghijklmnopqrstuvwxyz', k=pick.randrange(1, 12))) for _ in range(20_000)]\n"
+        "text = ' '.join(pick.choices(words, k=1_450_000))\n"
+        "texts, before = pa.array([text]), peak()\n"
+        "ids = model.encode(texts)[0]\n"
+        "grown = peak() - before\n"
+        "assert len(text) > 9_500_000 and grown < 150, grown\n"
+        "assert ids[:100_000].tolist() == SentencePieceProcessor(model_file=tokenizer_file()).encode(text[:1_000_000])[:100_000]\n")
+    subprocess.run([sys.executable, "-c", code], check=True)
+
+
+def test_cuts_of_long_texts_change_no_ids(monkeypatch):
+    monkeypatch.setattr(pieces, "SLICE_CHARS", 7)
+    monkeypatch.setattr(pieces, "KNOWN_WORDS", 20)
+    library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file())
+    assert encoded(PieceModel.load(tokenizer_file()), ODD) == library.encode(ODD)
