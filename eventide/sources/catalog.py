@@ -2,8 +2,11 @@
 
 The event tables are registered before any data arrives: one partitioned
 table over the routing sink, with a declared schema so it reads as empty
-until the first commit, and one view per event table that filters its
-partition. Registration is idempotent.
+until the first commit, a view of all events, and one view of that per event
+table, which filters its partition. Registration is idempotent.
+
+Files that were rewritten replace landed ones by one change, that of the view
+of all events.
 """
 
 from __future__ import annotations
@@ -11,8 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 EVENT_TABLE_DDL = ("raw_event STRING, timestamp STRING, accept STRING, host STRING, user_agent STRING, "
-                   "event_type STRING, table_name STRING")
-BASE_TABLE = "game_events"
+                   "event_type STRING, generation INT, table_name STRING")
+LANDED_PARTITIONS = ("generation", "table_name")
+LANDED_TABLE = "landed_events"
+ALL_EVENTS = "game_events"
 
 
 def register_external_table(spark: SparkSession, name: str, path: str, schema_ddl: str,
@@ -30,7 +35,7 @@ def register_external_table(spark: SparkSession, name: str, path: str, schema_dd
 
 def register_event_tables(spark: SparkSession, sink: str, database: str,
                           database_location: str | None = None) -> None:
-    """Create the database, the partitioned base table over ``sink`` and the six views.
+    """Create the database, the partitioned table over ``sink`` and the views of it.
 
     The database folder defaults to a sibling of the sink, so nothing is
     written to the session's local warehouse folder.
@@ -38,11 +43,12 @@ def register_event_tables(spark: SparkSession, sink: str, database: str,
     from eventide.plans.games import EVENT_COLUMNS, EVENT_TABLES
     location = database_location or f"{sink.rstrip('/').rsplit('/', 1)[0]}/catalog/{database}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    register_external_table(spark, f"{database}.{BASE_TABLE}", sink, EVENT_TABLE_DDL, ("table_name",), stream_sink=True)
+    register_external_table(spark, f"{database}.{LANDED_TABLE}", sink, EVENT_TABLE_DDL, LANDED_PARTITIONS, stream_sink=True)
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.{ALL_EVENTS} AS SELECT * FROM {database}.{LANDED_TABLE}")
     columns = ", ".join(EVENT_COLUMNS)
     for table in EVENT_TABLES:
         spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.{table} AS "
-                  f"SELECT {columns} FROM {database}.{BASE_TABLE} WHERE table_name = '{table}'")
+                  f"SELECT {columns} FROM {database}.{ALL_EVENTS} WHERE table_name = '{table}'")
 
 
 def describe_tables(spark: SparkSession, database: str, tables: tuple[str, ...]) -> DataFrame:
@@ -51,8 +57,15 @@ def describe_tables(spark: SparkSession, database: str, tables: tuple[str, ...])
     return spark.createDataFrame(rows, "table_name string, column_name string, data_type string")
 
 
+def replace_landed_events(spark: SparkSession, database: str, table: str, generation: int) -> None:
+    """From now on read events of generations below ``generation`` from ``table``, all at once for every reader."""
+    columns = ", ".join(c.name for c in spark.catalog.listColumns(f"{database}.{LANDED_TABLE}"))
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.{ALL_EVENTS} AS SELECT {columns} FROM {database}.{table} UNION ALL "
+              f"SELECT {columns} FROM {database}.{LANDED_TABLE} WHERE generation >= {int(generation)}")
+
+
 def refresh(spark: SparkSession, database: str) -> None:
-    spark.sql(f"REFRESH TABLE {database}.{BASE_TABLE}")
+    spark.sql(f"REFRESH TABLE {database}.{LANDED_TABLE}")
 
 
 def query_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:

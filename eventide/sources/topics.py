@@ -24,17 +24,26 @@ ENVELOPE_SCHEMA = ("key binary, value binary, topic string, partition int, offse
 
 @dataclass(frozen=True)
 class Topic:
-    """Where a topic lives. ``path`` holds envelope Parquet when ``format`` is ``parquet``."""
+    """Where a topic lives. ``path`` holds envelope Parquet when ``format`` is ``parquet``.
+
+    ``rows_per_file`` is the most messages that a Parquet file of the topic
+    holds, if that is known; publishing keeps to it.
+    """
 
     name: str
     format: str = "parquet"
     path: str | None = None
     options: dict[str, str] = field(default_factory=dict)
+    rows_per_file: int | None = None
 
     @property
     def is_kafka(self) -> bool:
         return self.format == "kafka"
 
+    @property
+    def write_options(self) -> dict[str, str]:
+        return {"maxRecordsPerFile": str(self.rows_per_file)} if self.rows_per_file else {}
+
 
 def read_topic(spark: SparkSession, topic: Topic, start_offset: int | None = None,
                end_offset: int | None = None) -> DataFrame:
@@ -56,7 +65,11 @@ def read_topic(spark: SparkSession, topic: Topic, start_offset: int | None = Non
 
 
 def stream_topic(spark: SparkSession, topic: Topic, max_per_trigger: int | None = None) -> DataFrame:
-    """Subscribe to a topic as a stream of envelopes."""
+    """Subscribe to a topic as a stream of envelopes, at most ``max_per_trigger`` of them in a batch.
+
+    Files of a Parquet topic are read whole, so a limit needs a topic whose
+    files are known to be small enough (``copy_in_small_files`` makes one).
+    """
     if topic.is_kafka:
         reader = spark.readStream.format("kafka").options(**topic.options).option("subscribe", topic.name)
         if max_per_trigger:
@@ -64,7 +77,10 @@ def stream_topic(spark: SparkSession, topic: Topic, max_per_trigger: int | None
         return reader.load().select(*ENVELOPE_COLUMNS)
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", "1")
+        files = max_per_trigger // topic.rows_per_file if topic.rows_per_file else 0
+        if not files:
+            raise ValueError(f"batches of {max_per_trigger} messages need a topic with files of at most as many")
+        reader = reader.option("maxFilesPerTrigger", str(files))
     path = topic.path or ""
     if is_local_path(path) and os.path.isfile(local_path(path)):
         # a file stream watches a folder; a single-file topic is picked out of its folder by name
@@ -73,6 +89,13 @@ def stream_topic(spark: SparkSession, topic: Topic, max_per_trigger: int | None
     return reader.parquet(path)
 
 
+def copy_in_small_files(spark: SparkSession, topic: Topic, path: str, rows_per_file: int) -> Topic:
+    """A copy of all messages at ``path`` in Parquet files of at most ``rows_per_file`` messages."""
+    copy = Topic(topic.name, path=path, rows_per_file=rows_per_file)
+    read_topic(spark, topic).write.options(**copy.write_options).parquet(path)
+    return copy
+
+
 def as_messages(df: DataFrame, topic: Topic, value: Column, extra: tuple[str, ...] = ()) -> DataFrame:
     """Keyless messages with ``value`` as the body, in the shape the sink expects.
 
@@ -102,7 +125,7 @@ def publish(df: DataFrame, topic: Topic, value: Column) -> None:
     if following:
         start = F.create_map(*[F.lit(x) for pair in following.items() for x in pair])
         messages = messages.withColumn("offset", F.col("offset") + F.coalesce(start[F.col("partition")], F.lit(0)))
-    messages.write.mode("append").parquet(topic.path)
+    messages.write.mode("append").options(**topic.write_options).parquet(topic.path)
 
 
 def _following_offsets(spark: SparkSession, topic: Topic) -> dict[int, int]:

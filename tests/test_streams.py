@@ -3,13 +3,16 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.plans import games
 from eventide.plans.requests import requests_to_events
 from eventide.sources import catalog
-from eventide.sources.topics import ENVELOPE_SCHEMA, Topic, publish, read_topic
-from eventide.streaming import counts, requests, routing
+from eventide.sources.landing import write_parquet
+from eventide.sources.topics import ENVELOPE_SCHEMA, Topic, copy_in_small_files, publish, read_topic, stream_topic
+from eventide.streaming import compaction, counts, requests, routing
+from eventide.streaming.compaction import compact_events
 
 UTC = dt.timezone.utc
 
@@ -113,3 +116,56 @@ def test_extract_event_type_is_the_same_for_stream_and_batch(spark, tmp_path):
     batch = games.extract_event_type(spark.read.parquet(source))
     assert sorted(map(tuple, spark.read.parquet(out).collect())) == sorted(map(tuple, batch.collect()))
     assert spark.read.parquet(out).count() == 2
+
+
+def test_compacted_tables_keep_their_rows_while_the_stream_goes_on(spark, tmp_path):
+    sink, ckpt, database = str(tmp_path / "sink"), str(tmp_path / "ckpt"), "compaction_test_db"
+    topic = Topic("game-events", path=str(tmp_path / "topic"), rows_per_file=2)
+    catalog.register_event_tables(spark, sink, database)
+    _envelopes(spark, FIRST + FIRST + SECOND, 0).coalesce(1).write.options(**topic.write_options).parquet(topic.path)
+    routing.route_available(spark, topic, sink, ckpt, max_per_trigger=2)
+    rows = lambda: sorted(map(tuple, spark.table(f"{database}.game_events").drop("generation").collect()), key=repr)
+    catalog.refresh(spark, database)
+    before = rows()
+    assert len(before) == 6
+
+    first = {r.table_name: r for r in compact_events(spark, database, str(tmp_path / "compacted"), 1).collect()}
+    assert len(first) == 6 and first["sword_purchases"][1:] == (3, 3, 1) and first["guild_left"][1:] == (0, 0, 0)
+    assert rows() == before
+
+    # The stream goes on in the next generation, which later joins the rewritten files.
+    _envelopes(spark, SECOND, 100).write.mode("append").options(**topic.write_options).parquet(topic.path)
+    for generation in (1, 2):
+        routing.route_available(spark, topic, sink, ckpt, generation=generation)
+    catalog.refresh(spark, database)
+    both = rows()
+    expected = games.routed_events(spark.read.parquet(topic.path)).collect()
+    assert [r[:6] for r in both] == sorted((tuple(r)[:6] for r in expected), key=repr)
+    for _ in range(2):
+        again = {r.table_name: r for r in compact_events(spark, database, str(tmp_path / "compacted"), 2, rows_per_file=1).collect()}
+        assert rows() == both and again["sword_purchases"].row_count == 4
+        assert all(r.files_after <= r.files_before for r in again.values())
+
+
+def test_readers_keep_the_old_files_if_new_ones_differ(spark, tmp_path, monkeypatch):
+    sink, database = str(tmp_path / "sink"), "broken_compaction_test_db"
+    topic = Topic("game-events", path=str(tmp_path / "topic"))
+    catalog.register_event_tables(spark, sink, database)
+    _envelopes(spark, FIRST, 0).write.parquet(topic.path)
+    routing.route_available(spark, topic, sink, str(tmp_path / "ckpt"))
+    monkeypatch.setattr(compaction, "write_parquet", lambda df, path, **options: write_parquet(df.limit(1), path, **options))
+    with pytest.raises(RuntimeError):
+        compact_events(spark, database, str(tmp_path / "compacted"), 1)
+    assert spark.table(f"{database}.game_events").count() == 2
+
+
+def test_batches_have_at_most_so_many_messages(spark, tmp_path):
+    topic = Topic("game-events", path=str(tmp_path / "topic"))
+    _envelopes(spark, [{"event_type": "join_guild"}] * 57, 0).write.parquet(topic.path)
+    with pytest.raises(ValueError):
+        stream_topic(spark, topic, max_per_trigger=10)
+    small = copy_in_small_files(spark, topic, str(tmp_path / "copy"), 10)
+    sizes = []
+    (stream_topic(spark, small, max_per_trigger=25).writeStream.foreachBatch(lambda df, _: sizes.append(df.count()))
+     .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start().awaitTermination())
+    assert sum(sizes) == 57 and max(sizes) <= 25
