@@ -1,20 +1,28 @@
 """JSON payloads: validity, schema inference over many documents, typed parsing.
 
-Everything runs in the JVM. Inference uses ``schema_of_variant_agg``, an
+Parsing runs in the JVM. Inference uses ``schema_of_variant_agg``, an
 ordinary aggregate, so it is computed per partition and merged, never by
 gathering documents in one place.
 """
 
 from __future__ import annotations
 
+import json
 import re
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, DataType, DoubleType, LongType, StructField, StructType)
 
 # Follows a document that is parsed together with it, to show that the document ended there.
 _END = "_end"
+# Names what a document says, whatever its form. No column of a parsed document has this name.
+IDENTITY = "_identity"
+# Stands before a number that is kept as it was written: a private character that no text uses.
+_NUMBER = "\uE0F1"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Variant type names that have no typed counterpart in a parsed table:
@@ -46,8 +54,49 @@ def _followed_by_end(text: Column) -> Column:
 
 def json_value(text: Column) -> Column:
     """The document as a VARIANT, or null when it is not exactly one JSON value."""
-    both = F.try_variant_get(F.try_parse_json(_followed_by_end(text)), "$", "array<variant>")
-    return F.when(F.size(both) == 2, both[0])
+    # The array binds the parsed text, so that it is parsed only once.
+    return F.transform(F.array(F.try_parse_json(_followed_by_end(text))), lambda both: F.when(
+        F.size(F.try_variant_get(both, "$", "array<variant>")) == 2, F.try_variant_get(both, "$[0]", "variant")))[0]
+
+
+def json_identity(text: Column) -> Column:
+    """Equal for documents that are equal in every field at every depth; null for what isn't one JSON value.
+
+    The order of keys, white space and escapes don't matter, a key with null is
+    like an absent one, and ``1`` and ``"1"`` differ.
+    """
+    # A VARIANT lists the fields of an object by name. The array binds the text, which is then made only once.
+    return F.transform(F.array(F.to_json(json_value(text))), lambda plain: F.md5(_without_nulls(plain).cast("binary")))[0]
+
+
+def _without_nulls(plain: Column) -> Column:
+    """Compact JSON without the fields that are null."""
+    field = f"{_STRING}:null"
+    quick = F.regexp_replace(plain, f"(?<=\\{{)(?:{field},?)++|,{field}(?=[,}}])", "")
+    # Where a string begins like the end of such a field, strings are matched whole, so that none is taken for a field.
+    careful = F.regexp_replace(plain, f"{field}(?:,|(?=}}))|({_STRING})", "$1")
+    careful = F.regexp_replace(careful, f"({_STRING})|,(?=}})", "$1")
+    return F.when(plain.contains(':":null') | plain.contains(',":null') | plain.contains('{":null') | plain.contains('[":null'),
+                  careful).otherwise(quick)
+
+
+def exact_json_value(text: Column) -> Column:
+    """Like ``json_value``, for use with ``exact_json`` and ``exact_scalar``, which give numbers back as written."""
+    marked = F.regexp_replace(text, rf'\G((?:[^"0-9\-]++|{_STRING})*+)(-?[0-9][0-9.eE+\-]*+)', f'$1"{_NUMBER}$2"')
+    return F.when(json_value(text).isNotNull(), json_value(marked))
+
+
+def exact_json(v: Column) -> Column:
+    """A value as JSON on one line."""
+    return F.regexp_replace(F.to_json(v), f'"{_NUMBER}([^"]*)"', "$1")
+
+
+def exact_scalar(v: Column) -> Column:
+    """A scalar's text: a string as its raw text, anything else as its JSON literal; null for containers."""
+    kind = F.schema_of_variant(v)
+    return (F.when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(None).cast("string"))
+            .when(kind == "STRING", F.regexp_replace(F.variant_get(v, "$", "string"), f"^{_NUMBER}", ""))
+            .otherwise(F.to_json(v)))
 
 
 def infer_object_schema(df: DataFrame, text_col: str) -> StructType:
@@ -90,7 +139,7 @@ def parse_once(df: DataFrame, text_col: str, schema: StructType, alias: str = "d
 
 def distinct_names(schema: StructType) -> StructType:
     """The schema with top-level names that differ in more than case: a later ``Name`` becomes ``Name_2``."""
-    taken: set[str] = set()
+    taken = {IDENTITY}
     fields = []
     for field in schema.fields:
         name, n = field.name, 1
@@ -123,36 +172,50 @@ def merge_types(declared: DataType, inferred: DataType) -> DataType:
     return declared
 
 
-def type_name(dt: DataType) -> str:
-    if isinstance(dt, StructType):
-        return "struct"
-    if isinstance(dt, ArrayType):
-        return "array"
-    if isinstance(dt, LongType):
-        return "bigint"
-    if isinstance(dt, DoubleType):
-        return "double"
-    if isinstance(dt, BooleanType):
-        return "boolean"
-    return "string"
+def _kind(value: object) -> str | None:
+    """The type that a parsed JSON value has on its own; None for null."""
+    kinds = {bool: "boolean", int: "bigint", float: "double", str: "string", dict: "struct", list: "array"}
+    return kinds.get(type(value))
 
 
-def schema_paths(schema: StructType, prefix: str = "") -> list[tuple[str, str]]:
-    """Every field path of a schema: names joined by '.', array elements marked '[]'."""
-    out: list[tuple[str, str]] = []
-    for field in schema.fields:
-        path = f"{prefix}{field.name}"
-        out.append((path, type_name(field.dataType)))
-        out.extend(_nested_paths(field.dataType, path))
-    return out
-
-
-def _nested_paths(dt: DataType, path: str) -> list[tuple[str, str]]:
-    if isinstance(dt, StructType):
-        return schema_paths(dt, f"{path}.")
-    if isinstance(dt, ArrayType):
-        return _nested_paths(dt.elementType, f"{path}[]")
-    return []
+def _fields(value: object, path: str, found: set[tuple[str, str | None]]) -> None:
+    """Add (path, kind) of every field in ``value``: names joined by '.', array elements marked '[]'."""
+    waiting = [(value, path)]
+    while waiting:
+        value, path = waiting.pop()
+        if isinstance(value, dict):
+            for key, child in value.items():
+                name = f"{path}.{key}" if path else key
+                found.add((name, _kind(child)))
+                waiting.append((child, name))
+        elif isinstance(value, list):
+            waiting += [(child, f"{path}[]") for child in value]
+
+
+def _field_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found: set[tuple[str, str | None]] = set()
+        for text in batch.column(0):
+            _fields(json.loads(text.as_py()), "", found)
+        yield pa.RecordBatch.from_arrays([pa.array([pair[i] for pair in found], pa.string()) for i in (0, 1)],
+                                         names=["path", "kind"])
+
+
+def field_types(df: DataFrame, text_col: str) -> DataFrame:
+    """(path, data_type) for every field that any JSON object in ``text_col`` has at any depth.
+
+    Whole numbers are bigint and others double, also where both occur. A path
+    with other mixed types, or with nothing but null, is a string. Documents
+    can nest to any depth, which column expressions can't follow, so each batch
+    of them is walked in Python; only its distinct pairs are shuffled.
+    """
+    text = F.col(text_col)
+    objects = df.filter(looks_like_object(text) & json_value(text).isNotNull()).select(text.alias("text"))
+    kinds = F.array_sort("kinds")
+    return (objects.mapInArrow(_field_kinds, "path string, kind string")
+            .groupBy("path").agg(F.collect_set("kind").alias("kinds"))
+            .select("path", F.when(F.size("kinds") == 1, kinds[0])
+                    .when(kinds == F.array(F.lit("bigint"), F.lit("double")), "double").otherwise("string").alias("data_type")))
 
 
 def children(doc: Column) -> Column:

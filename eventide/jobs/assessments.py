@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.plans import assessments as plans
 from eventide.plans import exports as export_plans
+from eventide.plans.merging import merge_attempts
 from eventide.session import prepare, run_folder
 from eventide.sources.landing import land
 from eventide.sources.tables import ASSESSMENT_MESSAGES, ATTEMPT_EXPORTS, RETAKE_MESSAGES, read_table, table_path
@@ -26,7 +27,7 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans.attempts_from_messages(_messages(spark, tables_dir))
+    return plans.attempts_from_messages(_messages(spark, tables_dir), plans.report_schema())
 
 
 def land_assessments(spark: SparkSession, tables_dir: str, root: str | None = None,
@@ -44,8 +45,7 @@ def read_assessment_range(spark: SparkSession, tables_dir: str, start_offset: in
 
 def infer_assessment_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every field path of the attempt payloads with its merged type."""
-    paths = plans.attempt_schema_paths(_messages(spark, tables_dir))
-    return spark.createDataFrame(paths, "path string, data_type string")
+    return plans.attempt_field_types(_messages(spark, tables_dir))
 
 
 def assessment_duplicate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,10 +155,20 @@ def question_difficulty_by_position(spark: SparkSession, tables_dir: str) -> Dat
     return plans.question_difficulty_by_position(_attempts(spark, tables_dir))
 
 
-def _all_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """De-duplicated attempts of both topics: exams taken once and exams that may be taken again."""
+def _all_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The messages of both topics: exams taken once and exams that may be taken again."""
     retakes = Topic(RETAKE_TOPIC, path=table_path(tables_dir, RETAKE_MESSAGES))
-    return plans.attempts_from_messages(_messages(spark, tables_dir).unionByName(read_topic(spark, retakes)))
+    return _messages(spark, tables_dir).unionByName(read_topic(spark, retakes))
+
+
+def _all_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plans.attempts_from_messages(_all_messages(spark, tables_dir), plans.report_schema())
+
+
+def merge_attempt_sources(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Different attempts of both topics and the export files, with how often each came as a message or in a file."""
+    return merge_attempts(_all_messages(spark, tables_dir), read_table(spark, tables_dir, ATTEMPT_EXPORTS),
+                          root or run_folder(spark, "merged_attempts"))
 
 
 def attempts_per_exam_taker(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,9 +4,11 @@ A message body is one attempt as a JSON object. Attempts are parsed with a
 schema inferred over all bodies (or a schema passed in), malformed or
 non-object bodies are set aside, and attempts are de-duplicated as whole
 objects: two attempts are the same when every field, nested ones included,
-is equal, and an absent key equals null. Reports take the de-duplicated
-attempts, which a pipeline lands once (``land_attempts``) and reads many
-times.
+is equal, and an absent key equals null. That is judged by the messages
+themselves (``json_identity``), so attempts that only look alike as columns
+stay apart, and a report shuffles no columns that it doesn't use. Reports take
+the de-duplicated attempts, which a pipeline lands once (``land_attempts``)
+and reads many times.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from eventide.functions.json import as_text, infer_object_schema, malformed_objects, merge_types, parse_objects, schema_paths
+from eventide.functions.json import (IDENTITY, as_text, field_types, infer_object_schema, json_identity, malformed_objects,
+                                     merge_types, parse_objects)
 from eventide.operators.relational import top_k
 from eventide.sources.landing import land
 
@@ -47,6 +50,11 @@ def attempt_schema(found: StructType) -> StructType:
     return StructType([f for f in merged.fields if f.name in wanted])
 
 
+def report_schema() -> StructType:
+    """The columns that reports use. Which attempts differ doesn't depend on columns, so no schema has to be inferred."""
+    return StructType([f for f in StructType.fromDDL(ATTEMPT_FIELDS).fields if f.name in REPORT_FIELDS])
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Message position, time and body as text."""
     return messages.select("partition", "offset", "timestamp", as_text("value").alias("payload"))
@@ -57,18 +65,18 @@ def infer_attempt_schema(messages: DataFrame) -> StructType:
     return attempt_schema(infer_object_schema(decode_messages(messages), "payload"))
 
 
-def attempt_schema_paths(messages: DataFrame) -> list[tuple[str, str]]:
-    """Field paths of every attempt object; none when the topic holds no attempt."""
-    return schema_paths(infer_object_schema(decode_messages(messages), "payload"))
+def attempt_field_types(messages: DataFrame) -> DataFrame:
+    """(path, data_type) of every field of any attempt object; no rows when the topic holds no attempt."""
+    return field_types(decode_messages(messages), "payload")
 
 
 def parse_attempts(messages: DataFrame, schema: StructType | None = None, keep_position: bool = False) -> DataFrame:
-    """One row per parseable message (repeats kept), one column per top-level key."""
+    """One row per parseable message (repeats kept): what it says (``_identity``), and a column per top-level key."""
     decoded = decode_messages(messages)
     schema = schema if schema is not None else attempt_schema(infer_object_schema(decoded, "payload"))
     parsed = parse_objects(decoded, "payload", schema, "attempt")
     position = [*MESSAGE_KEYS, "timestamp"] if keep_position else []
-    return parsed.select(*position, "attempt.*")
+    return parsed.select(*position, json_identity(F.col("payload")).alias(IDENTITY), "attempt.*")
 
 
 def rejected_messages(messages: DataFrame, schema: StructType) -> DataFrame:
@@ -83,8 +91,8 @@ def _rejections(decoded: DataFrame, schema: StructType) -> DataFrame:
 
 
 def unique_attempts(attempts: DataFrame) -> DataFrame:
-    """Whole-object de-duplication (nested fields compared, nulls equal)."""
-    return attempts.distinct()
+    """One row for each different attempt in the result of ``parse_attempts``."""
+    return attempts.dropDuplicates([IDENTITY]).drop(IDENTITY)
 
 
 def attempts_from_messages(messages: DataFrame, schema: StructType | None = None) -> DataFrame:
@@ -111,7 +119,8 @@ def land_attempts(messages: DataFrame, root: str, overwrite: bool = False) -> Da
     raw = land(decode_messages(messages), paths.raw, overwrite)
     schema = attempt_schema(infer_object_schema(raw, "payload"))
     parsed = land(parse_objects(raw, "payload", schema, "attempt")
-                  .select(*MESSAGE_KEYS, "timestamp", "attempt.*"), paths.parsed, overwrite)
+                  .select(*MESSAGE_KEYS, "timestamp", json_identity(F.col("payload")).alias(IDENTITY), "attempt.*"),
+                  paths.parsed, overwrite)
     land(_rejections(raw, schema), paths.rejected, overwrite)
     return land(unique_attempts(parsed.drop(*MESSAGE_KEYS, "timestamp")), paths.attempts, overwrite)
 
@@ -121,17 +130,15 @@ def land_attempts(messages: DataFrame, root: str, overwrite: bool = False) -> Da
 def duplicate_audit(attempts: DataFrame) -> DataFrame:
     """All attempts, distinct complete attempts (no top-level null) and distinct attempts.
 
-    ``attempts`` are parsed attempts with repeats. Grouping by every column
-    yields each distinct attempt with its copy count, so one aggregation
-    answers all three counts.
+    ``attempts`` are parsed attempts with repeats. Each distinct attempt is
+    grouped with its copy count, so one aggregation answers all three counts.
     """
-    cols = attempts.columns
-    grouped = attempts.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     complete = F.lit(True)
-    for c in cols:
+    for c in attempts.columns:
         complete = complete & F.col(c).isNotNull()
+    grouped = attempts.groupBy(IDENTITY).agg(F.count(F.lit(1)).alias("copies"), F.max(complete).alias("complete"))
     return grouped.agg(F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("total_rows"),
-                       F.count(F.when(complete, 1)).alias("complete_distinct_rows"),
+                       F.count(F.when(F.col("complete"), 1)).alias("complete_distinct_rows"),
                        F.count(F.lit(1)).alias("distinct_rows"))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.json import as_text, children, json_value
+from eventide.functions.json import as_text, children, exact_json, exact_json_value, exact_scalar, json_value
 from eventide.operators.relational import top_k
 
 
@@ -20,13 +20,13 @@ def _is_array_body(body: Column, doc: Column) -> Column:
 
 
 def export_elements(exports: DataFrame) -> DataFrame:
-    """One row per element of each export whose body is a JSON array: position and compact JSON."""
-    doc = json_value(F.col("body"))
+    """One row per element of each export whose body is a JSON array: position and compact JSON, numbers as written."""
+    doc = exact_json_value(F.col("body"))
     arrays = exports.select("export_id", "body", doc.alias("doc")).filter(_is_array_body(F.col("body"), F.col("doc")))
     return (arrays.select("export_id", F.posexplode(F.try_variant_get("doc", "$", "array<variant>"))
                           .alias("position", "element"))
             .select("export_id", F.col("position").cast("int").alias("position"),
-                    F.to_json("element").alias("value")))
+                    exact_json(F.col("element")).alias("value")))
 
 
 def rejected_exports(exports: DataFrame) -> DataFrame:
@@ -35,21 +35,13 @@ def rejected_exports(exports: DataFrame) -> DataFrame:
     return exports.filter(~F.coalesce(_is_array_body(F.col("body"), doc), F.lit(False))).select("export_id")
 
 
-def scalar_text(v: Column) -> Column:
-    """A scalar's text: a string as its raw text, anything else as its JSON literal; null for containers."""
-    kind = F.schema_of_variant(v)
-    return (F.when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(None).cast("string"))
-            .when(kind == "STRING", F.variant_get(v, "$", "string"))
-            .otherwise(F.to_json(v)))
-
-
 def top_export_json_values(exports: DataFrame, k: int = 10) -> DataFrame:
     """Most frequent scalar field values of the attempts inside export files."""
-    doc = json_value(F.col("body"))
+    doc = exact_json_value(F.col("body"))
     elements = (exports.select("body", doc.alias("doc")).filter(_is_array_body(F.col("body"), F.col("doc")))
                 .select(F.explode(F.try_variant_get("doc", "$", "array<variant>")).alias("element")))
     fields = (elements.select(F.explode(F.try_variant_get("element", "$", "map<string,variant>")).alias("k", "v"))
-              .select(scalar_text(F.col("v")).alias("value")).filter(F.col("value").isNotNull()))
+              .select(exact_scalar(F.col("v")).alias("value")).filter(F.col("value").isNotNull()))
     counted = fields.groupBy("value").agg(F.count(F.lit(1)).alias("occurrences"))
     return top_k(counted, k, F.desc("occurrences"), F.asc("value"))
 

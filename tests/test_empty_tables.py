@@ -7,9 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from eventide.jobs import assessments, games, stations, trips
+from tests.oracle import TABLES
 
-TABLES = ("trips", "stations", "station_info", "station_status", "assessment_messages", "attempt_exports",
-          "game_messages", "web_requests")
 JOBS = [(m.__name__.rsplit(".", 1)[-1], name, fn) for m in (trips, stations, assessments, games)
         for name, fn in inspect.getmembers(m, inspect.isfunction)
         if fn.__module__ == m.__name__ and not name.startswith("_")

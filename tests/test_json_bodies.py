@@ -60,3 +60,20 @@ def test_matrix_has_a_column_for_every_destination(spark):
     trips = spark.range(2001).selectExpr("id trip_id", "1L start_station_id", "id end_station_id")
     row = profiles.route_matrix(trips).collect()
     assert len(row) == 1 and len(row[0]) == 2002 and sum(row[0][1:]) == 2001
+
+
+def test_attempts_that_differ_only_in_a_type_or_an_unfit_value(spark):
+    forms = [attempt(max_attempts="1"), attempt(max_attempts=1), attempt(sequences={"attempt": "x"}), attempt(sequences={"attempt": "y"}),
+             attempt(max_attempts="1", note=None), json.dumps(dict(reversed(json.loads(attempt(max_attempts="1")).items()))).encode()]
+    messages = topic(spark, forms)
+    assert assessments.attempts_from_messages(messages).count() == 4
+    audit = assessments.duplicate_audit(assessments.parse_attempts(messages)).first()
+    assert (audit.total_rows, audit.distinct_rows) == (6, 4)
+
+
+def test_a_caller_chooses_messages_by_its_own_function(spark):
+    bodies = [b'{"event_type":"join_guild","Host":"a1"}', b'{"event_type":"sell_knife","Host":"b1"}', b'{"event_type":"join_guild"}', b"{", None]
+    starts_with_a = F.udf(lambda host: host is not None and host.startswith("a"), "boolean")
+    kept = games.filter_event_messages(topic(spark, bodies), predicate=starts_with_a("doc.Host"))
+    assert [r.offset for r in kept.collect()] == [0] and "doc" not in kept.columns
+    assert [r.offset for r in games.filter_event_messages(topic(spark, bodies), F.col("doc.Host").isNull()).collect()] == [2, 3, 4]

@@ -5,6 +5,7 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
+from eventide.functions.json import field_types
 from eventide.jobs import assessments
 
 
@@ -52,20 +53,11 @@ def brute_force_paths(tables_dir):
             continue
         if isinstance(doc, dict):
             _collect(doc, "", kinds)
-    kinds.pop("", None)
-    merged = {p: _merge(k) for p, k in kinds.items()}
+    return named_types(kinds)
 
-    def visible(path):
-        # a path is a field when every enclosing field kept a struct or array type
-        parts = path.replace("[]", "").split(".")
-        prefix = ""
-        for part in parts[:-1]:
-            prefix = f"{prefix}.{part}" if prefix else part
-            if merged.get(prefix) not in ("struct", "array"):
-                return False
-        return not path.endswith("[]")
 
-    return {p: t for p, t in merged.items() if visible(p)}
+def named_types(kinds):
+    return {path: _merge(found) for path, found in kinds.items() if path and not path.endswith("[]")}
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -73,3 +65,15 @@ def test_inferred_paths_match_brute_force(spark, request, folder):
     tables_dir = request.getfixturevalue(folder)
     got = {r.path: r.data_type for r in assessments.infer_assessment_schema(spark, tables_dir).collect()}
     assert got == brute_force_paths(tables_dir)
+
+
+def test_fields_below_a_field_of_mixed_kinds(spark):
+    """Made-up documents in which one key holds an object, an array and text."""
+    docs = ['{"a":{"b":1,"f":1}}', '{"a":"x"}', '{"a":[{"c":[[{"d":true}]]},null]}', '{"a":{"b":1e3},"e":null}', '{"a":{"f":"1"}}',
+            '{"cut":', '[{"no":1}]', '{"nan":NaN}', "{'single':1}", None, '{"deep":' + "[" * 200 + "]" * 200 + "}"]
+    kinds = {}
+    for doc in (docs[:5] + docs[-1:]):
+        _collect(json.loads(doc), "", kinds)
+    got = {r.path: r.data_type for r in field_types(spark.createDataFrame([(d,) for d in docs], "t string"), "t").collect()}
+    assert got == named_types(kinds)
+    assert (got["a"], got["a.b"], got["a.f"], got["a[].c[][].d"], got["e"]) == ("string", "double", "string", "boolean", "string")
