@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventide.plans import games as plans
 from eventide.plans.requests import requests_to_events as request_events
@@ -133,6 +134,26 @@ def stream_requests_to_events(spark: SparkSession, tables_dir: str, root: str |
     return stream_requests.run_available(spark, requests, root, Topic(EVENTS_TOPIC, path=f"{root}/topic"))
 
 
+def replay_request_log(spark: SparkSession, tables_dir: str, root: str | None = None,
+                       rows_per_batch: int = 1_000_000) -> DataFrame:
+    """Publish the request log's events to a topic, land that topic in the event tables, and return the landed events.
+
+    Both steps are streams. A table is streamed file by file, so the log is first copied in files of at most ``rows_per_batch`` rows.
+    """
+    prepare(spark)
+    root, database = root or run_folder(spark, "request_replay"), _database()
+    log = read_table(spark, tables_dir, WEB_REQUESTS)
+    log.write.option("maxRecordsPerFile", rows_per_batch).parquet(f"{root}/log")
+    topic = Topic(EVENTS_TOPIC, path=f"{root}/topic", rows_per_file=max(1, rows_per_batch // Topic.partitions))
+    catalog.register_event_tables(spark, f"{root}/tables", database)
+    requests = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/log")
+    stream_requests.replay_requests(spark, requests, root, topic, rows_per_batch)
+    catalog.refresh(spark, database)
+    return spark.table(f"{database}.{catalog.ALL_EVENTS}").select(
+        F.col("topic_partition").alias("partition"), F.col("topic_offset").alias("offset"),
+        "event_type", "table_name", "host", "accept", "user_agent")
+
+
 def host_item_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per host: swords and knives held, guild memberships, routed events."""
     return plans.host_item_balance(_messages(spark, tables_dir))

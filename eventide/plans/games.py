@@ -60,19 +60,20 @@ def destination(event_type: Column) -> Column:
     return routes[event_type]
 
 
-def event_rows(messages: DataFrame) -> DataFrame:
-    """Messages shaped as landed event rows, with their destination table (null if dropped)."""
+def event_rows(messages: DataFrame, keep_position: bool = False) -> DataFrame:
+    """Messages shaped as landed event rows, with their destination table (null if dropped) and, if asked, their place in the topic."""
     parsed = parse_events(messages)
+    position = [F.col(c).alias(f"topic_{c}") for c in ("partition", "offset") if keep_position]
     return parsed.select(
         as_text("value").alias("raw_event"), timestamp_text(F.col("timestamp")).alias("timestamp"),
         F.col("doc.Accept").alias("accept"), F.col("doc.Host").alias("host"),
         F.col("doc.`User-Agent`").alias("user_agent"), F.col("doc.event_type").alias("event_type"),
-        destination(F.col("doc.event_type")).alias("table_name"))
+        destination(F.col("doc.event_type")).alias("table_name"), *position)
 
 
-def routed_events(messages: DataFrame) -> DataFrame:
+def routed_events(messages: DataFrame, keep_position: bool = False) -> DataFrame:
     """Rows for the six event tables only; everything else is dropped."""
-    return event_rows(messages).filter(F.col("table_name").isNotNull())
+    return event_rows(messages, keep_position).filter(F.col("table_name").isNotNull())
 
 
 def extract_event_type(messages: DataFrame, event_type: str = "purchase_sword") -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 EVENT_TABLE_DDL = ("raw_event STRING, timestamp STRING, accept STRING, host STRING, user_agent STRING, "
-                   "event_type STRING, generation INT, table_name STRING")
+                   "event_type STRING, topic_partition INT, topic_offset BIGINT, generation INT, table_name STRING")
 LANDED_PARTITIONS = ("generation", "table_name")
 LANDED_TABLE = "landed_events"
 ALL_EVENTS = "game_events"

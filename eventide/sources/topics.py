@@ -8,12 +8,15 @@ into the same envelope schema, so every job downstream is the same.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.session import is_local_path, local_path
 
@@ -27,7 +30,8 @@ class Topic:
     """Where a topic lives. ``path`` holds envelope Parquet when ``format`` is ``parquet``.
 
     ``rows_per_file`` is the most messages that a Parquet file of the topic
-    holds, if that is known; publishing keeps to it.
+    holds, if that is known; publishing keeps to it. A stream deals what it
+    publishes over ``partitions`` partitions.
     """
 
     name: str
@@ -35,6 +39,7 @@ class Topic:
     path: str | None = None
     options: dict[str, str] = field(default_factory=dict)
     rows_per_file: int | None = None
+    partitions: int = 8
 
     @property
     def is_kafka(self) -> bool:
@@ -96,36 +101,33 @@ def copy_in_small_files(spark: SparkSession, topic: Topic, path: str, rows_per_f
     return copy
 
 
-def as_messages(df: DataFrame, topic: Topic, value: Column, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Keyless messages with ``value`` as the body, in the shape the sink expects.
+def _envelope(df: DataFrame, topic: Topic) -> DataFrame:
+    """Keyless messages from ``value``, ``partition`` and ``offset``."""
+    return df.select(F.lit(None).cast("binary").alias("key"), "value", F.lit(topic.name).alias("topic"), "partition", "offset",
+                     F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
 
-    A Kafka broker assigns partitions and offsets itself. A Parquet topic
-    records the writing task as the partition and, for batch writes, the
-    place within the task as the offset; streamed rows have no offset.
-    """
-    body = value.cast("binary")
-    if topic.is_kafka:
-        return df.select(F.lit(None).cast("binary").alias("key"), body.alias("value"),
-                         F.lit(topic.name).alias("topic"))
-    # The lower 33 bits of the generated id count the rows of a task.
-    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    return df.select(F.lit(None).cast("binary").alias("key"), body.alias("value"),
-                     F.lit(topic.name).alias("topic"), F.spark_partition_id().alias("partition"),
-                     (F.lit(None).cast("long") if df.isStreaming else place).alias("offset"),
-                     F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"), *extra)
+
+def _for_broker(df: DataFrame, topic: Topic, value: Column) -> DataFrame:
+    """Keyless messages for a Kafka sink: the broker assigns partitions and offsets."""
+    return df.select(F.lit(None).cast("binary").alias("key"), value.cast("binary").alias("value"), F.lit(topic.name).alias("topic"))
 
 
 def publish(df: DataFrame, topic: Topic, value: Column) -> None:
-    """Publish one keyless message per row; offsets go on from the last in each partition."""
-    messages = as_messages(df, topic, value)
+    """Publish one keyless message per row; offsets go on from the last in each partition.
+
+    In a Parquet topic each writing task is a partition. Such a topic is
+    filled either by this function or by one stream.
+    """
     if topic.is_kafka:
-        messages.write.format("kafka").options(**topic.options).save()
+        _for_broker(df, topic, value).write.format("kafka").options(**topic.options).save()
         return
+    # The lower 33 bits of the generated id count the rows of a task.
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
     following = _following_offsets(df.sparkSession, topic)
-    if following:
-        start = F.create_map(*[F.lit(x) for pair in following.items() for x in pair])
-        messages = messages.withColumn("offset", F.col("offset") + F.coalesce(start[F.col("partition")], F.lit(0)))
-    messages.write.mode("append").options(**topic.write_options).parquet(topic.path)
+    start = F.create_map(*[F.lit(x) for pair in (following or {-1: 0}).items() for x in pair])
+    placed = df.select(value.cast("binary").alias("value"), F.spark_partition_id().alias("partition"), place.alias("place"))
+    messages = placed.withColumn("offset", F.col("place") + F.coalesce(start[F.col("partition")], F.lit(0)))
+    _envelope(messages, topic).write.mode("append").options(**topic.write_options).parquet(topic.path)
 
 
 def _following_offsets(spark: SparkSession, topic: Topic) -> dict[int, int]:
@@ -140,16 +142,34 @@ def _following_offsets(spark: SparkSession, topic: Topic) -> dict[int, int]:
     return {row.partition: row.last + 1 for row in last}
 
 
+def _give_offsets(partition: tuple[int], messages: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Number the messages of one partition from where the last batch ended."""
+    following = state.get[0] if state.exists else 0
+    for part in messages:
+        yield pd.DataFrame({"value": part["value"], "partition": partition[0], "offset": range(following, following + len(part))})
+        following += len(part)
+    state.update((following,))
+
+
 def publish_stream(df: DataFrame, topic: Topic, value: Column, checkpoint: str,
                    trigger: dict | None = None) -> StreamingQuery:
     """Continuously publish one keyless message per row, exactly once per checkpoint.
 
     The Parquet topic is a file sink: its commit log makes a restarted query
-    add each row once. A Kafka sink gives at-least-once delivery.
+    add each row once. Rows are dealt over the topic's partitions, and the
+    next offset of each partition is part of the query's state, so that a
+    restart goes on without gaps or repeats. A Kafka sink gives at-least-once
+    delivery.
     """
-    messages = as_messages(df, topic, value)
-    writer = (messages.writeStream.option("checkpointLocation", checkpoint)
-              .trigger(**(trigger or {"availableNow": True})))
     if topic.is_kafka:
-        return writer.format("kafka").options(**topic.options).start()
-    return writer.format("parquet").outputMode("append").start(topic.path)
+        sink, messages = "kafka", _for_broker(df, topic, value)
+    else:
+        # All columns decide, so that equal messages don't meet in one partition.
+        deal = F.pmod(F.xxhash64(value, *(F.col(c) for c, kind in df.dtypes if "map<" not in kind)), F.lit(topic.partitions))
+        numbered = (df.select(value.cast("binary").alias("value"), deal.cast("int").alias("partition")).groupBy("partition")
+                    .applyInPandasWithState(_give_offsets, "value binary, partition int, offset long", "following long",
+                                            "append", GroupStateTimeout.NoTimeout))
+        sink, messages = "parquet", _envelope(numbered, topic)
+    writer = (messages.writeStream.format(sink).outputMode("append").option("checkpointLocation", checkpoint)
+              .trigger(**(trigger or {"availableNow": True})))
+    return writer.options(**topic.options).start() if topic.is_kafka else writer.options(**topic.write_options).start(topic.path)

@@ -23,7 +23,7 @@ ROWS_PER_FILE = 5_000_000
 
 def _contents(events: DataFrame) -> dict[str, tuple[int, int, int]]:
     """(files, rows, sum of row hashes) of each event table: equal sums mean equal rows, repeats included."""
-    digest = F.sum(F.xxhash64(*EVENT_COLUMNS, "generation").cast("decimal(38,0)"))
+    digest = F.sum(F.xxhash64(*EVENT_COLUMNS, "topic_partition", "topic_offset", "generation").cast("decimal(38,0)"))
     found = events.groupBy("table_name", F.input_file_name().alias("file")).agg(F.count("*").alias("n"), digest.alias("digest"))
     found = found.groupBy("table_name").agg(F.count("*").alias("files"), F.sum("n").alias("n"), F.sum("digest").alias("digest"))
     return {row.table_name: (row.files, row.n, int(row.digest)) for row in found.collect()}
@@ -46,7 +46,7 @@ def compact_events(spark: SparkSession, database: str, folder: str, generation:
     # A large table is dealt over several tasks by its rows; each task writes one file a table.
     files = {table: min(n_files, -(-rows // rows_per_file)) for table, (n_files, rows, _) in old.items()}
     parts = F.create_map(*(F.lit(x) for pair in files.items() for x in pair)) if files else F.create_map(F.lit(""), F.lit(1))
-    part = F.pmod(F.xxhash64(*EVENT_COLUMNS), parts[F.col("table_name")])
+    part = F.pmod(F.xxhash64("raw_event", "topic_partition", "topic_offset"), parts[F.col("table_name")])
     name = f"compacted_{uuid.uuid4().hex[:12]}"
     write_parquet(closed.repartition(max(1, sum(files.values())), "table_name", part), f"{folder}/{name}", partition_by=("table_name",))
     register_external_table(spark, f"{database}.{name}", f"{folder}/{name}", EVENT_TABLE_DDL, ("table_name",))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventide.plans.games import routed_events
+from eventide.plans.games import EVENT_COLUMNS, routed_events
 from eventide.sources.catalog import LANDED_PARTITIONS, refresh, register_event_tables
 from eventide.sources.topics import Topic, stream_topic
 from eventide.streaming.sinks import land_stream
@@ -25,7 +25,7 @@ from eventide.streaming.sinks import land_stream
 def start_routing(spark: SparkSession, topic: Topic, sink: str, checkpoint: str,
                   trigger: dict | None = None, max_per_trigger: int | None = None, generation: int = 0) -> StreamingQuery:
     """Start the routing stream; ``trigger`` defaults to processing what is available, then stopping."""
-    rows = routed_events(stream_topic(spark, topic, max_per_trigger)).withColumn("generation", F.lit(generation))
+    rows = routed_events(stream_topic(spark, topic, max_per_trigger), keep_position=True).withColumn("generation", F.lit(generation))
     return land_stream(rows, sink, checkpoint, trigger, partition_by=LANDED_PARTITIONS)
 
 
@@ -40,4 +40,4 @@ def route_and_register(spark: SparkSession, topic: Topic, sink: str, checkpoint:
     register_event_tables(spark, sink, database)
     route_available(spark, topic, sink, checkpoint)
     refresh(spark, database)
-    return spark.table(f"{database}.game_events").drop("generation")
+    return spark.table(f"{database}.game_events").select(*EVENT_COLUMNS, "table_name")

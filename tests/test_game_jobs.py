@@ -141,3 +141,20 @@ def test_explode_json_matches_brute_force(spark, sf0001, depth):
     got = sorted(((r.partition, r.offset, r.path, json.dumps(json.loads(r.value), sort_keys=True))
                   for r in ajobs.explode_assessment_json(spark, sf0001, depth).collect()), key=repr)
     assert got == _brute_force_explode(sf0001, depth)
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_replayed_request_log_matches_brute_force(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    tables = {"/purchase_a_sword": ("purchase_sword", "sword_purchases"), "/purchase_a_knife": ("purchase_knife", "knife_purchases"),
+              "/join_a_guild": ("join_guild", "guilds_joined"), "/sell_a_sword": ("sell_sword", "sword_sold"),
+              "/sell_a_knife": ("sell_knife", "knife_sold"), "/leave_a_guild": ("leave_guild", "guild_left")}
+    expected = []
+    for r in pq.read_table(f"{tables_dir}/web_requests.parquet").to_pylist():
+        route = tables.get((r["path"] or "").split("?")[0])
+        if route and r["method"] in ("GET", "HEAD"):
+            last = {h["name"].lower().replace("_", "-"): h["value"] for h in r["headers"] or [] if h["name"] is not None}
+            expected.append((*route, *map(last.get, ("host", "accept", "user-agent"))))
+    rows = jobs.replay_request_log(spark, tables_dir, rows_per_batch=500).collect()
+    assert sorted((tuple(r)[2:] for r in rows), key=repr) == sorted(expected, key=repr)
+    assert len({(r.partition, r.offset) for r in rows}) == len(rows)

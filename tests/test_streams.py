@@ -10,7 +10,7 @@ from eventide.plans import games
 from eventide.plans.requests import requests_to_events
 from eventide.sources import catalog
 from eventide.sources.landing import write_parquet
-from eventide.sources.topics import ENVELOPE_SCHEMA, Topic, copy_in_small_files, publish, read_topic, stream_topic
+from eventide.sources.topics import ENVELOPE_SCHEMA, Topic, copy_in_small_files, publish, publish_stream, read_topic, stream_topic
 from eventide.streaming import compaction, counts, requests, routing
 from eventide.streaming.compaction import compact_events
 
@@ -169,3 +169,21 @@ def test_batches_have_at_most_so_many_messages(spark, tmp_path):
     (stream_topic(spark, small, max_per_trigger=25).writeStream.foreachBatch(lambda df, _: sizes.append(df.count()))
      .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start().awaitTermination())
     assert sum(sizes) == 57 and max(sizes) <= 25
+
+
+def test_streamed_messages_have_places_without_gaps(spark, tmp_path):
+    """Made-up bodies, most of them equal. Both ways of publishing number them alike."""
+    source, ckpt = str(tmp_path / "bodies"), str(tmp_path / "ckpt")
+    topic = Topic("events", path=str(tmp_path / "topic"), rows_per_file=10, partitions=3)
+    for start in (0, 100, 200):
+        spark.range(start, start + 100).selectExpr("id", "if(id % 3 = 0, 'x', 'y') body").write.mode("append").parquet(source)
+        for _ in range(2):  # the second start finds nothing new
+            bodies = spark.readStream.schema("id long, body string").option("maxFilesPerTrigger", 1).parquet(source)
+            publish_stream(bodies, topic, F.col("body"), ckpt).awaitTermination()
+        places = {}
+        for r in read_topic(spark, topic).collect():
+            places.setdefault(r.partition, []).append(r.offset)
+        assert sum(map(len, places.values())) == start + 100 and len(places) == 3
+        assert all(sorted(offsets) == list(range(len(offsets))) for offsets in places.values())
+    assert read_topic(spark, topic, 10, 30).count() == 60
+    assert read_topic(spark, topic).groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] <= 10
