@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from eventide.plans import forecast
 from eventide.plans import trips as plans
-from eventide.session import prepare
+from eventide.session import prepare, run_folder
+from eventide.sources.landing import land, write_parquet
 from eventide.sources.tables import STATIONS, TRIPS, read_table
 
 
@@ -148,6 +152,25 @@ def station_dwell_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.station_dwell_times(_trips(spark, tables_dir))
 
 
+def station_demand_forecast(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Departures per station, day and hour as forecast and as they were, over the last 28 days.
+
+    Also lands a forecast of the seven days after the last one, as ``next_days`` under ``root``.
+    """
+    root = root or run_folder(spark, "demand_forecast")
+    counts = land(forecast.hourly_departures(_trips(spark, tables_dir)), f"{root}/departures")
+    # One value for each day of the calendar.
+    days = [row.day for row in counts.select("day").distinct().orderBy("day").collect()]
+    if days:
+        following = [days[-1] + dt.timedelta(i + 1) for i in range(forecast.DAYS_AHEAD)]
+        write_parquet(forecast.forecast_departures(counts, days, following), f"{root}/next_days")
+    past, held_out = days[:-forecast.HELD_OUT_DAYS], days[-forecast.HELD_OUT_DAYS:]
+    if not past:
+        return spark.createDataFrame([], "station_id long, day date, hr int, actual long, predicted double")
+    predicted = forecast.forecast_departures(counts, past, held_out)
+    return forecast.with_actual(predicted, counts).select("station_id", "day", "hr", "actual", "predicted")
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 # Over views named like the tables. Hours and weekdays are taken in UTC; means
 # are the integer sum divided once; whole minutes round half away from zero.
