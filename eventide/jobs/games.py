@@ -104,9 +104,9 @@ def register_event_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_event_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running count of messages per event type from a checkpointed stream."""
     prepare(spark)
-    root = run_folder(spark, "event_type_counts")
-    stream_counts.start_type_counts(spark, game_topic(tables_dir), f"{root}/counts", f"{root}/checkpoint").awaitTermination()
-    return stream_counts.current_type_counts(spark, f"{root}/counts")
+    checkpoint = run_folder(spark, "event_type_counts")
+    stream_counts.start_type_counts(spark, game_topic(tables_dir), checkpoint).awaitTermination()
+    return stream_counts.current_type_counts(spark, checkpoint)
 
 
 def stream_hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,11 +5,11 @@ so a restart resumes them. The aggregation is Spark's own streaming
 aggregate: each micro-batch is pre-aggregated per task before its shuffle,
 so a type carrying most of the traffic never lands whole in one task.
 
-Two sinks are offered. ``start_type_counts`` stores the full counts of each
-trigger as rows of a table, so they outlast the query and never gather on the
-driver. ``publish_type_counts`` sends only the counts that changed in each
-trigger (update mode) to a topic, keyed by event type, so a compacted topic
-holds the latest count per type.
+``current_type_counts`` reads the counts from there, also when no query runs.
+Spark itself drops old versions of the state, so what is stored doesn't grow
+with the number of triggers. ``publish_type_counts`` also sends the counts that
+changed in each trigger (update mode) to a topic, keyed by event type, so a
+compacted topic holds the latest count per type.
 
 ``start_hourly_activity`` lands what an hourly report needs of each message.
 Messages may come any time late, and hosts are counted exactly, so the report
@@ -27,25 +27,18 @@ from eventide.sources.topics import Topic, stream_topic
 from eventide.streaming.sinks import land_stream
 
 
-def start_type_counts(spark: SparkSession, topic: Topic, table: str, checkpoint: str,
-                      trigger: dict | None = None) -> StreamingQuery:
-    """Append the counts after each trigger to the Parquet folder ``table``, numbered by trigger.
-
-    A trigger that is repeated after a failure stores the same rows again.
-    """
-    def store(counts: DataFrame, batch: int) -> None:
-        counts.withColumn("batch", F.lit(batch).cast("long")).write.mode("append").parquet(table)
-
-    return (event_type_counts(stream_topic(spark, topic)).writeStream.outputMode("complete").foreachBatch(store)
+def start_type_counts(spark: SparkSession, topic: Topic, checkpoint: str, trigger: dict | None = None,
+                      max_per_trigger: int | None = None) -> StreamingQuery:
+    """Count the messages of each event type; the counts are kept under ``checkpoint``."""
+    return (event_type_counts(stream_topic(spark, topic, max_per_trigger)).writeStream.format("noop").outputMode("update")
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def current_type_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The counts after the last trigger that stored any, also when no query runs."""
-    stored = spark.read.schema("event_type string, events long, batch long").parquet(table)
-    last = stored.agg(F.max("batch")).first()[0]
-    return stored.filter(F.col("batch") == F.lit(last)).drop("batch").distinct()
+def current_type_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The counts after the last completed trigger."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select("key.*", "value.*").toDF("event_type", "events")
 
 
 def start_hourly_activity(spark: SparkSession, topic: Topic, table: str, checkpoint: str,

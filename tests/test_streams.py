@@ -59,12 +59,11 @@ def test_type_counts_carry_over_restarts(spark, tmp_path):
     source, ckpt = str(tmp_path / "topic"), str(tmp_path / "ckpt")
     topic = Topic("game-events", path=source)
     _envelopes(spark, FIRST, 0).write.mode("append").parquet(source)
-    table = str(tmp_path / "counts")
-    counts.start_type_counts(spark, topic, table, ckpt).awaitTermination()
+    counts.start_type_counts(spark, topic, ckpt).awaitTermination()
     _envelopes(spark, SECOND, 100).write.mode("append").parquet(source)
     for _ in range(2):  # the second restart finds no new message
-        counts.start_type_counts(spark, topic, table, ckpt).awaitTermination()
-        got = {r.event_type: r.events for r in counts.current_type_counts(spark, table).collect()}
+        counts.start_type_counts(spark, topic, ckpt).awaitTermination()
+        got = {r.event_type: r.events for r in counts.current_type_counts(spark, ckpt).collect()}
         assert got == {"purchase_sword": 2, "join_guild": 1, "default": 1, None: 1, "sell_knife": 1, "mystery": 1}
 
 
