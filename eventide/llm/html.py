@@ -3,8 +3,10 @@
 A parser's events are cut into lines at block elements. A line of an article
 has long text and few tags, a menu the reverse. The ratio is smoothed along the
 page, so short lines amid long ones count as part of them, and a threshold
-between the two clusters of ratios marks the lines of content. What is returned
-are the whole regions that these lines fill.
+between the two clusters of ratios marks the lines of content. Menus, adverts
+and footers are lines like all others here. What is returned are the regions
+that lines of content fill, without the parts whose tags or names say that they
+don't belong to an article, since footers and comments can be as wordy as one.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 # Elements whose text is never part of an article.
 ASIDE = frozenset("head title script style noscript template svg iframe object canvas nav header footer aside form menu "
                   "button select textarea dialog".split())
+# Elements that aren't shown as text at all.
+UNSEEN = frozenset("head title script style noscript template svg iframe object canvas select textarea".split())
 ROOTS = frozenset(["article", "main"])
 REGIONS = ROOTS | frozenset("body div section td center blockquote".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -45,8 +49,8 @@ PLACES = frozenset("site page main post entry blog global primary secondary top
 LISTS = frozenset("area bar box buttons form icons items links list posts articles section signup thread".split())
 _WORD = re.compile(r"[^\W_]+")
 
-# How an element is set aside: by a name, so that an article inside counts again, or with all it holds.
-BY_NAME, WHOLLY = 1, 2
+# How an element is set aside: by a name, so that an article inside counts again, with all it holds, or as not shown.
+BY_NAME, WHOLLY, HIDDEN = 1, 2, 3
 
 
 @functools.lru_cache(10_000)
@@ -61,6 +65,8 @@ def _marks(name: str) -> frozenset[str]:
 
 
 def _set_aside(tag: str, attributes: list[tuple[str, str | None]]) -> int:
+    if tag in UNSEEN:
+        return HIDDEN
     if tag in ASIDE:
         return WHOLLY
     if tag in ("html", "body"):
@@ -68,7 +74,7 @@ def _set_aside(tag: str, attributes: list[tuple[str, str | None]]) -> int:
     found = 0
     for name, value in attributes:
         if name == "hidden" or (name == "aria-hidden" and value == "true"):
-            return WHOLLY
+            return HIDDEN
         # The id of a heading or section is an anchor that repeats its title.
         if name not in ("class", "id", "role") or not value or (name == "id" and tag in HEADINGS):
             continue
@@ -81,11 +87,11 @@ def _set_aside(tag: str, attributes: list[tuple[str, str | None]]) -> int:
 
 
 class _Lines(HTMLParser):
-    """Cuts a page into lines: text, number of tags, and the region each belongs to."""
+    """Cuts a page into lines: text, number of tags, the region each belongs to, and whether it is set aside."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
+        self.lines: list[tuple[str, int, int, bool]] = []
         self.rooted: set[int] = set()
         # Regions of articles inside elements that are set aside by name, with the article region around each or itself.
         self.inner: dict[int, int] = {}
@@ -102,7 +108,7 @@ class _Lines(HTMLParser):
         if tag in VOID:
             return
         _, outer, region, rooted = self.open[-1]
-        aside = outer if outer == WHOLLY else max(outer, _set_aside(tag, attrs))
+        aside = max(outer, _set_aside(tag, attrs))
         if aside > outer:
             self.end_line()
         if aside == BY_NAME and tag in ROOTS:
@@ -130,7 +136,7 @@ class _Lines(HTMLParser):
             del self.open[at:]
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][1]:
+        if self.open[-1][1] != HIDDEN:
             self.text.append(data)
 
     def end_line(self) -> None:
@@ -138,7 +144,7 @@ class _Lines(HTMLParser):
             text = " ".join("".join(self.text).split())
             self.text = []
             if text:
-                self.lines.append((text, self.tags, self.open[-1][2]))
+                self.lines.append((text, self.tags, self.open[-1][2], self.open[-1][1] > 0))
                 self.tags = 0
 
 
@@ -158,21 +164,22 @@ def _content(ratios: np.ndarray) -> np.ndarray:
     return smooth >= cut
 
 
-def _articles(page: _Lines) -> list[tuple[str, int, int]]:
-    """The lines of the page's articles, or of all that isn't set aside where it has none.
+def _articles(page: _Lines, chosen: np.ndarray) -> list[tuple[str, int, bool]]:
+    """(text, region, chosen) of the lines of the page's articles, or of all that isn't set aside where it has none.
 
     An article inside an element that is set aside by name can be the page's own, in an oddly named wrapper, or a
     teaser for another page. It is taken for the former if it isn't much shorter than the rest.
     """
-    rooted = any(region in page.rooted for _, _, region in page.lines)
+    lines = [(text, region, bool(c)) for (text, _, region, aside), c in zip(page.lines, chosen, strict=True) if not aside]
+    rooted = any(region in page.rooted for _, region, _ in lines)
     # All lines outside such articles count together, as region -1.
     sizes: dict[int, int] = {}
-    for text, _, region in page.lines:
+    for text, region, _ in lines:
         if region in page.inner or not rooted or region in page.rooted:
             group = region if region in page.inner else -1
             sizes[group] = sizes.get(group, 0) + len(text)
     enough = max(sizes.values(), default=0) / 2
-    return [(text, tags, page.inner.get(region, region)) for text, tags, region in page.lines
+    return [(text, page.inner.get(region, region), c) for text, region, c in lines
             if (sizes[region] >= enough if region in page.inner
                 else region in page.rooted if rooted else sizes[-1] >= enough)]
 
@@ -186,16 +193,16 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    lines = _articles(parser)
+    if not parser.lines:
+        return ""
+    lines = _articles(parser, _content(np.array([len(text) / max(tags, 1) for text, tags, _, _ in parser.lines])))
     if not lines:
         return ""
-    sizes = np.array([len(text) for text, _, _ in lines], float)
-    regions = np.array([region for _, _, region in lines])
-    chosen = _content(sizes / np.array([max(tags, 1) for _, tags, _ in lines]))
+    sizes, regions, chosen = (np.array(column) for column in zip(*((len(text), region, c) for text, region, c in lines), strict=True))
     inside, total = np.bincount(regions, sizes * chosen), np.bincount(regions, sizes)
     kept = inside >= np.maximum(total / 2, 1)
-    kept[np.argmax(inside)] = True
-    return " ".join(text for text, _, region in lines if kept[region])
+    kept[np.argmax(inside if inside.any() else total)] = True
+    return " ".join(text for text, region, _ in lines if kept[region])
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

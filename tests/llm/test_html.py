@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from eventide.llm.html import extract_text, main_text
@@ -36,6 +38,24 @@ def test_main_text(page, text):
     assert main_text(page) == text
 
 
+def made_up_page(pick, root):
+    """(html, text): an article between unnamed link lists, a named menu, an advert, a wordy footer and comments."""
+    words = lambda n: " ".join(pick.choices(["river", "stone", "bread", "window", "&amp;", "sings", "under"], k=n))
+    links = lambda: "<div>" + "".join(f"<a href='/{i}'>{pick.choice(['Home', 'News'])}</a><br>" for i in range(pick.randrange(2, 9))) + "</div>"
+    blocks = [words(pick.randrange(20, 90)) + "." for _ in range(pick.randrange(2, 7))] + [words(2)]
+    article = "".join(f"<p>{block}</p><script>x('{words(9)}')</script>" for block in blocks)
+    page = (f"<body><nav>{links()}</nav>{links()}<div class=ad>{words(30)}</div><{root}><h1>Title</h1>{article}</{root}>{links()}"
+            f"<div id=comments><p>{words(80)}</p></div><footer><p>{words(90)}</p></footer></body>")
+    return page, " ".join(["Title", *blocks]).replace("&amp;", "&")
+
+
+@pytest.mark.parametrize("root", ["article", "div"])
+def test_articles_are_found_with_and_without_their_tag(root):
+    pick = random.Random(7)
+    for page, text in (made_up_page(pick, root) for _ in range(200)):
+        assert main_text(page) == text
+
+
 def test_odd_rows(spark):
     pages = spark.createDataFrame([(1, None, 3), (1, None, 3), (None, "<p>" + "word " * 50_000, 4)], "page_id long, html string, text int")
     rows = extract_text(pages).collect()
