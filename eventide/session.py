@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -54,6 +56,21 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def shuffle_tasks(spark: SparkSession, n: int) -> Iterator[None]:
+    """Set the number of shuffle partitions for what starts meanwhile.
+
+    A streaming query keeps the number it first started with, since its state is stored in as many parts.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder where jobs land tables and keep stream checkpoints.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from eventide.session import is_local_path, local_path
+from eventide.session import is_local_path, local_path, shuffle_tasks
 
 ENVELOPE_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 ENVELOPE_SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint, "
@@ -172,4 +172,7 @@ def publish_stream(df: DataFrame, topic: Topic, value: Column, checkpoint: str,
         sink, messages = "parquet", _envelope(numbered, topic)
     writer = (messages.writeStream.format(sink).outputMode("append").option("checkpointLocation", checkpoint)
               .trigger(**(trigger or {"availableNow": True})))
-    return writer.options(**topic.options).start() if topic.is_kafka else writer.options(**topic.write_options).start(topic.path)
+    if topic.is_kafka:
+        return writer.options(**topic.options).start()
+    with shuffle_tasks(df.sparkSession, topic.partitions):
+        return writer.options(**topic.write_options).start(topic.path)

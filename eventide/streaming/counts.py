@@ -23,16 +23,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.plans.games import event_type_counts, parse_events
+from eventide.session import shuffle_tasks
 from eventide.sources.topics import Topic, stream_topic
 from eventide.streaming.sinks import land_stream
 
+# Each task sends one row for each event type, so a few tasks can add them up at any size.
+STATE_TASKS = 4
+
 
 def start_type_counts(spark: SparkSession, topic: Topic, checkpoint: str, trigger: dict | None = None,
                       max_per_trigger: int | None = None) -> StreamingQuery:
     """Count the messages of each event type; the counts are kept under ``checkpoint``."""
-    return (event_type_counts(stream_topic(spark, topic, max_per_trigger)).writeStream.format("noop").outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+    counts = event_type_counts(stream_topic(spark, topic, max_per_trigger))
+    with shuffle_tasks(spark, STATE_TASKS):
+        return (counts.writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def current_type_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
