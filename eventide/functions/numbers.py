@@ -12,6 +12,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def total_micros(micros: Column) -> Column:
+    """Aggregate: exact sum of microseconds, null when there are none.
+
+    The sum is a decimal, since a long overflows after some 5,000 times of today.
+    """
+    return F.sum(micros.cast("decimal(19,0)"))
+
+
 def exact_mean(total: Column, count: Column, scale: int = 1) -> Column:
     """``total / (count * scale)`` as a double; null when count is 0."""
     return F.when(count > 0, total.cast("double") / (count * F.lit(scale)).cast("double"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from eventide.functions.json import as_text, parse_once
+from eventide.functions.numbers import total_micros
 from eventide.functions.time import timestamp_text
 from eventide.operators.profiling import describe_categorical
 
@@ -235,8 +236,7 @@ def guild_memberships(messages: DataFrame) -> DataFrame:
     closes = ~F.col("is_join") & inside
     per_host = placed.groupBy("host").agg(
         F.count(F.when(closes, 1)).alias("memberships"),
-        F.coalesce(F.sum(F.when(closes, micros)), F.lit(0)).alias("close_micros"),
-        F.coalesce(F.sum(F.when(opens, micros)), F.lit(0)).alias("open_micros"),
+        F.coalesce(total_micros(F.when(closes, micros).when(opens, -micros)), F.lit(0)).alias("closed_less_opened"),
         F.count(F.when(F.col("is_join") & inside, 1)).alias("unmatched_joins"),
         F.count(F.when(~F.col("is_join") & ~inside, 1)).alias("unmatched_leaves"),
         F.max_by("is_join", F.struct(*order)).alias("in_guild"),
@@ -245,7 +245,7 @@ def guild_memberships(messages: DataFrame) -> DataFrame:
     still_open = F.coalesce(F.unix_micros(open_since), F.lit(0))
     return per_host.select(
         "host", "memberships",
-        ((F.col("close_micros") - F.col("open_micros") + still_open) / F.lit(1e6)).alias("member_seconds"),
+        ((F.col("closed_less_opened") + still_open).cast("long") / F.lit(1e6)).alias("member_seconds"),
         "unmatched_joins", "unmatched_leaves", "in_guild", open_since.alias("open_since"))
 
 
@@ -311,12 +311,12 @@ def item_trade_gaps(messages: DataFrame) -> DataFrame:
     trades = numbered.groupBy(*keys, "k").agg(
         F.count("bought_at").alias("bought"), F.count("sold_at").alias("sold"),
         F.when(F.col("k").isNotNull(), F.max("sold_at") - F.max("bought_at")).alias("us"))
-    # the mean is the integer microsecond total divided once, so it does not depend on summation order
+    # the mean is the whole microsecond total divided once, so it does not depend on summation order
     return trades.groupBy(*keys).agg(
         F.sum("bought").alias("bought"), F.sum("sold").alias("sold"), F.count("us").alias("matched"),
         F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("sold"))), F.lit(0)).alias("unmatched_sells"),
         (F.sum("bought") - F.count("us")).alias("held"),
-        (F.sum("us").cast("double") / F.nullif(F.count("us") * F.lit(1e6), F.lit(0.0))).alias("mean_hold_seconds"),
+        (total_micros(F.col("us")).cast("double") / F.nullif(F.count("us") * F.lit(1e6), F.lit(0.0))).alias("mean_hold_seconds"),
         (F.max("us") / F.lit(1e6)).alias("max_hold_seconds"))
 
 

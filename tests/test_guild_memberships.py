@@ -9,6 +9,7 @@ import json
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from eventide.plans import games
 from eventide.sources.topics import ENVELOPE_SCHEMA
@@ -47,3 +48,27 @@ def test_memberships_follow_the_state_machine(spark, seq):
                     else int((r.open_since - BASE.replace(tzinfo=None)).total_seconds()))
            for r in games.guild_memberships(messages).collect()}
     assert got == _python(events)
+
+
+def _messages(spark, n, kind, seconds):
+    """Made-up messages of one host, numbered by ``id``; ``kind`` and ``seconds`` are SQL for their type and time."""
+    body = F.to_json(F.struct(F.expr(kind).alias("event_type"), F.lit("busy").alias("Host")))
+    return spark.range(n).select(
+        F.lit(None).cast("binary").alias("key"), body.cast("binary").alias("value"), F.lit("game-events").alias("topic"),
+        F.lit(0).alias("partition"), F.col("id").alias("offset"), F.timestamp_seconds(F.expr(seconds)).alias("timestamp"),
+        F.lit(0).alias("timestampType"))
+
+
+def test_a_busy_host_has_more_memberships_than_a_long_can_sum_the_times_of(spark):
+    start = int(BASE.timestamp())
+    messages = _messages(spark, 14_001, "if(id % 2 = 0, 'join_guild', 'leave_guild')", f"{start} + id * 3")
+    (row,) = games.guild_memberships(messages).collect()
+    assert row[:6] == ("busy", 7_000, 21_000.0, 0, 0, True)
+    assert row.open_since == BASE.replace(tzinfo=None) + dt.timedelta(seconds=42_000)
+
+
+def test_the_mean_holding_time_is_right_where_a_long_cannot_hold_the_total(spark):
+    years = 300 * 365 * 86_400
+    messages = _messages(spark, 2_000, "if(id < 1000, 'purchase_sword', 'sell_sword')", f"if(id < 1000, id, id - 1000 + {years}) - 5000000000")
+    (row,) = games.item_trade_gaps(messages).collect()
+    assert (row.matched, row.mean_hold_seconds, row.max_hold_seconds) == (1_000, years, years)
