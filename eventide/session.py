@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 
 UTC = "UTC"
 
+# Files that a task writing a partitioned table keeps open: all six event tables, and some more.
+OPEN_FILES = "8"
+
 
 def build_session(master: str | None = None, app_name: str = "eventide",
                   shuffle_partitions: int | None = None,
@@ -49,8 +52,11 @@ def prepare(spark: SparkSession) -> SparkSession:
 
     Hours, weekdays and timestamp text are all defined in UTC, so the session
     zone is pinned. In a JSON object with a repeated key the last value counts.
+    Tasks that write a partitioned table keep a file open for each partition;
+    otherwise they would hold all their rows in memory to sort them first.
     """
-    for key, value in (("spark.sql.session.timeZone", UTC), ("spark.sql.variant.allowDuplicateKeys", "true")):
+    for key, value in (("spark.sql.session.timeZone", UTC), ("spark.sql.variant.allowDuplicateKeys", "true"),
+                       ("spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES)):
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
     return spark

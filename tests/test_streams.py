@@ -146,6 +146,14 @@ def test_compacted_tables_keep_their_rows_while_the_stream_goes_on(spark, tmp_pa
         assert all(r.files_after <= r.files_before for r in again.values())
 
 
+def test_event_tables_are_written_without_sorting_their_rows(spark, tmp_path):
+    database = "unsorted_test_db"
+    catalog.register_event_tables(spark, str(tmp_path / "sink"), database)
+    table = f"{database}.{catalog.LANDED_TABLE}"
+    (plan,) = spark.sql(f"EXPLAIN INSERT INTO {table} SELECT * FROM {table}").first()
+    assert "WriteFiles" in plan and "Sort" not in plan
+
+
 def test_readers_keep_the_old_files_if_new_ones_differ(spark, tmp_path, monkeypatch):
     sink, database = str(tmp_path / "sink"), "broken_compaction_test_db"
     topic = Topic("game-events", path=str(tmp_path / "topic"))
