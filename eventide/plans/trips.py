station_dwell_times: shuffle trips once instead of four times

Symptom: station_dwell_times shuffled 300 MB for 2.6 million trips in a 0.04 GB table.
Evidence: Its plan read the table twice, shuffled it each time to drop copies, and then shuffled both results again by bike and day.
Fix: Trips are shuffled once, by bike and day. Copies are dropped in the sorted order that the search for the next departure needs anyway, and only the last trip of each day is shuffled again to find one in a later day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 632 -> 448 s, shuffle 2.78 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.27 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 436 -> 235 MB; at 6 GB of input CPU 2788 -> 1516 s, shuffle 16.95 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 1.60 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 436 -> 201 MB; with hot keys, at 1 GB of input CPU 701 -> 434 s, shuffle 2.75 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.26 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -13,12 +13,14 @@ only after its size has been checked.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.numbers import mean_minutes, rounded_mean_minutes
 from eventide.functions.time import day_filter, day_half, hour_of, is_weekday
-from eventide.operators.relational import bounded_broadcast, top_k
+from eventide.operators.relational import bounded_broadcast, rank_within, top_k
 
 ONE_WAY = "one_way"
 ROUND_TRIP = "round_trip"
@@ -30,10 +32,19 @@ EVENING_HOURS = (16, 17, 18)
 
 # ---------------------------------------------------------------- basics
 
-def unique_trips(trips: DataFrame, *cols: str) -> DataFrame:
-    """One row per trip with the given columns (``trip_id`` always included)."""
+def unique_trips(trips: DataFrame, *cols: str, shuffle_by: Sequence[str] = ()) -> DataFrame:
+    """One row per trip with the given columns (``trip_id`` always included).
+
+    With ``shuffle_by``, rows are shuffled by these of the columns, then sorted
+    by them and by the other ``cols`` in their order. A window that follows and
+    partitions and orders its rows the same way needs no other shuffle or sort.
+    """
     wanted = ["trip_id"] + [c for c in cols if c != "trip_id"]
-    return trips.select(*wanted).distinct()
+    if not shuffle_by:
+        return trips.select(*wanted).distinct()
+    keys = list(dict.fromkeys([*shuffle_by, *cols, "trip_id"]))
+    shuffled = trips.select(*wanted).repartition(*shuffle_by)
+    return rank_within(shuffled, keys, [F.col("trip_id")], 1).select(*wanted)
 
 
 def is_one_way(start: str = "start_station_id", end: str = "end_station_id") -> Column:
@@ -355,18 +366,21 @@ def station_dwell_times(trips: DataFrame) -> DataFrame:
 
     A bike that next departs from another station was moved, which makes no
     stay. A fleet is small, so one bike's trips are ordered day by day; only
-    the first trip of each active day is carried back to the day before.
+    the last trip of each active day looks for its next one in a later day.
     """
-    order = F.struct("start_date", "trip_id")
-    rides = unique_trips(trips.filter(F.col("bike_number").isNotNull()), "bike_number", "start_date", "end_date",
-                         "start_station_id", "end_station_id").withColumn("day", F.to_date("start_date"))
+    dated = (trips.filter(F.col("bike_number").isNotNull() & F.col("start_date").isNotNull())
+             .withColumn("day", F.to_date("start_date")))
+    # the last three only settle the order of different rows with the same id and start
+    order = ["start_date", "trip_id", "end_date", "start_station_id", "end_station_id"]
+    rides = unique_trips(dated, "bike_number", "day", *order, shuffle_by=["bike_number", "day"])
     departure = F.struct("start_date", "start_station_id")
-    per_day = Window.partitionBy("bike_number", "day").orderBy("start_date", "trip_id")
-    first_of_day = rides.groupBy("bike_number", "day").agg(F.min_by(departure, order).alias("first"))
-    following = first_of_day.select(
-        "bike_number", "day", F.lead("first").over(Window.partitionBy("bike_number").orderBy("day")).alias("next_day"))
-    stays = (rides.withColumn("next", F.lead(departure).over(per_day)).join(following, ["bike_number", "day"])
-             .withColumn("next", F.coalesce("next", "next_day"))
+    per_day = Window.partitionBy("bike_number", "day").orderBy(*order)
+    arrivals = rides.select("bike_number", "day", "end_date", "end_station_id",
+                            F.lead(departure).over(per_day).alias("next"),
+                            F.first(departure).over(per_day).alias("first"))
+    last_of_day = arrivals.filter(F.col("next").isNull()).withColumn(
+        "next", F.lead("first").over(Window.partitionBy("bike_number").orderBy("day")))
+    stays = (arrivals.unionByName(last_of_day)
              .filter((F.col("next.start_station_id") == F.col("end_station_id"))
                      & (F.col("next.start_date") >= F.col("end_date")))
              .select(F.col("end_station_id").alias("station_id"),

@@ -111,6 +111,24 @@ def test_quality_audit_reports_every_check(spark, trip_rows):
     assert len(got) == 7
 
 
+def test_dwell_times_with_copies_repeated_ids_and_nulls(spark):
+    rows = [
+        trip(1, at(0, 8), 600, 1, 2),                  # stays at 2 for 50 minutes
+        trip(2, at(0, 9), 600, 2, 3),                  # stays at 3 until two days later
+        trip(2, at(2, 9, 10), 600, 3, 3),              # another row with that id is another ride
+        trip(3, at(2, 9, 20), 600, 3, None),           # left at once, then to an unknown station
+        trip(4, at(3, 8), 600, 3, 1),                  # stays at 1 for 10 minutes
+        trip(5, at(3, 8, 20), 600, 1, 2),              # the bike is moved from 2 to 1
+        trip(6, at(3, 9), 600, 1, 1),                  # its last ride
+        trip(7, at(0, 8), 600, 1, 2, bike=None),
+        trip(8, at(0, 9), 600, 2, 2, bike=None),
+    ]
+    undated = (9, 600, None, "S1", 1, at(0, 7), "S1", 1, 1, None, None)
+    table = spark.createDataFrame([*rows, *rows, rows[0], undated], TRIP_SCHEMA)
+    got = {r.station_id: tuple(r)[1:] for r in trips.station_dwell_times(table).collect()}
+    assert got == {1: (1, 10.0, 10.0, 10.0), 2: (1, 50.0, 50.0, 50.0), 3: (2, 1440.0, 1440.0, 2880.0)}
+
+
 def test_availability_mean_ignores_nulls(spark):
     readings = spark.createDataFrame(
         [(1, None, 5, at(0, 8)), (1, 3, 5, at(1, 8)), (1, 4, 5, at(2, 8)), (1, 4, 5, at(2, 8)),

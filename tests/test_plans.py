@@ -65,6 +65,15 @@ def test_ordered_event_reports_shuffle_no_bodies(spark, sf0001):
         assert exchanged and not any("value#" in part or "_text#" in part for part in exchanged)
 
 
+def test_dwell_times_read_and_shuffle_trips_once(spark, sf0001):
+    stays = trips.station_dwell_times(spark, sf0001)
+    stays.collect()
+    ran = stays._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert ran.count("FileScan") == 1
+    # by bike and day; by bike, for the last trip of each day; by station
+    assert len(re.findall(r"[+:]- Exchange", ran)) == 3
+
+
 def test_topic_range_is_pushed_to_the_scan(spark, sf0001):
     plan = plan_of(assessments.read_assessment_range(spark, sf0001, 10, 20))
     assert "GreaterThanOrEqual(offset,10)" in plan and "LessThan(offset,20)" in plan

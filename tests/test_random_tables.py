@@ -67,6 +67,7 @@ CASES = [
     (jobs.commuter_routes, jobs.COMMUTER_ROUTES_SQL),
     (jobs.reverse_route_pairs, jobs.REVERSE_ROUTE_PAIRS_SQL),
     (jobs.trip_quality_audit, jobs.TRIP_QUALITY_AUDIT_SQL),
+    (jobs.station_dwell_times, jobs.STATION_DWELL_TIMES_SQL),
     (station_jobs.top_routes_per_region, station_jobs.TOP_ROUTES_PER_REGION_SQL),
     (station_jobs.top_bikes_in_top_regions, station_jobs.TOP_BIKES_IN_TOP_REGIONS_SQL),
     (station_jobs.duration_histogram, station_jobs.DURATION_HISTOGRAM_SQL),
