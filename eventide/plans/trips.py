trip_quality_audit: shuffle a hash of each trip instead of all its columns

Symptom: trip_quality_audit shuffled 205 MB for 2.6 million trips in a 0.04 GB table.
Evidence: To find copies it grouped by all eleven columns, so station names, times and ZIP codes of every trip went through the shuffle.
Fix: The checks of a single row now run before the shuffle. Only their results, the trip id, the start station and a 64-bit hash of all columns are shuffled. Different rows could be taken for copies only if they share a trip id, which the table rules out, and then with a chance of one in 2^64.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 243 -> 247 s, shuffle 2.09 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 604 -> 369 MB; at 6 GB of input CPU 980 -> 775 s, shuffle 12.63 -> 3.71 GB, spill 11.39 -> 0.00 GB, read 2.31 -> 2.31 GB, longest task 27 -> 21 s, peak JVM execution memory of a task 885 -> 570 MB; with hot keys, at 1 GB of input CPU 221 -> 200 s, shuffle 2.06 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 604 -> 369 MB.

@@ -330,24 +330,31 @@ QUALITY_CHECKS = ("repeated_rows", "null_end_station", "unknown_start_station",
 def trip_quality_audit(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Rows failing each basic check; all seven checks are always reported.
 
-    Grouping by every column gives each distinct row with its number of
-    copies, so one aggregation yields both the repeat count and the checks
-    over distinct rows.
+    Copies are rows with the same trip id and the same hash of all columns, so
+    that names and times needn't be shuffled. Grouping by these gives each
+    distinct row with its number of copies, so one aggregation yields both the
+    repeat count and the checks over distinct rows. Two different rows could
+    only be taken for copies if they share their trip id, which the table
+    rules out, and then with a chance of one in 2^64.
     """
-    copies = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("copies"))
+    elapsed = F.col("end_date").cast("long") - F.col("start_date").cast("long")
+    checks = {"null_end_station": F.col("end_station_id").isNull(),
+              "end_before_start": F.col("end_date") < F.col("start_date"),
+              "duration_mismatch": F.abs(elapsed - F.col("duration_sec")) >= 60,
+              "over_800_minutes": F.col("duration_sec") >= 48000,
+              "null_subscriber_type": F.col("subscriber_type").isNull()}
+    # the hash skips nulls, so it also takes in which columns are null
+    contents = F.xxhash64(*trips.columns, *[F.isnull(c) for c in trips.columns])
+    checked = trips.select("trip_id", "start_station_id", contents.alias("contents"),
+                           *[failed.alias(name) for name, failed in checks.items()])
+    copies = checked.groupBy(*checked.columns).agg(F.count(F.lit(1)).alias("copies"))
     known_ids = stations.select(F.col("station_id").alias("known_id")).distinct()
     known = bounded_broadcast(known_ids, bound_by=stations)
     flagged = copies.join(known, copies.start_station_id == known.known_id, "left")
-    elapsed = F.col("end_date").cast("long") - F.col("start_date").cast("long")
-    checks = flagged.agg(
-        F.sum(F.col("copies") - 1).alias("repeated_rows"),
-        F.count(F.when(F.col("end_station_id").isNull(), 1)).alias("null_end_station"),
-        F.count(F.when(F.col("known_id").isNull(), 1)).alias("unknown_start_station"),
-        F.count(F.when(F.col("end_date") < F.col("start_date"), 1)).alias("end_before_start"),
-        F.count(F.when(F.abs(elapsed - F.col("duration_sec")) >= 60, 1)).alias("duration_mismatch"),
-        F.count(F.when(F.col("duration_sec") >= 48000, 1)).alias("over_800_minutes"),
-        F.count(F.when(F.col("subscriber_type").isNull(), 1)).alias("null_subscriber_type"))
-    return (checks.unpivot([], list(QUALITY_CHECKS), "check_name", "failing")
+    counts = flagged.agg(F.sum(F.col("copies") - 1).alias("repeated_rows"),
+                         F.count_if(F.col("known_id").isNull()).alias("unknown_start_station"),
+                         *[F.count_if(name).alias(name) for name in checks])
+    return (counts.unpivot([], list(QUALITY_CHECKS), "check_name", "failing")
             .select("check_name", F.coalesce(F.col("failing").cast("long"), F.lit(0)).alias("failing")))
 
 

@@ -111,6 +111,24 @@ def test_quality_audit_reports_every_check(spark, trip_rows):
     assert len(got) == 7
 
 
+def test_quality_audit_tells_copies_from_other_rows_with_the_same_id(spark):
+    start, end = at(0, 8), at(0, 8, 10)
+    rows = [
+        (1, 600, start, "S1", 1, end, "S2", 2, 1, "A", None),
+        (1, 600, start, "S1", 1, end, "S2", 2, 1, None, "A"),      # the same values in other columns
+        (1, 600, start, "S1 ", 1, end, "S2", 2, 1, None, "A"),     # another name
+        (1, 600, start, "S1", 1, end, None, None, 2, None, "A"),
+        (1, 600, start, "S1", 1, end, None, 2, None, None, "A"),
+        (None, None, None, None, None, None, None, None, None, None, None),
+        (2, 48000, end, "S9", 9, start, "S2", 2, 1, "A", "A"),
+    ]
+    table = spark.createDataFrame([*rows, *rows, rows[0]], TRIP_SCHEMA)
+    stations = spark.createDataFrame([(1, "One"), (1, "Uno"), (2, "Two")], "station_id bigint, name string")
+    got = {r.check_name: r.failing for r in trips.trip_quality_audit(table, stations).collect()}
+    assert got == {"repeated_rows": 8, "null_end_station": 2, "unknown_start_station": 2, "end_before_start": 1,
+                   "duration_mismatch": 1, "over_800_minutes": 1, "null_subscriber_type": 2}
+
+
 def test_dwell_times_with_copies_repeated_ids_and_nulls(spark):
     rows = [
         trip(1, at(0, 8), 600, 1, 2),                  # stays at 2 for 50 minutes

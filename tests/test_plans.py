@@ -74,6 +74,13 @@ def test_dwell_times_read_and_shuffle_trips_once(spark, sf0001):
     assert len(re.findall(r"[+:]- Exchange", ran)) == 3
 
 
+def test_quality_audit_shuffles_no_names_or_times(spark, sf0001):
+    plan = plan_of(trips.trip_quality_audit(spark, sf0001))
+    exchanged = [part.split("Arguments")[0] for part in plan.split("\n\n") if ") Exchange" in part]
+    assert any("trip_id#" in part for part in exchanged)
+    assert not any(re.search("_name#|_date#|zip_code#|bike_number#", part) for part in exchanged)
+
+
 def test_topic_range_is_pushed_to_the_scan(spark, sf0001):
     plan = plan_of(assessments.read_assessment_range(spark, sf0001, 10, 20))
     assert "GreaterThanOrEqual(offset,10)" in plan and "LessThan(offset,20)" in plan
